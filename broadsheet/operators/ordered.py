@@ -102,7 +102,8 @@ class OrderedGroups:
         carries = summaries.select(F.struct(*piece).alias("_piece"), F.struct(*carried).alias("_carry"))
         joined = ranges.join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"))
         carry = {name: F.col("_carry")[name] for name in folds}
-        return joined.withColumns(_window_columns(piece, order, before, overall, carry)).drop("_piece", "_carry")
+        scanned = joined.withColumns(_window_columns(piece, order, before, overall, carry))
+        return scanned.drop(_RANGE, "_piece", "_carry")
 
 
 def _frames(keys, order):

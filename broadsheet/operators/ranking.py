@@ -24,4 +24,5 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *m
     """The whole first row of each group in ascending ``order``, with further aggregate ``measures``."""
     others = [name for name in rows.columns if name not in keys]
     first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
-    return rows.groupBy(*keys).agg(first, *measures).select("*", "_first.*").drop("_first")
+    groups = rows.groupBy(*keys).agg(first, *measures)
+    return groups.select(*keys, "_first.*", *groups.columns[len(keys) + 1 :])

@@ -25,6 +25,7 @@ from broadsheet.storage.scratch import materialize
 # A signature has three items if the smaller set has at most 16, two up to 128 and one beyond, which keeps
 # signatures selective for short sets and few for long ones.
 _SIZE_LIMITS = (16, 128)
+_MIN_OVERLAP = 3
 _TILE_MEMBERS = 256
 _SHARD_MEMBERS = 100_000
 
@@ -36,13 +37,14 @@ def _width(size: Column) -> Column:
 class SimilarSets:
     """The sets of a frame, indexed for finding those with a Jaccard similarity of at least ``threshold``.
 
-    ``sets`` has a unique whole-number ``id`` and four or more distinct ``items``, and is read twice. With
-    ``max_gap`` it also has a whole-number time ``at``, and only sets at most that far apart are similar.
+    ``sets`` has a unique whole-number ``id`` and distinct ``items``, and is read twice. Similar sets must
+    also share three items, which goes without saying for sets of four and a threshold above 1/3. With
+    ``max_gap``, sets have a whole-number time ``at``, and only those at most that far apart are similar.
     """
 
     def __init__(self, sets: DataFrame, threshold: Fraction, max_gap: int | None = None, crowd_size: int = 64):
-        if not Fraction(1, 3) < threshold <= 1:
-            raise ValueError("threshold must be above 1/3, so that similar sets share at least three items")
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
         self._threshold = threshold
         self._max_gap = max_gap
         self._crowd_size = crowd_size
@@ -95,13 +97,13 @@ class SimilarSets:
         """
         part, whole = self._threshold.as_integer_ratio()
         size, width = F.col("size"), F.col("width")
-        least_overlap = F.greatest(ceil_div(size * part, whole), F.lit(3)).cast("int")
+        least_overlap = F.greatest(ceil_div(size * part, whole), F.lit(_MIN_OVERLAP)).cast("int")
         slack = size - least_overlap
 
-        rows = self._sets.withColumn("size", F.size("items"))
+        rows = self._sets.withColumn("size", F.size("items")).where(size >= _MIN_OVERLAP)
         rows = rows.withColumn("width", F.explode(F.sequence(_width(size), _width(least_overlap))))
         rows = rows.withColumns({"last": F.lit(-1), "signature": width.cast("long")})
-        for taken in range(3):
+        for taken in range(_MIN_OVERLAP):
             choices = F.when(width > taken, F.sequence(F.col("last") + 1, slack + taken)).otherwise(F.array("last"))
             rows = rows.withColumn("last", F.explode(choices))
             rows = rows.withColumn("signature", F.xxhash64("signature", F.get("items", "last")))
@@ -122,7 +124,7 @@ class SimilarSets:
 
     def _is_enough(self, overlap: Column, sizes: Column) -> Column:
         part, whole = self._threshold.as_integer_ratio()
-        return overlap * (part + whole) >= sizes * part
+        return (overlap >= _MIN_OVERLAP) & (overlap * (part + whole) >= sizes * part)
 
     def _meeting(self, rows: DataFrame) -> DataFrame:
         """Rows ``x`` and ``y`` of one signature, the smaller set first, that can still be similar enough."""
