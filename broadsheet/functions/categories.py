@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def categorise(text: Column | str, rules: CategoryRules) -> Column:
     """
     folded = fold_case(text)
     hits = [
-        F.when(folded.rlike("|".join(map(re.escape, keywords))), category)
+        F.when(reduce(or_, map(folded.contains, keywords)), category)
         for category, keywords in rules.items()
         if keywords
     ]

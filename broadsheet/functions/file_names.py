@@ -1,4 +1,4 @@
-"""What the name of a flush file, ``news_<channel>_yyyy-MM-dd_HH-mm-ss.json``, says about its age."""
+"""The name of a flush, ``news_<channel>_yyyy-MM-dd_HH-mm-ss.json``, and what it says about its age."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from broadsheet.functions.text import first_filled
-from broadsheet.functions.times import parse_iso
+from broadsheet.functions.times import clock_text, day_of, parse_iso
 
 UNKNOWN_DAY = "unknown"
 
@@ -14,6 +14,12 @@ _DAY = r"\d{4}-\d\d-\d\d"
 _FLUSH_STAMP = rf"({_DAY}_\d\d-\d\d-\d\d)\.json\z"
 
 
+def flush_name(channel: Column, instant: Column | str) -> Column:
+    """The name of a channel's flush at an instant."""
+    stamp = [day_of(instant).cast("string"), clock_text(instant, "-")]
+    return F.concat(F.concat_ws("_", F.lit("news"), channel, *stamp), F.lit(".json"))
+
+
 def file_day(file_name: Column | str) -> Column:
     """The first text shaped like a date, real or not; ``unknown`` if there is none."""
     return first_filled(F.regexp_extract(file_name, _DAY, 0), default=UNKNOWN_DAY)

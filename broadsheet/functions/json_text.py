@@ -7,17 +7,22 @@ as the first of two array elements, so it counts only if the parser gets through
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 
 def _whole_value(text: Column, data_type: str, end_marker: str) -> Column:
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{end_marker}]")), f"array<{data_type}>", _STRICT)
-    # Both uses of `pair` are unconditional, which lets Spark parse the text once.
-    return F.get(pair, F.when(F.array_size(pair) == 2, 0))
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f",{end_marker}]}}"))
+    parsed = F.from_json(wrapped, f"pair array<{data_type}>, faulty string", _OPTIONS)
+    # A field of the wrong type counts as a fault too, but leaves the text sound JSON.
+    is_sound = parsed["faulty"].isNull() | F.try_parse_json(parsed["faulty"]).isNotNull()
+    # Two uses of `parsed` are unconditional, which lets Spark parse the text once for all of them.
+    return F.get(parsed["pair"], F.when((F.array_size(parsed["pair"]) == 2) & is_sound, 0))
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -36,9 +41,13 @@ def json_elements(text: Column) -> Column:
 
 
 def with_json_fields(text: Column, added: Mapping[str, Column]) -> Column:
-    """A JSON object on one line, with ``added`` fields set and every other field kept, known or not."""
-    fields = F.from_json(text, "map<string, variant>")
-    kept = F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(*added)))
+    """A JSON object on one line, with ``added`` fields set and every other field kept, known or not.
+
+    The fields are appended to the text as it is. Only an object that may have one of them is parsed.
+    """
+    others = F.map_filter(F.from_json(text, "map<string, variant>"), lambda name, _: ~name.isin(*added))
+    may_clash = reduce(or_, (text.contains(f'"{name}"') for name in added))
+    kept = F.when(may_clash, F.to_json(others)).otherwise(F.regexp_replace(text, r"[\r\n\t]", " "))
+    opening = F.regexp_extract(kept, r"(?s)\A *(\{ *+.+)\}", 1)
     extra = F.to_json(F.struct(*(value.alias(name) for name, value in added.items())))
-    opening = F.regexp_replace(F.regexp_replace(kept, r"\}\z", ","), r"\A\{,\z", "{")
-    return F.concat(opening, F.substr(extra, F.lit(2)))
+    return F.when(opening == "", extra).otherwise(F.concat(opening, F.overlay(extra, F.lit(","), 1)))

@@ -1,4 +1,4 @@
-"""Ratios of counts, computed in integers where floating point would decide a tie wrongly."""
+"""Arithmetic in integers, for where floating point would decide a tie wrongly."""
 
 from __future__ import annotations
 
@@ -16,6 +16,11 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return floor_div(dividend + divisor - 1, divisor)
 
 
+def round_down(number: Column, step: int) -> Column:
+    """The greatest multiple of ``step`` that is not above an integer, also a negative one."""
+    return number - F.pmod(number, F.lit(step))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` to two decimals, halves going to the even digit: 1 of 32 is 3.12."""
     hundredths = floor_div(part * 10_000, whole)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.file_names import file_date
@@ -44,7 +45,7 @@ class DailyCounts:
 
         # Names sort by flush time, so this lets the scan skip the stored blocks that hold older files.
         recent = [(F.col("channel") == channel) & (F.col("file_name") >= first) for channel, first, _ in channels]
-        fresh = lookup_join(articles.where(reduce(_either, recent)), new_files, ["channel", "file_name"], "left_semi")
+        fresh = lookup_join(articles.where(reduce(or_, recent)), new_files, ["channel", "file_name"], "left_semi")
         receipts = new_files.select(
             file_date("file_name").alias("day"), F.lit(_LOADED).alias("kind"), "label", F.lit(1).alias("item_count")
         )
@@ -60,10 +61,6 @@ class DailyCounts:
         return reported_counts(_add_up(self.read().drop("day")))
 
 
-def _either(one: Column, other: Column) -> Column:
-    return one | other
-
-
 def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*counts.drop("item_count").columns).agg(F.sum("item_count").alias("item_count"))
 

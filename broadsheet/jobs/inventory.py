@@ -51,8 +51,9 @@ def take_inventory(spark: SparkSession, archive: str) -> DataFrame:
     for channel in CHANNELS:
         folder = channel_folder(archive, channel)
         if files.exists(spark, folder):
-            lines = spark.read.text(folder, recursiveFileLookup=True).select("_metadata.file_path", "_metadata.file_size")
-            measured.append(lines.groupBy(*lines.columns).count().withColumn("channel", F.lit(channel)))
+            lines = spark.read.text(folder, recursiveFileLookup=True)
+            per_file = lines.groupBy("_metadata.file_path", "_metadata.file_size").count()
+            measured.append(per_file.withColumn("channel", F.lit(channel)))
     day = first_filled(F.regexp_extract("file_path", r".*/file_day=([^/]+)/", 1), default=UNKNOWN_DAY)
     return (
         union_all(measured)

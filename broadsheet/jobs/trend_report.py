@@ -54,7 +54,9 @@ def report_document(counts: DataFrame, topic: str, run_time: datetime) -> DataFr
         listed(HOUR, F.lit(0), label.try_cast("int").alias("hour"), count.alias("article_count")).alias("hours"),
         F.sum(F.when(F.col("kind") == SOURCE, count)).alias("sourced"),
     )
-    shares = F.transform("sources", lambda entry: entry.withField("pct", percent(entry["article_count"], F.col("sourced"))))
+    shares = F.transform(
+        "sources", lambda entry: entry.withField("pct", percent(entry["article_count"], F.col("sourced")))
+    )
     analyses = F.struct("top_words", shares.alias("source_distribution"), F.col("hours").alias("volume_by_hour"))
     report = F.struct(
         F.lit(run_time_text(run_time)).alias("timestamp"), F.lit(topic).alias("topic"), analyses.alias("analyses")

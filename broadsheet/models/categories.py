@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.categories import GENERAL, TITLE_RULES, URL_RULES, categorise
 from broadsheet.functions.text import fold_case
+from broadsheet.operators.rows import with_computed
 from broadsheet.sources.articles import read_articles
 from broadsheet.storage.models import save_model
 from broadsheet.storage.scratch import materialize, scratch_folder
@@ -28,14 +29,15 @@ def label_articles(articles: DataFrame) -> DataFrame:
 
     The split is ``train`` or ``test``, or ``unlabelled`` if the URL tells no category.
     """
-    labelled = articles.where(F.col("title") != "").withColumn("label", F.nullif(categorise("url", URL_RULES), F.lit(GENERAL)))
+    titled = with_computed(articles.where(F.col("title") != ""), "label", categorise("url", URL_RULES))
     held_out = F.substring(F.md5(fold_case("title")), 1, 1).isin(*_TEST_DIGITS)
-    return labelled.withColumn("split", F.when(F.col("label").isNull(), "unlabelled").when(held_out, "test").otherwise("train"))
+    split = F.when(F.col("label") == GENERAL, "unlabelled").when(held_out, "test").otherwise("train")
+    return titled.withColumns({"label": F.nullif("label", F.lit(GENERAL)), "split": split})
 
 
 def _with_tokens(articles: DataFrame) -> DataFrame:
-    """Runs of letters and digits. Unlike trend words they may be short or stand next to punctuation."""
-    return articles.withColumn("tokens", F.regexp_extract_all(fold_case("title"), F.lit(r"[\p{L}\p{N}]+"), 0))
+    """Runs of letters and digits, however short, and one empty token so that no title is without any."""
+    return articles.withColumn("tokens", F.regexp_extract_all(fold_case("title"), F.lit(r"[\p{L}\p{N}]+|\z"), 0))
 
 
 def fit_classifier(labelled: DataFrame) -> PipelineModel | None:

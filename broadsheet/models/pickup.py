@@ -36,7 +36,8 @@ def first_appearances(articles: DataFrame, window: timedelta = PICKUP_WINDOW) ->
     sightings = with_outlet(dated(articles.where(F.col("title") != "")))
     sightings = sightings.select(fold_case("title").alias("headline"), "outlet", "published_at", *order)
     first_two = top_k(first_per_key(sightings, ["headline", "outlet"], order), ["headline"], order, 2, "place")
-    firsts = first_per_key(first_two, ["headline"], order, F.max(F.when(F.col("place") == 2, F.col("fetched_ts"))).alias("followed"))
+    followed = F.max(F.when(F.col("place") == 2, F.col("fetched_ts"))).alias("followed")
+    firsts = first_per_key(first_two, ["headline"], order, followed)
 
     age_minutes = micros_between(parse_iso(F.col("published_at")), "fetched_ts") / micros(timedelta(minutes=1))
     facts = {
@@ -79,7 +80,8 @@ def score_pickup(headlines: DataFrame, model: PipelineModel | None) -> DataFrame
     """Add the estimated chance of a pickup as ``score``; without a model it is an even chance."""
     if model is None:
         return headlines.withColumn("score", F.lit(0.5))
-    return model.transform(headlines).select(*headlines.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    score = vector_to_array(F.col("probability"))[1]
+    return model.transform(headlines).select(*headlines.columns, score.alias("score"))
 
 
 def held_out_auc(scored: DataFrame) -> float:

@@ -12,8 +12,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.aggregates import list_by
 from broadsheet.functions.text import TREND_WORDS, WordRule, fold_case
-from broadsheet.operators.components import both_ways
+from broadsheet.operators.components import both_ways, ordered_pairs
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import with_computed
 from broadsheet.operators.similarity import SimilarSets
@@ -42,17 +43,17 @@ def learn_profiles(
     vocabulary = materialize(placed.groupBy("a").count().where(F.col("count") >= min_count))
 
     neighbours = placed.select("a", F.explode(F.slice("words", F.col("pos") + 2, reach)).alias("b"))
-    pairs = neighbours.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
+    pairs = ordered_pairs(neighbours).groupBy("a", "b").agg(F.count("*").alias("together"))
     for side in ("a", "b"):
         pairs = lookup_join(pairs, vocabulary.toDF(side, f"count_{side}"), [side])
     by_chance = 2.0 * reach * F.col("count_a") * F.col("count_b") / sequences.agg(F.sum(F.size("words"))).scalar()
-    scored = pairs.withColumn("weight", F.col("together") * F.log(F.col("together") / by_chance)).where(F.col("weight") > 0)
+    together = F.col("together")
+    scored = pairs.where(together > by_chance).withColumn("weight", together * F.log(together / by_chance))
 
     typical = top_k(both_ways(scored), ["node"], [F.desc("weight"), "other"], profile_size, "rank")
     profiles = typical.groupBy(F.col("node").alias("word")).agg(
         F.max(F.when(F.col("node") < F.col("other"), F.col("count_a")).otherwise(F.col("count_b"))).alias("word_count"),
-        F.sort_array(F.collect_list(F.struct("rank", "other")))["other"].alias("contexts"),
+        list_by("other", "rank").alias("contexts"),
     )
     # Numbered commonest first, so that of two equally related words the commoner is suggested.
     return materialize(profiles).orderBy(F.desc("word_count"), "word").withColumn("id", F.monotonically_increasing_id())

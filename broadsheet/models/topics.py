@@ -11,6 +11,7 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.aggregates import list_by
 from broadsheet.functions.text import TREND_WORDS, WordRule, fold_case
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import with_computed
@@ -50,7 +51,7 @@ def describe_topics(assigned: DataFrame, k: int = TOPIC_WORDS) -> DataFrame:
     """Per ``topic_id``, the ``k`` ``topic_words`` that are in most of its headlines, commonest first."""
     counts = assigned.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word").count()
     commonest = top_k(counts, ["topic_id"], [F.desc("count"), "word"], k, "rank")
-    return commonest.groupBy("topic_id").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("topic_words"))
+    return commonest.groupBy("topic_id").agg(list_by("word", "rank").alias("topic_words"))
 
 
 def discover_topics(articles: DataFrame, model_folder: str, topics: int = TOPIC_COUNT) -> DataFrame:

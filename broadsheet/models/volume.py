@@ -18,43 +18,46 @@ TEST_DAYS = 7
 
 
 def hourly_series(articles: DataFrame, rules: CategoryRules = TITLE_RULES) -> DataFrame:
-    """Each category's ``actual_count`` in every hour of the archive's UTC days, and whether it ``is_test``."""
-    hours = dated(articles).groupBy(categorise("title", rules).alias("category"), hour_number("fetched_ts").alias("hour"))
-    counts = materialize(hours.agg(F.count("*").alias("actual_count")))
+    """Each category's ``actual_count`` in every hour of the archive's UTC days and of the test week."""
+    cell = categorise("title", rules).alias("category"), hour_number("fetched_ts").alias("hour")
+    counts = materialize(dated(articles).groupBy(*cell).agg(F.count("*").alias("actual_count")))
     day = F.floor(F.col("hour") / 24)
     first_day, last_day = (bound or 0 for bound in counts.agg(F.min(day), F.max(day)).first())
+    test_start = last_day - TEST_DAYS + 1
     grid = (
         counts.select("category")
         .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        .withColumn("day", F.explode(F.sequence(F.lit(min(first_day, test_start)), F.lit(last_day))))
         .withColumn("hour", F.explode(F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)))
     )
     series = grid.join(counts, ["category", "hour"], "left").fillna(0, "actual_count")
-    return series.withColumns({"hour": F.col("hour").cast("long"), "is_test": F.col("day") > last_day - TEST_DAYS})
+    return series.withColumns({"hour": F.col("hour").cast("long"), "is_test": F.col("day") >= test_start})
 
 
 def forecast_series(series: DataFrame) -> DataFrame:
     """The test hours with a ``forecast`` and the ``constant`` one to beat, both from training hours only.
 
-    The expected count is a category's level times a weekday factor times the hour's share of a day. All
-    categories share the last two, as small ones have too few articles for their own. The level is that of
-    the median day, so that big events do not raise it. The forecast is the median of a Poisson count with
-    that expectation, because the median minimises absolute error.
+    The expected count is a category's level times a weekday factor times an hour factor. All categories
+    share the factors, as small ones have too few articles for their own. The level is that of the median
+    day, so that big events do not raise it, and days without any article are taken for outages. The
+    forecast is the median of a Poisson count with that expectation, which minimises absolute error.
     """
-    known = F.when(~F.col("is_test"), F.col("actual_count"))
     category = Window.partitionBy("category")
+    trained = F.when(~F.col("is_test"), F.col("actual_count"))
+    observed = F.col("observed")
 
     def factor(season: Column) -> Column:
         """How far a season lies above the mean; one article is added to both sides for want of evidence."""
         alike = Window.partitionBy(season)
-        expected = F.sum(F.when(~F.col("is_test"), F.col("constant"))).over(alike)
-        return F.coalesce((F.sum(known).over(alike) + 1) / (expected + 1), F.lit(1.0))
+        expected = F.sum(F.when(observed.isNotNull(), F.col("mean"))).over(alike)
+        return F.coalesce((F.sum(observed).over(alike) + 1) / (expected + 1), F.lit(1.0))
 
-    mean = F.coalesce("level", F.lit(0.0)) * F.col("weekday_factor") * F.col("hour_factor")
-    poisson_median = F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean))
+    rate = F.coalesce("level", F.lit(0.0)) * F.col("weekday_factor") * F.col("hour_factor")
+    poisson_median = F.floor(rate + 1 / 3 - F.try_divide(F.lit(0.02), rate))
     return (
-        series.withColumn("constant", F.coalesce(F.avg(known).over(category), F.lit(0.0)))
-        .withColumn("day_mean", F.avg(known).over(Window.partitionBy("category", "day")))
+        series.withColumn("observed", F.when(F.sum(trained).over(Window.partitionBy("day")) > 0, trained))
+        .withColumn("day_mean", F.avg(observed).over(Window.partitionBy("day", "category")))
+        .withColumns({"constant": F.avg(trained).over(category), "mean": F.avg(observed).over(category)})
         .withColumn("hour_factor", factor(F.pmod("hour", F.lit(24))))
         .withColumn("weekday_factor", factor(F.pmod("day", F.lit(7))))
         .withColumn("level", F.median(F.col("day_mean") / F.col("weekday_factor")).over(category))
@@ -64,7 +67,7 @@ def forecast_series(series: DataFrame) -> DataFrame:
             hour_start(F.col("hour")).alias("hour_start"),
             "actual_count",
             F.greatest(poisson_median.cast("double"), F.lit(0.0)).alias("forecast"),
-            "constant",
+            F.coalesce("constant", F.lit(0.0)).alias("constant"),
         )
     )
 

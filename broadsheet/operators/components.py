@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators.skew import repeated_lookup
-from broadsheet.storage.scratch import materialize
+from broadsheet.storage.scratch import materialize, materialize_as_table
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -20,22 +23,27 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("*", F.inline(directions)).drop("a", "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` of the undirected edges ``a``, ``b``, named by one of its nodes.
+def ordered_pairs(edges: DataFrame) -> DataFrame:
+    """The edges between different nodes, each turned so that ``a < b``."""
+    return edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour, or itself,
-    that comes first in a pseudo-random order, and the groups become the nodes of a smaller graph. The
-    number of steps is logarithmic even for one long chain, and the graph never grows.
+
+def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) -> DataFrame:
+    """The ``component`` of each whole-number ``node`` of the edges ``a``, ``b``, named by one of its nodes.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the connected node that
+    comes first in a pseudo-random order, and the groups become the nodes of a smaller graph. The number
+    of steps is logarithmic even for one long chain, and the graph never grows. Each task follows the
+    edges that it holds, a chunk at a time, to their end, which saves most of those steps.
     """
     levels: list[DataFrame] = []
-    edges = materialize(edges.select("a", "b"))
+    edges = materialize_as_table(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
     while not levels or not edges.isEmpty():
-        choices = both_ways(edges).select("node", F.explode(F.array("node", "other")).alias("choice"))
-        first = F.min_by("choice", F.xxhash64("choice", F.lit(len(levels))))
-        groups = materialize(choices.groupBy("node").agg(first.alias("component")))
-        levels.append(groups)
-        moved = _relabel(_relabel(edges, "a", groups), "b", groups).where(F.col("a") != F.col("b"))
-        edges = materialize(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        choices = _first_in_reach(edges, len(levels), edges_per_chunk)
+        groups = choices.groupBy("node").agg(F.min_by("choice", "place").alias("component"))
+        levels.append(materialize_as_table(groups))
+        moved = _relabel(_relabel(edges, "a", levels[-1]), "b", levels[-1])
+        edges = materialize_as_table(ordered_pairs(moved).distinct())
 
     components = levels.pop()
     while levels:
@@ -43,6 +51,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _first_in_reach(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """Per chunk of edges and ``node`` in it, the connected ``choice`` with the lowest random ``place``."""
+
+    # Nested, so that they reach the executors by value and those need not import this package.
+    def solve(chunk: pa.Table) -> pa.RecordBatch:
+        nodes = np.concatenate([chunk["a"], chunk["b"]])
+        places, seen_at, ends = np.unique(
+            np.concatenate([chunk["place_a"], chunk["place_b"]]), return_index=True, return_inverse=True
+        )
+        root = np.arange(len(places))
+        low, high = np.sort(ends.reshape(2, -1), axis=0)
+        while (apart := low != high).any():
+            np.minimum.at(root, high[apart], low[apart])
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+            low, high = np.sort([root[low[apart]], root[high[apart]]], axis=0)
+        names = nodes[seen_at]
+        return pa.record_batch({"node": names, "choice": names[root], "place": places[root]})
+
+    def solve_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            more = islice(batches, edges_per_chunk // max(first.num_rows, 1))
+            table = pa.Table.from_batches([first, *more])
+            for start in range(0, table.num_rows, edges_per_chunk):
+                yield solve(table.slice(start, edges_per_chunk))
+
+    placed = edges.withColumns({f"place_{end}": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")})
+    return placed.mapInArrow(solve_in_chunks, "node bigint, choice bigint, place bigint")
+
+
 def _relabel(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their group. Adaptive execution splits the join on hub nodes."""
     joined = rows.join(groups.select(F.col("node").alias(column), F.col("component").alias("_to")), column, "left")
@@ -63,7 +101,7 @@ def propagate_labels(edges: DataFrame, keys: Sequence[str] = (), max_steps: int
     labels = loops.select(*keys, "node", F.col("node").alias("community"))
     # Whole-number votes add up to the same total in any order, so ties fall alike in every run.
     votes = links.unionByName(loops).withColumn("weight", F.round(F.col("weight") * 1e6).cast("long"))
-    with repeated_lookup(votes, [*keys, "node"], labels) as with_labels:
+    with repeated_lookup(votes, [*keys, "node"], labels, [*keys, "other"]) as with_labels:
         for _ in range(max_steps):
             tallies = (
                 with_labels(labels)

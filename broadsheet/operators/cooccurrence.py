@@ -14,7 +14,7 @@ from broadsheet.operators.skew import lookup_join, shuffle_partitions
 
 _TILE_ITEMS = 128
 _BLOCK_OWNERS = 1_000
-_SHARD_ENTRIES = 2_000_000
+_SHARD_ENTRIES = 400_000
 _SLAB_FEATURES = 2_048
 
 

@@ -120,7 +120,7 @@ def _window_columns(keys, order, before, overall, carry) -> dict[str, Column]:
     for name, fold in before.items():
         columns[name] = fold.merge(carry[name], fold.scan(fold.value).over(earlier))
     for name, fold in overall.items():
-        columns[name] = F.coalesce(carry[name], fold.scan(fold.value).over(everything))
+        columns[name] = fold.merge(F.lit(None), F.coalesce(carry[name], fold.scan(fold.value).over(everything)))
     return columns
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators.rows import union_all
 from broadsheet.operators.skew import lookup_join, repeated_lookup
-from broadsheet.storage.scratch import materialize
+from broadsheet.storage.scratch import materialize, materialize_as_table
 
 _STEPS_PER_CYCLE = 8
 _RESIDUALS = [f"r{step}" for step in range(_STEPS_PER_CYCLE + 1)]
@@ -28,17 +29,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     reduced rank extrapolation (Sidi, 2008). Only a few dozen sums per cycle leave the executors.
     """
     edges = materialize(edges.select("node", "other", "weight"))
-    nodes = materialize(_node_totals(edges))
-    shares = lookup_join(edges, nodes.select("node", "out_weight"), ["node"]).select(
-        "node", "other", (damping * F.col("weight") / F.col("out_weight")).alias("share")
-    )
-    state = nodes.select("node", F.lit(0.0).alias("mass"), F.lit(1.0).alias("residual"))
-    with repeated_lookup(shares, ["node"], state) as with_values:
+    nodes = materialize(_node_totals(edges).withColumn("id", F.monotonically_increasing_id()))
+    state = nodes.selectExpr("id", "0D AS mass", "1D AS r0")
+    widest = state.withColumns(dict.fromkeys(_RESIDUALS, F.lit(0.0)))
+    with repeated_lookup(_links(edges, nodes, damping), ["id"], widest, ["target"]) as with_values:
         worst = 1.0
         while worst > tolerance:
             state, worst = _extrapolate(_power_steps(state, with_values))
     score = F.col("mass") / state.agg(F.sum("mass")).scalar()
-    return nodes.join(state.select("node", score.alias("score")), "node")
+    return nodes.join(state.select("id", score.alias("score")), "id").drop("id")
 
 
 def _node_totals(edges: DataFrame) -> DataFrame:
@@ -57,15 +56,24 @@ def _node_totals(edges: DataFrame) -> DataFrame:
     )
 
 
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` that flows from ``id`` to ``target``. A node also has a link to itself without a share."""
+    numbered = lookup_join(edges, nodes.select("node", "id", "out_weight"), ["node"])
+    numbered = lookup_join(numbered, nodes.select("node", "id").toDF("other", "target"), ["other"])
+    flows = numbered.select("id", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share"))
+    return union_all([flows, nodes.selectExpr("id", "id AS target")])
+
+
 def _power_steps(state: DataFrame, with_values: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each node's mass and its residual after 0, 1, ... steps. A step moves the residual into the mass."""
-    residuals = [state.select("node", "residual")]
-    for _ in range(_STEPS_PER_CYCLE):
-        inflow = F.sum(F.col("share") * F.col("residual")).alias("residual")
-        residuals.append(materialize(with_values(residuals[-1]).groupBy(F.col("other").alias("node")).agg(inflow)))
-    columns = [frame.withColumnRenamed("residual", name) for frame, name in zip(residuals, _RESIDUALS)]
-    sums = [F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in ("mass", *_RESIDUALS)]
-    return materialize(union_all([state.select("node", "mass"), *columns]).groupBy("node").agg(*sums))
+    """Each node's mass and its residual after 0, 1, ... steps. A step moves the residual into the mass.
+
+    A node's earlier values travel over its link to itself, so all steps make one plan without branches.
+    """
+    for last, following in pairwise(_RESIDUALS):
+        carried = [f"sum(if(share IS NULL, {name}, NULL)) AS {name}" for name in state.columns[1:]]
+        inflow = f"coalesce(sum(share * {last}), 0D) AS {following}"
+        state = with_values(state).groupBy(F.col("target").alias("id")).agg(*map(F.expr, [*carried, inflow]))
+    return materialize_as_table(state)
 
 
 def _combination(factors: Sequence[float]) -> str:
@@ -84,7 +92,7 @@ def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:
     ).first()
     (_, worst), mix = min(zip(norms, mixes), key=lambda candidate: candidate[0][0] or 0.0)
     moved = 1 - np.cumsum(mix)
-    state = steps.selectExpr("node", f"mass + {_combination(moved)} AS mass", f"{_combination(mix)} AS residual")
+    state = steps.selectExpr("id", f"mass + {_combination(moved)} AS mass", f"{_combination(mix)} AS r0")
     return state, worst or 0.0
 
 

@@ -16,11 +16,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.functions.numbers import ceil_div
-from broadsheet.operators.components import both_ways, connected_components
+from broadsheet.functions.aggregates import list_by
+from broadsheet.functions.numbers import ceil_div, round_down
+from broadsheet.operators.components import both_ways, connected_components, ordered_pairs
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.skew import lookup_join, shuffle_partitions
-from broadsheet.storage.scratch import materialize
+from broadsheet.storage.scratch import materialize_as_table
 
 # A signature has three items if the smaller set has at most 16, two up to 128 and one beyond, which keeps
 # signatures selective for short sets and few for long ones.
@@ -48,12 +49,13 @@ class SimilarSets:
         self._threshold = threshold
         self._max_gap = max_gap
         self._crowd_size = crowd_size
-        self._sets = materialize(_rarest_first(sets if max_gap is not None else sets.withColumn("at", F.lit(0))))
+        timed = sets.withColumn("at", F.lit(0)) if max_gap is None else sets
+        self._sets = materialize_as_table(_rarest_first(timed))
 
         signed = self._signatures()
         groups = signed.groupBy("signature").agg(F.count("*").alias("members"), F.max("indexed").alias("useful"))
         shared = groups.where((F.col("members") > 1) & F.col("useful")).drop("useful")
-        members = materialize(lookup_join(signed, shared, ["signature"]))
+        members = materialize_as_table(lookup_join(signed, shared, ["signature"]))
         self._small_groups = members.where(F.col("members") <= crowd_size)
         crowds = members.where(F.col("members") > crowd_size)
         self._crowds = None if crowds.isEmpty() else crowds
@@ -61,8 +63,9 @@ class SimilarSets:
     def clusters(self) -> DataFrame:
         """The ``cluster`` of each ``id`` that is similar to another; chains of similar sets are one cluster."""
         links = self._first_links(reach=2)
-        components = materialize(connected_components(links))
+        components = connected_components(links)
         if self._crowds is not None:
+            components = materialize_as_table(components)
             large = components.groupBy("component").count().where(F.col("count") > self._crowd_size)
             standing = lookup_join(components, large, ["component"]).select("node", "component")
             is_open = ~F.coalesce(F.col("x.standing") == F.col("y.standing"), F.lit(False))
@@ -82,7 +85,7 @@ class SimilarSets:
 
         links = self._first_links(reach=k)
         if self._crowds is not None:
-            links = materialize(links)
+            links = materialize_as_table(links)
             standing = best(links).where(F.col("rank") == k).select("node", "similarity")
             overlap = _possible_overlap()
             ceiling = overlap / (F.col("x.size") + F.col("y.size") - overlap)
@@ -111,12 +114,13 @@ class SimilarSets:
         spare = width + size - F.col("last") - 1
         indexed = spare >= ceil_div(size * 2 * part, part + whole)
         rows = rows.select("signature", "id", "size", "at", spare.alias("spare"), indexed.alias("indexed"))
-        if self._max_gap is None:
-            return rows
+        return rows if self._max_gap is None else self._per_period(rows)
+
+    def _per_period(self, rows: DataFrame) -> DataFrame:
+        """Make signatures local in time. Periods are so long that all of a set's partners lie in two of them."""
 
         def period(shift: int) -> Column:
-            moment = F.col("at") + shift
-            return moment - F.pmod(moment, F.lit(2 * self._max_gap + 1))
+            return round_down(F.col("at") + shift, 2 * self._max_gap + 1)
 
         reachable = F.array_distinct(F.array(period(-self._max_gap), period(self._max_gap)))
         rows = rows.withColumn("period", F.explode(F.when(F.col("indexed"), reachable).otherwise(F.array(period(0)))))
@@ -137,8 +141,9 @@ class SimilarSets:
         candidates = self._meeting(self._small_groups).select("x.id", "y.id").toDF("a", "b")
         if self._crowds is not None:
             shard = F.pmod(F.xxhash64("signature", "id"), ceil_div(F.col("members"), _SHARD_MEMBERS))
-            ahead = Window.partitionBy("signature", shard).orderBy("at", "size", "spare", "id").rowsBetween(1, reach)
-            lined_up = self._crowds.select("id", F.collect_list("id").over(ahead).alias("ahead"))
+            line = Window.partitionBy("signature", "shard").orderBy("at", "size", "spare", "id")
+            ahead = F.array(*(F.lead("id", step + 1).over(line) for step in range(reach)))
+            lined_up = self._crowds.withColumn("shard", shard).select("id", ahead.alias("ahead"))
             candidates = candidates.union(lined_up.select("id", F.explode("ahead")))
         return self._verified(candidates)
 
@@ -150,10 +155,10 @@ class SimilarSets:
         """
         traits = ["signature", "size", "spare", "indexed", "standing"]
         members = self._crowds.join(standing.toDF("id", "standing"), "id", "left")
-        members = materialize(members.withColumn("cohort", F.xxhash64(*traits)))
+        members = materialize_as_table(members.withColumn("cohort", F.xxhash64(*traits)))
         cohorts = members.groupBy("cohort", *traits).agg(ceil_div(F.count("*"), _TILE_MEMBERS).alias("tiles"))
         meetings = self._meeting(cohorts).where(is_open).select("x.cohort", "y.cohort", "x.tiles", "y.tiles")
-        meetings = materialize(meetings.toDF("cohort_a", "cohort_b", "tiles_a", "tiles_b"))
+        meetings = materialize_as_table(meetings.toDF("cohort_a", "cohort_b", "tiles_a", "tiles_b"))
         tile = ["cohort_a", "cohort_b", "tile_a", "tile_b"]
 
         def side(own: str, other: str) -> DataFrame:
@@ -169,8 +174,7 @@ class SimilarSets:
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The distinct candidate pairs ``a < b`` that are similar, with their exact ``similarity``."""
-        pairs = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = pairs.where(F.col("a") != F.col("b")).distinct()
+        pairs = ordered_pairs(candidates).distinct()
         for side in ("a", "b"):
             pairs = pairs.join(self._sets.toDF(side, f"at_{side}", f"items_{side}"), side)
         overlap = F.size(F.array_intersect("items_a", "items_b"))
@@ -187,4 +191,4 @@ def _possible_overlap() -> Column:
 def _rarest_first(sets: DataFrame) -> DataFrame:
     members = sets.select("id", "at", F.explode("items").alias("item"))
     counted = lookup_join(members, members.groupBy("item").count(), ["item"])
-    return counted.groupBy("id", "at").agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
+    return counted.groupBy("id", "at").agg(list_by("item", "count").alias("items"))

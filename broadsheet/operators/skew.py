@@ -87,18 +87,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 @contextmanager
 def repeated_lookup(
-    rows: DataFrame, keys: Sequence[str], largest: DataFrame
+    rows: DataFrame, keys: Sequence[str], largest: DataFrame, grouped_by: Sequence[str]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """``lookup_join`` for loops: yields a function that joins ``rows`` to lookups no larger than ``largest``.
 
-    ``rows`` are cached, and shuffled once at most, however often the function is called.
+    ``rows`` are shuffled and cached once, however often the function is called. They must be unique in
+    ``keys`` and ``grouped_by`` together. With a small lookup that bounds the groups, so rows are kept by
+    group and aggregating the join needs no shuffle at all.
     """
-    if fits_broadcast(largest):
-        with cached(rows) as kept:
-            yield lambda lookup: kept.join(F.broadcast(lookup), list(keys))
-        return
-    dealt, salts = _salted(rows, keys)
-    on = [*keys, "_salt"]
-    with cached(dealt.repartition(shuffle_partitions(rows), *on)) as kept:
+    is_small = fits_broadcast(largest)
+    rows, salts = (rows, None) if is_small else _salted(rows, keys)
+    on = list(keys) if is_small else [*keys, "_salt"]
+
+    def prepared(lookup: DataFrame) -> DataFrame:
+        return F.broadcast(lookup) if is_small else lookup.withColumn("_salt", salts).hint("shuffle_hash")
+
+    with cached(rows.repartition(shuffle_partitions(rows), *(grouped_by if is_small else on))) as kept:
+        # The planner learns how cached rows are partitioned only once they are loaded.
         kept.count()
-        yield lambda lookup: kept.join(lookup.withColumn("_salt", salts).hint("shuffle_hash"), on).drop("_salt")
+        yield lambda lookup: kept.join(prepared(lookup), on).drop("_salt")

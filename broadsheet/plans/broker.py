@@ -38,7 +38,8 @@ def trace_backlog(commits: DataFrame, messages: DataFrame) -> DataFrame:
     Offsets need not follow time, so this is a count over two dimensions. Instead of comparing every
     message with every commit, messages are first merged into cells between consecutive commits.
     """
-    positions = commits.groupBy("group_name", *_PARTITION, "committed_at").agg(F.min("next_offset").alias("next_offset"))
+    lowest = F.min("next_offset").alias("next_offset")
+    positions = commits.groupBy("group_name", *_PARTITION, "committed_at").agg(lowest)
     return _count_waiting(_commit_grid(positions, messages)).select(
         "commit.group_name", *_PARTITION, "commit.committed_at", "commit.next_offset", "backlog_count", "oldest_waiting"
     )
@@ -73,6 +74,7 @@ def _count_waiting(grid: DataFrame) -> DataFrame:
 
     The ticks up to a commit's are a few aligned blocks, one per set bit of their number. A cell goes to
     the block of each size that holds it, and within a block a running total along ``depth`` does the rest.
+    That window has two rows per commit at most, however many messages there are.
     """
     is_commit = F.col("commit").isNotNull()
     levels = grid.withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin("ticks")) - 1)))
@@ -80,7 +82,9 @@ def _count_waiting(grid: DataFrame) -> DataFrame:
     blocks = levels.withColumn("block", shifted - is_commit.cast("long")).where(F.col("block").bitwiseAND(1) == 0)
     below = Window.partitionBy(*_PARTITION, "level", "block").orderBy("depth")
     return (
-        blocks.withColumns({"messages": F.sum("messages").over(below), "oldest": F.min("oldest").over(below)})
+        blocks.groupBy(*_PARTITION, "level", "block", "depth", "commit")
+        .agg(F.sum("messages").alias("messages"), F.min("oldest").alias("oldest"))
+        .withColumns({"messages": F.sum("messages").over(below), "oldest": F.min("oldest").over(below)})
         .where(is_commit)
         .groupBy(*_PARTITION, "commit")
         .agg(F.sum("messages").alias("backlog_count"), F.min("oldest").alias("oldest_waiting"))

@@ -38,8 +38,9 @@ def suggest_keywords(
 
     ``purity`` is the share of such articles with the word that fall in the category.
     """
-    missed = articles.where(categorise("title", TITLE_RULES) == GENERAL)
-    labelled = with_computed(missed, "category", categorise("url", URL_RULES)).where(F.col("category") != GENERAL)
+    is_general = F.col("category") == GENERAL
+    missed = with_computed(articles, "category", categorise("title", TITLE_RULES)).where(is_general)
+    labelled = with_computed(missed, "category", categorise("url", URL_RULES)).where(~is_general)
     count, anywhere = F.col("article_count"), F.col("anywhere")
     candidates = (
         word_mentions(labelled, rule)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.aggregates import first_by
 from broadsheet.functions.urls import base_url, is_web_url
 from broadsheet.operators.ordered import OrderedGroups, latest, total
 from broadsheet.operators.ranking import first_per_key
@@ -67,7 +68,7 @@ def group_url_variants(articles: DataFrame) -> DataFrame:
         F.count("*").alias("variant_count"),
         sum(F.sum(channel) for channel in CHANNELS).alias("article_count"),
         sum((F.sum(channel) > 0).cast("int") for channel in CHANNELS).alias("channel_count"),
-        F.min(F.struct(F.length("url"), "url"))["url"].alias("shortest_url"),
+        first_by("url", F.length("url")).alias("shortest_url"),
     )
     return groups.where(F.col("variant_count") > 1)
 

@@ -63,7 +63,8 @@ def compare_agendas(vocabularies: DataFrame) -> DataFrame:
     pairs = profile_products(vocabularies.toDF("owner", "feature", "weight"))
     lengths = vocabularies.groupBy("outlet").agg(F.sqrt(F.sum(F.pow("word_count", 2))))
     for side in ("a", "b"):
-        pairs = pairs.join(lengths.toDF(f"outlet_{side}", f"length_{side}"), F.col(f"owner_{side}") == F.col(f"outlet_{side}"))
+        outlet = f"outlet_{side}"
+        pairs = pairs.withColumnRenamed(f"owner_{side}", outlet).join(lengths.toDF(outlet, f"length_{side}"), outlet)
     cosine = F.least(F.col("dot") / (F.col("length_a") * F.col("length_b")), F.lit(1.0))
     return pairs.select("outlet_a", "outlet_b", F.col("shared").alias("shared_words"), cosine.alias("similarity"))
 

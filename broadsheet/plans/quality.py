@@ -84,7 +84,8 @@ def flag_volume(articles: DataFrame, history_days: int = 14, threshold: float =
         .withColumn("spread", _median(deviations, history_days))
         .withColumn("score", (F.col("article_count") - F.col("usual_count")) / F.greatest("spread", F.lit(1.0)))
         .withColumn("flag", F.when(score >= threshold, "spike").when(score <= -threshold, "drop").otherwise("normal"))
-        .select("channel", hour_start(hour).alias("hour_start"), "article_count", "usual_count", "spread", "score", "flag")
+        .withColumn("hour_start", hour_start(hour))
+        .select("channel", "hour_start", "article_count", "usual_count", "spread", "score", "flag")
     )
 
 

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.aggregates import busiest_hour, first_by
 from broadsheet.functions.text import TREND_WORDS, WordRule, fold_case
 from broadsheet.functions.times import hour_of_day, micros
 from broadsheet.operators.ranking import top_k
@@ -63,7 +64,7 @@ def cluster_stories(
 
     linked = members.where(F.col("cluster").isNotNull())
     stories = linked.groupBy("cluster").agg(
-        F.min(F.struct("first_seen", "headline"))["headline"].alias("story_headline"), F.count("*").alias("story_size")
+        first_by("headline", "first_seen").alias("story_headline"), F.count("*").alias("story_size")
     )
     alone = members.where(F.col("cluster").isNull()).withColumns(
         {"story_headline": F.col("headline"), "story_size": F.lit(1).cast("long")}
@@ -78,7 +79,8 @@ def rank_stories(articles: DataFrame, stories: DataFrame, k: int = 10) -> DataFr
         .groupBy(fold_case("title").alias("headline"), "day", hour_of_day("fetched_ts").alias("hour"), "outlet", "url")
         .count()
     )
-    covered = materialize(lookup_join(sightings, stories.select("headline", "story_headline"), ["headline"]).drop("headline"))
+    in_stories = lookup_join(sightings, stories.select("headline", "story_headline"), ["headline"])
+    covered = materialize(in_stories.drop("headline"))
     story = ["day", "story_headline"]
     reach = (
         covered.groupBy(*story, "outlet")
@@ -91,9 +93,11 @@ def rank_stories(articles: DataFrame, stories: DataFrame, k: int = 10) -> DataFr
         covered.groupBy(*story, "hour")
         .agg(F.sum("count").alias("count"))
         .groupBy(*story)
-        .agg(F.max_by("hour", F.col("count") * 24 - F.col("hour")).alias("peak_hour"))
+        .agg(busiest_hour("hour", "count").alias("peak_hour"))
+    )
+    return widest.join(peaks, story).select(
+        "day", "story_rank", "story_headline", "outlet_count", "url_count", "peak_hour"
     )
-    return widest.join(peaks, story).select("day", "story_rank", "story_headline", "outlet_count", "url_count", "peak_hour")
 
 
 def related_headlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.aggregates import first_by
 from broadsheet.functions.numbers import floor_div
 from broadsheet.functions.text import fold_case, squeeze_spaces
 from broadsheet.functions.times import MICROS_PER_SECOND, micros_between
@@ -33,7 +34,7 @@ def find_syndicated(articles: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("outlet_count"),
             F.sum("urls").alias("url_count"),
-            F.min(F.struct("start", "outlet"))["outlet"].alias("first_outlet"),
+            first_by("outlet", "start").alias("first_outlet"),
             F.min("start").alias("first_seen"),
             F.max("start").alias("last_joined"),
         )

@@ -70,7 +70,12 @@ def _daily_stories(articles: DataFrame, min_similarity: Fraction, rule: WordRule
     sightings = dated(articles).groupBy("day", fold_case("title").alias("headline"))
     headlines = comparable(sightings.agg(F.min("fetched_ts").alias("first_seen"), F.count("*").alias("articles")), rule)
     copies = headlines.select("*", F.posexplode(F.lit(list(_SPANS))).alias("pos", "span")).withColumns(
-        {"original": F.col("id"), "id": F.col("id") * len(_SPANS) + F.col("pos"), "at": 2 * F.unix_date("day") + F.col("pos")}
+        {
+            "original": F.col("id"),
+            "id": F.col("id") * len(_SPANS) + F.col("pos"),
+            # One day's span ahead and the next day's span back get the same number.
+            "at": 2 * F.unix_date("day") + F.col("pos"),
+        }
     )
     clustered = copies.join(SimilarSets(copies, min_similarity, max_gap=0).clusters(), "id", "left")
     clusters = (F.max(F.when(F.col("span") == span, F.coalesce("cluster", "id"))).alias(span) for span in _SPANS)
@@ -88,8 +93,11 @@ def _daily_stories(articles: DataFrame, min_similarity: Fraction, rule: WordRule
 def _with_neighbours(stories: DataFrame) -> DataFrame:
     """Add how many stories each continues and is continued by, and into how many ``branches`` its past went."""
     sides = stories.select(F.posexplode(F.array("ahead", "back")).alias("is_later", "cluster"))
-    bridges = sides.groupBy("cluster").agg(F.count_if(F.col("is_later") == 0), F.sum("is_later")).toDF("cluster", "earlier", "later")
-    bridges = bridges.where((F.col("earlier") > 0) & (F.col("later") > 0))
+    bridges = (
+        sides.groupBy("cluster")
+        .agg(F.count_if(F.col("is_later") == 0).alias("earlier"), F.sum("is_later").alias("later"))
+        .where((F.col("earlier") > 0) & (F.col("later") > 0))
+    )
     linked = lookup_join(stories, bridges.toDF("back", "predecessors", "branches"), ["back"], "left")
     linked = lookup_join(linked, bridges.select("cluster", "later").toDF("ahead", "successors"), ["ahead"], "left")
     return linked.fillna(0, ["predecessors", "branches", "successors"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.aggregates import busiest_hour
 from broadsheet.functions.text import TREND_WORDS, WordRule, pieces
 from broadsheet.functions.times import NEWSROOM_ZONE, hour_of_day, parse_iso
 from broadsheet.operators.ranking import top_k
@@ -54,7 +55,7 @@ def find_peak_hours(
     hourly = word_mentions(timed.where(F.col("hour").isNotNull()), rule).groupBy("word", "hour").count()
     words = hourly.groupBy("word").agg(
         F.sum("count").alias("article_count"),
-        F.max_by("hour", F.col("count") * 24 - F.col("hour")).alias("peak_hour"),
+        busiest_hour("hour", "count").alias("peak_hour"),
         F.max("count").alias("peak_count"),
     )
     dominant = words.orderBy(F.desc("article_count"), "word").limit(k)

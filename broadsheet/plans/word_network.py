@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.functions.aggregates import first_by
 from broadsheet.functions.text import TREND_WORDS, WordRule, fold_case
 from broadsheet.operators.components import both_ways, propagate_labels
 from broadsheet.operators.cooccurrence import frequent_pairs, item_pairs
@@ -70,7 +71,7 @@ def find_communities(
         .where(F.col("strength").isNotNull())
     )
     topics = words.groupBy("day", "community").agg(
-        F.min(F.struct(-F.col("strength"), "word"))["word"].alias("topic"), F.count("*").alias("topic_size")
+        first_by("word", -F.col("strength")).alias("topic"), F.count("*").alias("topic_size")
     )
     named = lookup_join(words, topics, ["day", "community"])
     return named.select("day", "word", "topic", "topic_size", "headline_count", "strength")

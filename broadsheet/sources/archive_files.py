@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from broadsheet.functions.file_names import file_day
 from broadsheet.operators.rows import empty_frame, union_all
 from broadsheet.schemas import ARTICLE_COLUMNS, CHANNELS, json_name
+from broadsheet.sources.tables import table_path
 from broadsheet.storage import files
+from broadsheet.storage.scratch import materialize
 
-_LINE_SCHEMA = "msg_partition int, msg_offset bigint, " + ", ".join(
+_LINE_SCHEMA = "msg_partition int, msg_offset bigint, msg_time string, " + ", ".join(
     f"`{json_name(name)}` string" for name in ARTICLE_COLUMNS
 )
 
@@ -20,18 +22,44 @@ def channel_folder(archive: str, channel: str) -> str:
     return f"{archive}/{channel}"
 
 
+def flush_folder(archive: str, name: str) -> str:
+    """Where the files of a flush go, which follows from its name."""
+    _, channel, day, _ = name.split("_")
+    return f"{channel_folder(archive, channel)}/file_day={day}/{name}"
+
+
 def read_archive_files(spark: SparkSession, archive: str) -> DataFrame:
-    """Every line under both channel folders as an article. A missing folder holds no articles."""
+    """Every line under both channel folders as an article. A missing folder holds no articles.
+
+    ``file_name`` is that of the line's flush, whether that is a single file or a folder of parts.
+    """
 
     def lines(channel: str) -> DataFrame:
         folder = channel_folder(archive, channel)
         if not files.exists(spark, folder):
-            return empty_frame(spark, _LINE_SCHEMA)
-        return spark.read.schema(_LINE_SCHEMA).json(folder, recursiveFileLookup=True)
+            return empty_frame(spark, f"{_LINE_SCHEMA}, file_path string, file_block_start bigint")
+        stored = spark.read.schema(_LINE_SCHEMA).json(folder, recursiveFileLookup=True)
+        return stored.select("*", "_metadata.file_path", "_metadata.file_block_start")
 
     both = union_all(lines(channel).withColumn("channel", F.lit(channel)) for channel in CHANNELS)
-    columns = (F.col(json_name(name)).alias(name) for name in ARTICLE_COLUMNS)
-    return both.select("channel", "msg_partition", "msg_offset", *columns)
+    flush = F.regexp_extract("file_path", r"/(news_[^/]*\.json(?=/)|[^/]*\z)", 1)
+    return both.withColumnRenamed("timestamp", "fetch_timestamp").withColumn("file_name", flush)
+
+
+def import_archive_files(spark: SparkSession, archive: str, data_dir: str) -> None:
+    """Write a file archive as the two archive tables of a data folder that does not have them yet.
+
+    ``seq`` follows the flushes, and within one the order of sending, or else of the lines.
+    """
+    articles = read_archive_files(spark, archive).withColumn("line", F.monotonically_increasing_id())
+    arrival = ["file_name", "msg_time", "msg_partition", "msg_offset", "file_path", "file_block_start", "line"]
+    numbered = materialize(articles).orderBy(*arrival).withColumn("seq", F.monotonically_increasing_id())
+    with files.Staging(spark, data_dir) as staging:
+        rows = numbered.select("channel", "seq", "file_name", *ARTICLE_COLUMNS)
+        rows.write.partitionBy("channel").parquet(staging.path)
+        for channel in CHANNELS:
+            files.make_folder(spark, f"{staging.path}/channel={channel}")
+            staging.publish(table_path(data_dir, f"{channel}_archive"), f"channel={channel}")
 
 
 def export_archive_files(articles: DataFrame, archive: str, by_day: bool = False) -> None:

@@ -31,7 +31,7 @@ _USEFUL_IN_PART = ("title", "description")
 def recover_entries(fetches: DataFrame) -> DataFrame:
     """``listed_entries`` of any document that holds feed entries, with unsafe markup and links removed.
 
-    ``document`` tells what the entry came from: ``rss`` or ``atom``, or a ``cut_off`` or ``ill_formed`` one.
+    ``document`` tells what the entry came from: ``rss``, ``atom``, ``rdf``, ``cut_off`` or ``ill_formed`` RSS.
     Well-formed RSS goes through the XML parser; only the rest is scanned for what looks like an entry.
     """
     body = F.col("body")
@@ -39,6 +39,7 @@ def recover_entries(fetches: DataFrame) -> DataFrame:
         F.when(F.col("problem").isNull(), "rss")
         .when(~body.rlike(r"(?i)</(?:rss|feed|rdf:RDF)\s*>"), "cut_off")
         .when(body.rlike(r"(?i)</feed\s*>"), "atom")
+        .when(body.rlike(r"(?i)</rdf:RDF\s*>"), "rdf")
         .otherwise("ill_formed")
     )
     items = F.when(F.col("problem").isNull(), F.col("items")).otherwise(_salvaged_items(body))

@@ -32,3 +32,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` through a written table, for loops that join a frame to what is derived from it.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply such estimates, so in a loop they
+    grow until planning takes longer than the work. A table has its true size.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

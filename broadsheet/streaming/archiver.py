@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import json
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import day_of
+from broadsheet.functions.file_names import flush_name
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import union_all
 from broadsheet.operators.skew import broadcast_if_small
-from broadsheet.schemas import TABLES
-from broadsheet.sources.archive_files import channel_folder, read_archive_files
+from broadsheet.schemas import ARTICLE_COLUMNS, TABLES
+from broadsheet.sources.archive_files import flush_folder, read_archive_files
 from broadsheet.sources.messages import MESSAGE_ID, channel_of, decode_messages, on_news_topics, stored_article
 from broadsheet.sources.tables import read_table
 from broadsheet.storage import files
 from broadsheet.storage.versioned import VersionedTable
 from broadsheet.streaming.deliveries import once_in_any_order
-from broadsheet.streaming.job import FlushingJob, batch_name
+from broadsheet.streaming.job import FlushingJob
 
 ARCHIVER_GROUP = "news-consumer-group"
 REJECTED = "rejected"
@@ -28,16 +25,16 @@ _PARTITION = ["topic", "msg_partition"]
 
 
 class Archiver(FlushingJob):
-    """Writes JSON Lines to ``<output>/<channel>/file_day=<day>/<batch>/``, by the day of the message.
+    """Writes JSON Lines to ``<output>/<channel>/file_day=<day>/news_<channel>_<time of the flush>.json/``.
 
     Values that are no JSON object go to ``<output>/rejected`` in the same layout. A flush adds a folder
     only where it has rows and where an interrupted attempt has not already put it.
     """
 
-    _single_pass = True
+    _cache_batches = False
 
     def results(self) -> DataFrame:
-        return read_archive_files(self.spark, self.output)
+        return read_archive_files(self.spark, self.output).select(*MESSAGE_ID, *ARTICLE_COLUMNS)
 
     def _wanted(self) -> DataFrame:
         return on_news_topics(self.source)
@@ -45,27 +42,21 @@ class Archiver(FlushingJob):
     def _rows(self) -> DataFrame:
         return once_in_any_order(self._wanted().withColumn("channel", channel_of(F.col("topic"))).drop("msg_key"))
 
-    @cached_property
-    def _query_id(self) -> str:
-        """The id that Spark keeps with the checkpoint. It lets several consumers share one archive."""
-        return json.loads(files.read_text(self.spark, f"{self.state}/checkpoint/metadata"))["id"]
-
     def _flush(self, batch: DataFrame, batch_id: int) -> None:
         usable = F.col("problem").isNull()
         rejection = F.to_json(F.struct(*_PARTITION, "msg_offset", "problem", "msg_value"))
+        route = F.when(usable, F.col("channel")).otherwise(REJECTED)
+        # Spark gives a repeated batch the same ``read_at``, so its flush has the same name.
         lines = decode_messages(batch, ["consumer_timestamp"]).select(
-            F.when(usable, F.col("channel")).otherwise(REJECTED).alias("route"),
-            day_of("msg_time").alias("file_day"),
+            flush_name(route, "read_at").alias("flush"),
             F.when(usable, stored_article()).otherwise(rejection).alias("line"),
         )
         with files.Staging(self.spark, self.output) as staging:
-            lines.write.partitionBy("route", "file_day").text(staging.path)
-            for route in files.visible_names(self.spark, staging.path):
-                folder = channel_folder(self.output, route.removeprefix("route="))
-                for day in files.visible_names(self.spark, f"{staging.path}/{route}"):
-                    target = f"{folder}/{day}/{batch_name(batch_id)}-{self._query_id}"
-                    if not files.exists(self.spark, target):
-                        staging.publish(target, f"{route}/{day}")
+            lines.write.partitionBy("flush").text(staging.path)
+            for part in files.visible_names(self.spark, staging.path):
+                target = f"{flush_folder(self.output, part.removeprefix('flush='))}/{self._batch_name(batch_id)}"
+                if not files.exists(self.spark, target):
+                    staging.publish(target, part)
 
 
 class ResumingArchiver(Archiver):
@@ -75,7 +66,7 @@ class ResumingArchiver(Archiver):
     ``positions`` reached are stored, in the shape of a commit log, so that another can take over in turn.
     """
 
-    _single_pass = False
+    _cache_batches = True
 
     def __init__(self, source: DataFrame, output: str, state: str, commits: DataFrame, group: str = ARCHIVER_GROUP):
         super().__init__(source, output, state)
@@ -106,7 +97,8 @@ class ResumingArchiver(Archiver):
     def _flush(self, batch: DataFrame, batch_id: int) -> None:
         super()._flush(batch, batch_id)
         passed = batch.select(*_PARTITION, (F.col("msg_offset") + 1).alias("next_offset"))
-        reached = union_all([self.positions(), passed]).groupBy(*_PARTITION).agg(F.max("next_offset").alias("next_offset"))
+        furthest = F.max("next_offset").alias("next_offset")
+        reached = union_all([self.positions(), passed]).groupBy(*_PARTITION).agg(furthest)
         self._reached.replace(reached.withColumns({"group_name": F.lit(self._group), "committed_at": F.now()}))
 
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.numbers import round_down
 from broadsheet.functions.times import micros
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import union_all
@@ -46,13 +47,15 @@ class BreakingWords(RememberingJob):
 
     def _rows(self) -> DataFrame:
         articles = message_articles(self.source, ["title", "source"])
-        return articles.select("title", "source", *(F.unix_micros("msg_time").alias(name) for name in ("first", "last")))
+        sent = F.unix_micros("msg_time")
+        return articles.select("title", "source", sent.alias("first"), sent.alias("last"))
 
     def _advance(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
         extremes = [F.min("first").alias("first"), F.max("last").alias("last")]
-        began, now = union_all([batch, memory.where(F.col("word").isNull())]).agg(*extremes).first()
+        span = materialize(union_all([batch, memory.where(F.col("word").isNull())]).agg(*extremes))
+        began, now = span.first()
 
-        period = F.col("first") - F.pmod("first", F.lit(self._silence))
+        period = round_down(F.col("first"), self._silence)
         fresh = word_mentions(batch).withColumns({"period": period, "known": F.lit(False)})
         known = memory.where(F.col("word").isNotNull()).withColumn("known", F.lit(True))
         mentions = materialize(
@@ -60,7 +63,6 @@ class BreakingWords(RememberingJob):
         )
 
         still_needed = mentions.where(F.col("period") > now - self._window - 2 * self._silence)
-        span = self.spark.range(1).select(F.lit(began).cast("long").alias("first"), F.lit(now).cast("long").alias("last"))
         return self._new_alerts(mentions, began), union_all([still_needed, span])
 
     def _new_alerts(self, mentions: DataFrame, began: int) -> DataFrame:
@@ -72,7 +74,8 @@ class BreakingWords(RememberingJob):
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
             .withColumn("quiet_since", F.coalesce(before, F.lit(began)))
             .where(first - F.col("quiet_since") > self._silence)
-            .select("word", first.alias("emerged"), F.explode(F.array("period", F.col("period") + self._silence)).alias("period"))
+            .withColumn("period", F.explode(F.array("period", F.col("period") + self._silence)))
+            .select("word", "period", first.alias("emerged"))
         )
         voices = (
             mentions.where(F.col("source").isNotNull())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from broadsheet.functions.numbers import round_down
 from broadsheet.functions.times import micros, micros_between
 from broadsheet.schemas import API, RSS, TOPICS
 from broadsheet.sources.messages import message_articles
@@ -50,8 +51,8 @@ class ChannelMatch(StreamJob):
         return messages.withColumnsRenamed(names).drop("channel")
 
     def _period(self, time: str, shift: int = 0) -> Column:
-        moment = F.unix_micros(time) + shift
-        return moment - F.pmod(moment, F.lit(2 * micros(self._max_lag) + 1))
+        """Periods are so long that all partners of a message lie in two of them."""
+        return round_down(F.unix_micros(time) + shift, 2 * micros(self._max_lag) + 1)
 
     def _writer(self) -> DataStreamWriter:
         reach = micros(self._max_lag)

@@ -119,8 +119,10 @@ class RunningReport(FlushingJob):
         return tally(report_items(once_in_any_order(articles)))
 
     def _flush(self, batch: DataFrame, batch_id: int) -> None:
-        highest = F.max("item_count").alias("item_count")
-        self._shown.merge(reported_counts(batch), lambda counts: reported_counts(counts.groupBy("kind", "label").agg(highest)))
+        def newest(counts: DataFrame) -> DataFrame:
+            return reported_counts(counts.groupBy("kind", "label").agg(F.max("item_count").alias("item_count")))
+
+        self._shown.merge(reported_counts(batch), newest)
         save_report(self._shown.read(), self.output, self._topic, keep_copy=False)
 
 

@@ -17,10 +17,10 @@ MAX_DISORDER = "1 hour"
 def once_in_any_order(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Drop repeated deliveries, remembering a message for ``horizon`` after it was first read.
 
-    The watermark follows the time of reading, so no message is ever too late.
+    The watermark follows the time of reading, which is added as ``read_at``, so no message is ever too late.
     """
     stamped = messages.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", horizon)
-    return stamped.dropDuplicatesWithinWatermark(list(MESSAGE_ID)).drop("read_at")
+    return stamped.dropDuplicatesWithinWatermark(list(MESSAGE_ID))
 
 
 def once_in_time_order(messages: DataFrame, max_disorder: str = MAX_DISORDER) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from broadsheet.operators.rows import cached, empty_frame
 from broadsheet.sources.tables import stream_table
+from broadsheet.storage import files
 from broadsheet.storage.scratch import scratch_folder
 
 FLUSH_SECONDS = 300
@@ -30,7 +33,7 @@ class StreamJob(ABC):
         self.spark = source.sparkSession
         self.source = source
         self.output = output
-        self.state = state
+        self.checkpoint = f"{state}/checkpoint"
         self._running: StreamingQuery | None = None
 
     @abstractmethod
@@ -66,7 +69,7 @@ class StreamJob(ABC):
         self.drain()
 
     def _launch(self, **trigger) -> StreamingQuery:
-        writer = self._writer().option("checkpointLocation", f"{self.state}/checkpoint").trigger(**trigger)
+        writer = self._writer().option("checkpointLocation", self.checkpoint).trigger(**trigger)
         with _session_settings(self.spark, self._settings):
             return writer.start()
 
@@ -76,8 +79,8 @@ class FlushingJob(StreamJob):
 
     _output_mode: ClassVar[str] = "append"
 
-    # Whether ``_flush`` reads all of its batch exactly once, which makes caching it pointless.
-    _single_pass: ClassVar[bool] = False
+    # Off where ``_flush`` reads all of its batch just once, or where reading it again is as cheap as a cache.
+    _cache_batches: ClassVar[bool] = True
 
     @abstractmethod
     def _rows(self) -> DataFrame:
@@ -90,10 +93,18 @@ class FlushingJob(StreamJob):
     def _writer(self) -> DataStreamWriter:
         return self._rows().writeStream.outputMode(self._output_mode).foreachBatch(self._receive)
 
+    def _batch_name(self, batch_id: int) -> str:
+        """A folder name that a batch has on every attempt and that no job with other state can have."""
+        return f"batch-{batch_id:010d}-{self._query_id}"
+
+    @cached_property
+    def _query_id(self) -> str:
+        return json.loads(files.read_text(self.spark, f"{self.checkpoint}/metadata"))["id"]
+
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
         # A stream runs in a session of its own without adaptive execution; the union leads back to ours.
         batch = empty_frame(self.spark, batch.schema).union(batch)
-        if self._single_pass:
+        if not self._cache_batches:
             self._flush(batch, batch_id)
             return
         with cached(batch):
@@ -113,19 +124,17 @@ def drain_all(*jobs: StreamJob) -> None:
             query.stop()
 
 
-def batch_name(batch_id: int) -> str:
-    """A folder name for a batch that sorts as the batches ran."""
-    return f"batch-{batch_id:010d}"
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Hold settings for a block. A query copies them when it starts, and the session keeps its own."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -19,7 +19,7 @@ class PollStream(FlushingJob):
     A batch that comes again sends nothing twice, because the producer remembers its URLs.
     """
 
-    _single_pass = True
+    _cache_batches = False
 
     def __init__(self, polls: DataFrame, producer: Producer):
         super().__init__(polls, producer.output, producer.state)

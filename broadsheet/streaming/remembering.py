@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from broadsheet.storage.batches import BatchFolder
 from broadsheet.storage.versioned import VersionedTable
-from broadsheet.streaming.job import FlushingJob, batch_name
+from broadsheet.streaming.job import FlushingJob
 
 
 class RememberingJob(FlushingJob):
@@ -46,5 +46,5 @@ class RememberingJob(FlushingJob):
         if self._memory.notes.get("batch_id") == batch_id:
             return
         findings, memory = self._advance(batch, self.memory())
-        self._findings.append(batch_name(batch_id), findings)
+        self._findings.append(self._batch_name(batch_id), findings)
         self._memory.replace(memory, {"batch_id": batch_id})

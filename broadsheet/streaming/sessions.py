@@ -24,18 +24,19 @@ class SourceSessions(StreamJob):
     # Each task merges its own messages into sessions first, so a busy source sends few rows to its state.
     _settings = {**StreamJob._settings, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    def __init__(self, source: DataFrame, output: str, state: str, gap: str = "30 minutes", max_disorder: str = MAX_DISORDER):
+    def __init__(
+        self, source: DataFrame, output: str, state: str, gap: str = "30 minutes", max_disorder: str = MAX_DISORDER
+    ):
         super().__init__(source, output, state)
         self._gap = gap
         self._max_disorder = max_disorder
 
     def results(self) -> DataFrame:
-        """The closed sessions and those still open."""
-        checkpoint = f"{self.state}/checkpoint"
-        if not files.visible_names(self.spark, f"{checkpoint}/commits"):
+        """The closed sessions and those still open, as of the last finished batch."""
+        if not files.visible_names(self.spark, f"{self.checkpoint}/commits"):
             return empty_frame(self.spark, _SCHEMA)
         closed = self.spark.read.schema(_SCHEMA).parquet(self.output)
-        still_open = self.spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+        still_open = self.spark.read.format("statestore").option("operatorId", 0).load(self.checkpoint)
         return closed.union(still_open.select("key.channel", "key.source", "value.min", "value.max", "value.count"))
 
     def _writer(self) -> DataStreamWriter:

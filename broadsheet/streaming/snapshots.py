@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.times import parse_iso
 from broadsheet.operators.ranking import top_k
-from broadsheet.sources.messages import MESSAGE_ID, message_articles, stored_article
+from broadsheet.sources.messages import MESSAGE_ID, message_articles, on_news_topics, stored_article
 from broadsheet.sources.snapshots import SNAPSHOT_SIZE, read_live_snapshots, snapshot_path, unpack_snapshots
 from broadsheet.storage import files
 from broadsheet.streaming.job import FlushingJob
@@ -24,7 +24,7 @@ class LiveSnapshots(FlushingJob):
     repeated. A channel for which a batch brings nothing keeps its file.
     """
 
-    _single_pass = True
+    _cache_batches = False
 
     def __init__(self, source: DataFrame, output: str, state: str, size: int = SNAPSHOT_SIZE):
         super().__init__(source, output, state)
@@ -45,11 +45,19 @@ class LiveSnapshots(FlushingJob):
         )
 
     def _rows(self) -> DataFrame:
-        return message_articles(self.source, ["consumer_timestamp"], keep=["msg_value"])
+        return on_news_topics(self.source)
+
+    def _newest(self, batch: DataFrame) -> DataFrame:
+        """The batch's last articles. They are picked by identity, so no other message's value is shuffled."""
+        identities = message_articles(batch, [], keep=["topic"]).distinct()
+        last = top_k(identities, ["topic"], [F.desc(name) for name in _ARRIVAL], self._size, "age")
+        picked = batch.join(F.broadcast(last), ["topic", *_ARRIVAL], "left_semi").distinct()
+        return message_articles(picked, ["consumer_timestamp"], keep=["msg_value"])
 
     def _flush(self, batch: DataFrame, batch_id: int) -> None:
-        newest = top_k(batch.distinct(), ["channel"], [F.desc(name) for name in _ARRIVAL], self._size, "age")
-        fresh = newest.select(*MESSAGE_ID, "msg_time", stored_article().alias("article"), F.lit(True).alias("is_new"))
+        fresh = self._newest(batch).select(
+            *MESSAGE_ID, "msg_time", stored_article().alias("article"), F.lit(True).alias("is_new")
+        )
         old = self._stored().where(F.col("msg_time").isNotNull()).withColumn("is_new", F.lit(False))
         merged = (
             fresh.unionByName(old.select(*fresh.columns))

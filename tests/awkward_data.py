@@ -11,6 +11,7 @@ from tests.support import at, message, write_tables
 
 WORDS = "banjir Jakarta RUPIAH naik turun Pantai presiden vaksin film kampus tenis harga beras 2026".split()
 NOT_WORDS = ["yang", "DPR:", "harga,", "café", "", "sepak bola", "a\tb", "naik\n", "🔥", "beras\u00a0naik"]
+COMMON_TITLES = [None, "", " ", "Harga beras naik turun", " harga  BERAS naik turun"]
 SOURCES = ["Kabar", "Kabar", "Kabar", "kabar", "Kabar ", "", "Unknown", "Édisi", "Zona", "Warta", None]
 LIVE_PAGE = "https://kabar.example/langsung"
 ODD_URLS = [
@@ -60,7 +61,7 @@ class Newsroom:
 
     def title(self):
         words = [self.sometimes(NOT_WORDS, self.random.choice(WORDS)) for _ in range(self.random.randint(1, 8))]
-        return self.sometimes([None, "", " ", "Harga beras naik turun", " harga  BERAS naik turun"], " ".join(words), 0.35)
+        return self.sometimes(COMMON_TITLES, " ".join(words), 0.35)
 
     def url(self):
         host = self.random.choice(["kabar", "www.kabar", "zona", "warta", "Edisi"])
@@ -174,9 +175,10 @@ class Newsroom:
 def write_awkward_tables(folder, seed=7):
     news = Newsroom(seed)
     backups = {1: None, 2: 1, 3: 3, 4: 77}
+    feeds = [{"feed_id": i, "feed_name": f"Feed {i}", "feed_url": "-", "backup_for": to} for i, to in backups.items()]
     return write_tables(
         folder,
-        feeds=[{"feed_id": i, "feed_name": f"Feed {i}", "feed_url": "-", "backup_for": to} for i, to in backups.items()],
+        feeds=feeds,
         api_archive=news.archive("api"),
         rss_archive=news.archive("rss"),
         topic_messages=news.with_repeats(news.messages()),

@@ -6,6 +6,7 @@ import pytest
 
 from broadsheet.operators.skew import BROADCAST_BYTES_SETTING, HEAVY_ROWS_SETTING
 from broadsheet.session import build_session
+from broadsheet.storage.files import Staging
 from tests.awkward_data import write_awkward_tables
 from tests.support import write_tables
 
@@ -21,6 +22,13 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # A zone with a half-hour offset and daylight saving time, on which no result may depend.
             "spark.sql.session.timeZone": "America/St_Johns",
+            # The tests are thousands of tiny jobs, whose time would go to compiling and to checkpoint files.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -58,6 +66,23 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def crash_before_publishing(monkeypatch):
+    """Call with part of a path to make the next write to such a path fail just before it would become visible."""
+    publish = Staging.publish
+
+    def arm(path_part):
+        def crash_once(staging, target, part=""):
+            if path_part in target:
+                monkeypatch.setattr(Staging, "publish", publish)
+                raise OSError("simulated crash")
+            publish(staging, target, part)
+
+        monkeypatch.setattr(Staging, "publish", crash_once)
+
+    return arm
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Treat any group of over three rows as heavy and nothing as small, to take the paths meant for scale."""
@@ -74,3 +99,11 @@ def either_scale(request):
     """Run a test once as it is and once ``as_if_huge``."""
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture
+def without_coalescing(spark):
+    """Keep small shuffles in all their partitions, so that a test can see how rows are spread."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

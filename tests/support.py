@@ -8,8 +8,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from broadsheet.schemas import TABLES
+from broadsheet.sources.articles import read_articles
 from broadsheet.sql import expected_sql
 
 START = datetime(2026, 3, 2)
@@ -47,13 +50,36 @@ def table_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def rows_of(frame):
+def frame(spark, schema, rows):
+    """A DataFrame of tuples. Going through Arrow spares the tests a start of Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def evaluate(spark, expression, values, data_type="string"):
+    """What ``expression``, a function of one column, gives for each value."""
+    inputs = frame(spark, f"value {data_type}", [(value,) for value in values])
+    return [row["result"] for row in rows_of(inputs.select(expression(inputs["value"]).alias("result")))]
+
+
+def article(title, time=START, url="https://kabar.example/1", **fields):
+    """A row of an archive table, still without its ``seq``."""
+    return {"title": title, "fetch_timestamp": time.isoformat(), "url": url, "file_name": "flush.json", **fields}
+
+
+def archive_of(spark, folder, articles):
+    """The articles frame of a data folder whose RSS archive holds ``articles``, numbered in order."""
+    numbered = [{"seq": seq, **row} for seq, row in enumerate(articles)]
+    return read_articles(spark, write_tables(folder, rss_archive=numbered))
+
+
+def rows_of(rows):
     """A DataFrame's rows as dicts, with timestamps as naive UTC whatever the machine's zone."""
 
     def plain(value):
         return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 
-    return [{name: plain(value) for name, value in row.asDict().items()} for row in frame.collect()]
+    return [{name: plain(value) for name, value in row.asDict().items()} for row in rows.collect()]
 
 
 def sql_rows(data_dir, name):
@@ -83,6 +109,6 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def column(frame, name):
+def column(rows, name):
     """The sorted values of one column."""
-    return sorted(row[name] for row in rows_of(frame.select(name)))
+    return sorted(row[name] for row in rows_of(rows.select(name)))
