@@ -1,4 +1,4 @@
-"""Lets ``python -m broadsheet`` and ``spark-submit`` start the command line."""
+"""Lets ``python -m broadsheet`` start the command line."""
 
 from broadsheet.cli import main
 

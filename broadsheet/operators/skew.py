@@ -14,7 +14,7 @@ from broadsheet.storage.scratch import materialize
 
 # A group with more rows than this is split over several tasks.
 HEAVY_ROWS_SETTING = "spark.broadsheet.heavyGroupRows"
-DEFAULT_HEAVY_ROWS = 2_000_000
+DEFAULT_HEAVY_ROWS = 500_000
 
 # A frame is broadcast only if it measures at most this many bytes.
 BROADCAST_BYTES_SETTING = "spark.broadsheet.broadcastBytes"

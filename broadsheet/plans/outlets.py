@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from broadsheet.functions.aggregates import first_by
 from broadsheet.functions.numbers import fraction_order
 from broadsheet.functions.text import TREND_WORDS, WordRule
 from broadsheet.functions.times import MICROS_PER_SECOND, micros_between
@@ -15,6 +16,7 @@ from broadsheet.operators.cooccurrence import profile_products
 from broadsheet.operators.ranking import top_k
 from broadsheet.schemas import API, CHANNELS, RSS
 from broadsheet.sources.articles import dated, read_articles, with_outlet, word_occurrences
+from broadsheet.sources.responses import UNKNOWN_SOURCE
 from broadsheet.storage.scratch import materialize
 
 
@@ -40,6 +42,31 @@ def rank_sources_weekly(articles: DataFrame) -> DataFrame:
     )
 
 
+def resolve_sources(articles: DataFrame) -> DataFrame:
+    """Per source name: the outlet behind most of its articles, and the name by which that outlet best goes.
+
+    ``purity`` is the outlet's share of the source's articles. Blank names, ``Unknown`` and names with a
+    purity of one half or less, such as an aggregator's, have no ``canonical_source``.
+    The canonical name is the outlet's most used one, preferring names from the headline services, which
+    unlike feed names do not include a section.
+    """
+    pairs = (
+        with_outlet(articles.where(F.col("source").isNotNull()))
+        .groupBy("source", "outlet")
+        .agg(F.count("*").alias("articles"), F.count_if(F.col("channel") == API).alias("from_services"))
+    )
+    sources = pairs.groupBy("source").agg(
+        first_by("outlet", -F.col("articles")).alias("outlet"),
+        F.sum("articles").alias("article_count"),
+        (F.max("articles") / F.sum("articles")).alias("purity"),
+        F.sum("from_services").alias("from_services"),
+    )
+    is_own_name = (F.col("purity") > 0.5) & ~F.trim("source").isin("", UNKNOWN_SOURCE)
+    preference = F.when(is_own_name, F.struct(-F.col("from_services"), -F.col("article_count"), "source"))
+    canonical = F.when(is_own_name, F.min(preference).over(Window.partitionBy("outlet"))["source"])
+    return sources.withColumn("canonical_source", canonical).drop("from_services")
+
+
 def outlet_vocabularies(articles: DataFrame, rule: WordRule = TREND_WORDS) -> DataFrame:
     """The ``word_count`` of every outlet and headline word, stored for repeated reading."""
     words = word_occurrences(with_outlet(articles), rule)
@@ -95,6 +122,11 @@ def weekly_source_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_sources_weekly(read_articles(spark, data_dir))
 
 
+def source_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which source names are one outlet, so that its share is not split over spellings and feeds."""
+    return resolve_sources(read_articles(spark, data_dir))
+
+
 def outlet_signature_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that each outlet uses far more than the media as a whole."""
     return find_signature_words(outlet_vocabularies(read_articles(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""Whether the headline services and feeds answer, and what to use when they do not."""
+"""Whether the headline services and feeds answer, what to use when they do not, and how often to ask."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import day_of, micros
+from broadsheet.functions.times import day_of, micros, micros_between
 from broadsheet.operators.ordered import as_of_join, latest, running, total
+from broadsheet.operators.ranking import first_per_key
+from broadsheet.operators.rows import union_all
 from broadsheet.operators.skew import lookup_join
-from broadsheet.sources.feeds import with_feed_name
+from broadsheet.sources.feeds import decode_fetches, listed_entries, with_feed_name
 from broadsheet.sources.responses import poll_failed
 from broadsheet.sources.tables import read_table
+from broadsheet.storage.scratch import materialize
 
 # The free plans of both headline services allow 100 requests in 24 hours.
 REQUEST_QUOTA = 100
@@ -99,6 +102,36 @@ def decide_failover(fetches: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
+def assess_polling(fetches: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per feed, how its readable documents overlap, which shows whether it is polled too often or too seldom.
+
+    Each document after a feed's first is ``idle`` if the feed has shown all its URLs before, and
+    ``overrun`` if it has shown none of them, so that items may have come and gone in between.
+    ``turnover_minutes`` is how long the feed takes to replace a document of its usual length; polling
+    at well under that interval misses nothing. It is null until a new item has been seen.
+    """
+    poll = ["feed_id", "fetched_at", "fetch_id"]
+    entries = listed_entries(decode_fetches(fetches)).where(F.col("url") != "")
+    entries = materialize(entries.select(*poll, "url").distinct())
+    debuts = first_per_key(entries, ["feed_id", "url"], poll[1:]).select(*poll, F.lit(1).alias("debut"))
+    documents = materialize(
+        union_all([entries, debuts]).groupBy(*poll).agg(F.count("url").alias("listed"), F.count("debut").alias("new"))
+    )
+    new = F.when(F.col("earlier") > 0, F.col("new"))
+    minutes = micros_between(F.min("fetched_at"), F.max("fetched_at")) / micros(timedelta(minutes=1))
+    summary = (
+        running(documents, ["feed_id"], poll[1:], {"earlier": total(F.lit(1))})
+        .groupBy("feed_id")
+        .agg(
+            F.count("*").alias("document_count"),
+            F.count_if(new == 0).alias("idle_count"),
+            F.count_if(new == F.col("listed")).alias("overrun_count"),
+            F.try_divide(minutes * F.avg("listed"), F.sum(new)).alias("turnover_minutes"),
+        )
+    )
+    return with_feed_name(summary, feeds, "feed_name").select("feed_id", "feed_name", *summary.columns[1:])
+
+
 def api_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each headline service's failures and its allowance of 100 requests in 24 hours."""
     return track_quota(read_table(spark, data_dir, "api_responses"))
@@ -112,3 +145,8 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def backup_feed_failover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which fetches of backup feeds are needed because the main feed was down."""
     return decide_failover(read_table(spark, data_dir, "feed_fetches"), read_table(spark, data_dir, "feeds"))
+
+
+def feed_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which feeds are polled in vain and which so seldom that articles may be missed."""
+    return assess_polling(read_table(spark, data_dir, "feed_fetches"), read_table(spark, data_dir, "feeds"))

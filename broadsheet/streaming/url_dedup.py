@@ -48,7 +48,7 @@ class UrlDeduplicator(RememberingJob):
     def _advance(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
         blocked = None
         if self._memory.version:
-            blocked = memory.join(broadcast_if_small(batch.select(*_KEY)), _KEY, "left_semi")
+            blocked = memory.join(broadcast_if_small(batch.select(*_KEY).distinct()), _KEY, "left_semi")
         steps = []
         while not steps or not blocked.isEmpty():
             steps.append(materialize(self._next_passes(batch, blocked, "inner" if steps else "left")))

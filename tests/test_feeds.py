@@ -1,10 +1,12 @@
 """Queries over feed documents against Python's XML parser. The broken feeds are made up for the tests."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import mean
 
 from broadsheet.jobs.quarantine import rejected_records
 from broadsheet.plans import polls
+from broadsheet.plans.poll_health import feed_poll_coverage
 from broadsheet.sources.feeds import decode_fetches
 from broadsheet.sources.tables import read_table
 from tests import plain_python
@@ -76,6 +78,29 @@ def test_poll_cycle_counts(spark, any_dir):
     assert_same_rows(polls.poll_cycle_counts(spark, any_dir), expected)
 
 
+def test_feed_poll_coverage(spark, any_dir):
+    feeds = defaultdict(lambda: defaultdict(set))
+    for entry in plain_python.feed_entries(any_dir):
+        if entry["url"]:
+            feeds[entry["feed_id"], entry["source"]][entry["fetched_at"], entry["fetch_id"]].add(entry["url"])
+    expected = []
+    for (feed_id, feed_name), by_poll in feeds.items():
+        documents = [by_poll[poll] for poll in sorted(by_poll)]
+        new = [urls.difference(*documents[:place]) for place, urls in enumerate(documents)][1:]
+        item_minutes = (max(by_poll)[0] - min(by_poll)[0]).total_seconds() / 60 * mean(map(len, documents))
+        expected.append(
+            {
+                "feed_id": feed_id,
+                "feed_name": feed_name,
+                "document_count": len(documents),
+                "idle_count": new.count(set()),
+                "overrun_count": sum(fresh == urls for fresh, urls in zip(new, documents[1:])),
+                "turnover_minutes": item_minutes / sum(map(len, new)) if any(new) else None,
+            }
+        )
+    assert_same_rows(feed_poll_coverage(spark, any_dir), expected)
+
+
 def is_json_object(text):
     try:
         return isinstance(json.loads(text or ""), dict)
