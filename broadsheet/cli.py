@@ -33,6 +33,7 @@ from broadsheet.sources.messages import stream_messages
 from broadsheet.sources.snapshots import read_live_snapshots
 from broadsheet.sources.tables import read_location, read_table, stream_location
 from broadsheet.storage.models import load_model
+from broadsheet.storage.versioned import unused_versions
 from broadsheet.streaming.archiver import ARCHIVER_GROUP, Archiver, ResumingArchiver
 from broadsheet.streaming.breaking_words import BreakingWords
 from broadsheet.streaming.channel_match import ChannelMatch
@@ -56,6 +57,7 @@ _LOCATIONS = {
     "archive": "folder of the JSON Lines archive",
     "reports": "folder of the trend reports",
     "snapshots": "folder of the live snapshots",
+    "table": "folder of a stored table",
     "model": "folder of the saved models",
 }
 
@@ -176,6 +178,12 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     quarantine(spark, args.data, args.output)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a stored table that earlier runs left behind and that can be removed."""
+    for folder in unused_versions(spark, args.table):
+        print(folder)
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit a model to the archive tables and save it."""
     return _TRAINERS[args.name](read_articles(spark, args.data), args.model)
@@ -240,6 +248,7 @@ def _parser() -> ArgumentParser:
     retention.add_argument("--data", help=_LOCATIONS["data"])
     retention.add_argument("--clock", type=datetime.fromisoformat, help="ISO time; by default the latest flush")
     command(_quarantine, "data output")
+    command(_unused, "table")
     command(_train, "data model", rows, names=_TRAINERS)
     command(_predict, "data model", rows, names=_PREDICTORS)
     return parser

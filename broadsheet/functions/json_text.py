@@ -47,7 +47,10 @@ def with_json_fields(text: Column, added: Mapping[str, Column]) -> Column:
     """
     others = F.map_filter(F.from_json(text, "map<string, variant>"), lambda name, _: ~name.isin(*added))
     may_clash = reduce(or_, (text.contains(f'"{name}"') for name in added))
-    kept = F.when(may_clash, F.to_json(others)).otherwise(F.regexp_replace(text, r"[\r\n\t]", " "))
-    opening = F.regexp_extract(kept, r"(?s)\A *(\{ *+.+)\}", 1)
+    kept = F.when(may_clash, F.to_json(others)).otherwise(text)
+    # In sound JSON these characters can only be white space between tokens.
+    for spacing in "\r\n\t":
+        kept = F.replace(kept, F.lit(spacing), F.lit(" "))
+    opening = F.left(F.trim(kept), F.length(F.trim(kept)) - 1)
     extra = F.to_json(F.struct(*(value.alias(name) for name, value in added.items())))
-    return F.when(opening == "", extra).otherwise(F.concat(opening, F.overlay(extra, F.lit(","), 1)))
+    return F.concat(opening, F.when(kept.contains('"'), ",").otherwise(""), F.substr(extra, F.lit(2)))

@@ -37,16 +37,13 @@ def rfc_2822_to_iso(text: Column) -> Column:
 
     Null for text of another shape. Whether the date exists is for ``parse_iso`` to say.
     """
-
-    def part(group: int, default: str = "") -> Column:
-        found = F.regexp_extract(text, _RFC_2822, group)
-        return F.rpad(found, len(default), default) if default else found
-
-    month = F.find_in_set(F.lower(part(2)), F.lit(",".join(_MONTHS))).cast("string")
-    date = F.concat_ws("-", part(3), F.lpad(month, 2, "0"), F.lpad(part(1), 2, "0"))
-    time = F.concat_ws(":", part(4), part(5, "00"))
-    offset = F.concat_ws(":", part(6, "+00"), part(7, "00"))
-    return F.when(text.rlike(_RFC_2822), F.concat(date, F.lit("T"), time, offset))
+    parts = F.split(F.when(text.rlike(_RFC_2822), F.regexp_replace(text, _RFC_2822, "$1,$2,$3,$4,$5,$6,$7")), ",")
+    day, month_name, year, hour_and_minute, second, zone_hours, zone_minutes = (F.get(parts, i) for i in range(7))
+    month = F.find_in_set(F.lower(month_name), F.lit(",".join(_MONTHS)))
+    date = F.concat(year, F.lit("-"), _digits(month), F.lit("-"), _digits(day))
+    time = F.concat(hour_and_minute, F.lit(":"), F.rpad(second, 2, "00"))
+    offset = F.concat(F.rpad(zone_hours, 3, "+00"), F.lit(":"), F.rpad(zone_minutes, 2, "00"))
+    return F.concat(date, F.lit("T"), time, offset)
 
 
 def _wall_seconds(instant: Column | str, zone: str) -> Column:

@@ -45,7 +45,8 @@ class DailyCounts:
 
         # Names sort by flush time, so this lets the scan skip the stored blocks that hold older files.
         recent = [(F.col("channel") == channel) & (F.col("file_name") >= first) for channel, first, _ in channels]
-        fresh = lookup_join(articles.where(reduce(or_, recent)), new_files, ["channel", "file_name"], "left_semi")
+        counted = articles.select("channel", "file_name", "seq", "title", "source", "fetch_timestamp")
+        fresh = lookup_join(counted.where(reduce(or_, recent)), new_files, ["channel", "file_name"], "left_semi")
         receipts = new_files.select(
             file_date("file_name").alias("day"), F.lit(_LOADED).alias("kind"), "label", F.lit(1).alias("item_count")
         )

@@ -26,9 +26,10 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row.
 
     The optimizer copies a plain column's expression into each filter that mentions it, which would
-    parse a document or a time again. It does not look through a generator.
+    parse a document or a time again. It does not look through a generator. The value itself stays in a
+    projection, because only there are its repeated parts computed once.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 @contextmanager

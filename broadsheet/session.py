@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -39,3 +40,19 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold SQL settings for a block, and then give the session its own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -54,6 +54,16 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
+def send_to_kafka(messages: DataFrame, location: str) -> None:
+    """Send messages to the broker at ``kafka://host:port`` and wait until all its replicas have them."""
+    options = {
+        "kafka.bootstrap.servers": location.removeprefix(KAFKA_SCHEME),
+        "kafka.acks": "all",
+        "kafka.enable.idempotence": "true",
+    }
+    to_kafka_records(messages).write.format("kafka").options(**options).save()
+
+
 def with_article_columns(rows: DataFrame, text: Column, columns: Sequence[str]) -> DataFrame:
     """Add article ``columns`` from the JSON ``text``, null if absent, and whether it ``is_article`` at all."""
     fields = [json_name(name) for name in columns] or ["url"]

@@ -24,6 +24,29 @@ class _Manifest:
     notes: dict = field(default_factory=dict)
 
 
+def _version_folder(path: str, version: int) -> str:
+    return f"{path}/version={version:010d}"
+
+
+def _stored_versions(spark: SparkSession, path: str) -> list[str]:
+    return [f"{path}/{name}" for name in files.visible_names(spark, path) if name.startswith("version=")]
+
+
+def _current_manifest(spark: SparkSession, path: str) -> _Manifest:
+    versions = _stored_versions(spark, path)
+    if not versions:
+        return _Manifest()
+    return _Manifest(**json.loads(files.read_text(spark, f"{versions[-1]}/{_MANIFEST}")))
+
+
+def unused_versions(spark: SparkSession, path: str) -> list[str]:
+    """The version folders of a table that hold no current row, for storage housekeeping to remove."""
+    manifest = _current_manifest(spark, path)
+    used = {_version_folder(path, version) for version in manifest.parts.values()}
+    newest = _version_folder(path, manifest.version)
+    return [folder for folder in _stored_versions(spark, path) if folder < newest and folder not in used]
+
+
 class VersionedTable:
     """Every write goes to a new ``version=N`` folder, and the highest version is the table.
 
@@ -48,7 +71,7 @@ class VersionedTable:
         self._partition_by = list(partition_by)
         self._own_writes: dict[int, files.Staging] = {}
         self.path = path
-        self._current = self._previous = self._load_manifest()
+        self._current = self._previous = _current_manifest(spark, path)
 
     @property
     def version(self) -> int:
@@ -62,7 +85,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the partition columns skip whole folders."""
-        folders = [f"{self._folder(version)}/{part}" for part, version in self._current.parts.items()]
+        folders = [f"{_version_folder(self.path, version)}/{part}" for part, version in self._current.parts.items()]
         return self._scan(self.path, folders) if folders else self._empty
 
     def replace(
@@ -87,24 +110,6 @@ class VersionedTable:
             stored = stored.where(F.col(column).isin(touched) | F.col(column).isNull())
         self.replace_partitions(combine(stored.unionByName(rows.select(*stored.columns))))
 
-    def unused_folders(self) -> list[str]:
-        """The version folders that hold no current row, for storage housekeeping to remove."""
-        used = {self._folder(version) for version in (self.version, *self._current.parts.values())}
-        stored = (f"{self.path}/{name}" for name in self._version_names())
-        return [folder for folder in stored if folder not in used]
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version:010d}"
-
-    def _version_names(self) -> list[str]:
-        return [name for name in files.visible_names(self._spark, self.path) if name.startswith("version=")]
-
-    def _load_manifest(self) -> _Manifest:
-        names = self._version_names()
-        if not names:
-            return _Manifest()
-        return _Manifest(**json.loads(files.read_text(self._spark, f"{self.path}/{names[-1]}/{_MANIFEST}")))
-
     def _scan(self, base: str, folders: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self._empty.schema).option("basePath", base)
         return reader.parquet(*folders).select(*self._empty.columns)
@@ -121,7 +126,7 @@ class VersionedTable:
             written = files.visible_names(self._spark, staging.path) if self._partition_by else [""]
             manifest = _Manifest(version, {**kept, **dict.fromkeys(written, version)}, dict(notes or {}))
             files.write_text(self._spark, f"{staging.path}/{_MANIFEST}", json.dumps(asdict(manifest)))
-            staging.publish(self._folder(version))
+            staging.publish(_version_folder(self.path, version))
         self._own_writes[version] = staging
         self._withdraw_outdated(self._previous, self._current)
         self._previous, self._current = self._current, manifest

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +18,30 @@ REDELIVERY_HORIZON = "7 days"
 MAX_DISORDER = "1 hour"
 
 
+def _thinned(messages: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch of a task.
+
+    Deduplication on a stream has no step before its shuffle, so without this a message that is delivered
+    over and over would flood one task.
+    """
+    identity = list(MESSAGE_ID)
+
+    # Nested, so that it reaches the executors by value and they need not import this package.
+    def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(identity)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
+            yield batch if len(firsts) == len(batch) else batch.take(firsts["row_min"].combine_chunks())
+
+    return messages.mapInArrow(first_deliveries, messages.schema)
+
+
 def once_in_any_order(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Drop repeated deliveries, remembering a message for ``horizon`` after it was first read.
 
     The watermark follows the time of reading, which is added as ``read_at``, so no message is ever too late.
     """
-    stamped = messages.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", horizon)
+    stamped = _thinned(messages).withColumn("read_at", F.current_timestamp()).withWatermark("read_at", horizon)
     return stamped.dropDuplicatesWithinWatermark(list(MESSAGE_ID))
 
 
@@ -29,4 +51,4 @@ def once_in_time_order(messages: DataFrame, max_disorder: str = MAX_DISORDER) ->
     A message that trails earlier batches by more than ``max_disorder`` is dropped; Spark counts those as
     ``numRowsDroppedByWatermark`` in the query's progress.
     """
-    return messages.withWatermark("msg_time", max_disorder).dropDuplicates([*MESSAGE_ID, "msg_time"])
+    return _thinned(messages).withWatermark("msg_time", max_disorder).dropDuplicates([*MESSAGE_ID, "msg_time"])

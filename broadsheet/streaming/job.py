@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from functools import cached_property
 from typing import ClassVar, Self
 
@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from broadsheet.operators.rows import cached, empty_frame
+from broadsheet.session import session_settings
 from broadsheet.sources.tables import stream_table
 from broadsheet.storage import files
 from broadsheet.storage.scratch import scratch_folder
 
 FLUSH_SECONDS = 300
 
+# A query copies the session's settings when it starts, so jobs with settings of their own start one at a time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """Reads the stream ``source``, writes under ``output`` and remembers its progress under ``state``.
@@ -70,7 +74,7 @@ class StreamJob(ABC):
 
     def _launch(self, **trigger) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with _session_settings(self.spark, self._settings):
+        with _STARTING, session_settings(self.spark, self._settings):
             return writer.start()
 
 
@@ -113,7 +117,7 @@ class FlushingJob(StreamJob):
 
 
 def drain_all(*jobs: StreamJob) -> None:
-    """Drain independent jobs at the same time. If one fails, the others are stopped."""
+    """Drain independent jobs at the same time. None is left running if one fails."""
     queries = []
     try:
         queries.extend(job._launch(availableNow=True) for job in jobs)
@@ -122,19 +126,3 @@ def drain_all(*jobs: StreamJob) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Hold settings for a block. A query copies them when it starts, and the session keeps its own."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from broadsheet.operators.skew import BROADCAST_BYTES_SETTING, HEAVY_ROWS_SETTING
-from broadsheet.session import build_session
+from broadsheet.session import build_session, session_settings
 from broadsheet.storage.files import Staging
 from tests.awkward_data import write_awkward_tables
 from tests.support import write_tables
@@ -87,11 +87,8 @@ def crash_before_publishing(monkeypatch):
 def as_if_huge(spark):
     """Treat any group of over three rows as heavy and nothing as small, to take the paths meant for scale."""
     settings = {HEAVY_ROWS_SETTING: "3", BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -104,6 +101,5 @@ def either_scale(request):
 @pytest.fixture
 def without_coalescing(spark):
     """Keep small shuffles in all their partitions, so that a test can see how rows are spread."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

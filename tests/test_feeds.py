@@ -39,6 +39,7 @@ def test_well_formedness_is_judged_as_an_xml_parser_does(spark, tmp_path):
     before = ["\ufeff", "\n", "<!-- <x> --><?style a?>", "<!DOCTYPE rss>", ' <?xml version="1.0"?>', "text"]
     after = ["\n<!-- </rss> -->", " <?end?>", "text", "<x/>", feed, "</rss>"]
     others = ["<rss/>", "<rss />x", "<rss/><rss/>", "<rssx></rssx>", "<rss>&nbsp;</rss>", f"<html>{feed}</html>"]
+    others += ['<rss a=">"/></rss>', "<html/></rss>"]
     cut_off = [feed[:length] for length in range(0, len(feed), 7)]
     bodies = [feed, *(text + feed for text in before), *(feed + text for text in after), *others, *cut_off]
     data_dir = fetches_of(tmp_path, bodies)

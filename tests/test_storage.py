@@ -7,7 +7,7 @@ import pytest
 from broadsheet.storage.batches import BatchFolder
 from broadsheet.storage.documents import read_document, write_document
 from broadsheet.storage.scratch import scratch_folder
-from broadsheet.storage.versioned import VersionedTable
+from broadsheet.storage.versioned import VersionedTable, unused_versions
 from tests.support import column, frame
 
 SCHEMA = "part string, n int"
@@ -51,7 +51,7 @@ def test_only_own_outdated_versions_are_deleted(spark, tmp_path):
     for n in range(4):
         table.replace(frame(spark, SCHEMA, [("this run", n)]))
     assert sorted(int(path.name[8:]) for path in tmp_path.iterdir()) == [1, 4, 5]
-    assert [int(folder[-10:]) for folder in table.unused_folders()] == [1, 4]
+    assert [int(folder[-10:]) for folder in unused_versions(spark, table.path)] == [1, 4]
 
 
 def test_appending_a_batch_again_changes_nothing(spark, tmp_path):

@@ -9,6 +9,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from broadsheet.session import session_settings
 from broadsheet.sources.messages import from_kafka_records, message_articles, stream_messages, to_kafka_records
 from broadsheet.sources.tables import read_table
 from broadsheet.streaming.archiver import Archiver, ResumingArchiver
@@ -49,7 +50,9 @@ class Broker:
 
 @pytest.fixture
 def broker(spark, tmp_path):
-    return Broker(spark, tmp_path)
+    """Every state partition costs files in every batch, so these tests have just enough to need a shuffle."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield Broker(spark, tmp_path)
 
 
 def in_batches(data_dir, order, count=4):
