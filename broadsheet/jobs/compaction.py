@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.file_names import file_day
 from broadsheet.functions.numbers import ceil_div
-from broadsheet.operators.skew import lookup_join, shuffle_partitions
+from broadsheet.operators.skew import lookup_join
+from broadsheet.session import shuffle_partitions
 from broadsheet.sources.articles import ARTICLES_SCHEMA, read_articles, teaser
 from broadsheet.storage.scratch import materialize, scratch_folder
 from broadsheet.storage.versioned import VersionedTable
@@ -32,13 +33,14 @@ def compact(articles: DataFrame, path: str, records_per_file: int = RECORDS_PER_
 
     The new files are counted first; if a folder falls short, the earlier archive stays in force.
     """
+    spark = articles.sparkSession
     filed = articles.withColumn("file_day", file_day("file_name"))
     folders = materialize(
         filed.groupBy(*_FOLDER).agg(F.count("*").alias("records"), F.count_distinct("file_name").alias("files"))
     )
     wanted = folders.select(*_FOLDER, F.least("files", ceil_div(F.col("records"), records_per_file)).alias("files"))
     target_file = F.pmod(F.xxhash64("seq"), F.col("files"))
-    laid_out = lookup_join(filed, wanted, _FOLDER).repartition(shuffle_partitions(articles), *_FOLDER, target_file)
+    laid_out = lookup_join(filed, wanted, _FOLDER).repartition(shuffle_partitions(spark), *_FOLDER, target_file)
 
     def check_counts(written: DataFrame) -> None:
         balance = written.select(*_FOLDER, F.lit(-1).alias("records")).unionByName(folders.drop("files"))
@@ -46,7 +48,7 @@ def compact(articles: DataFrame, path: str, records_per_file: int = RECORDS_PER_
         if wrong is not None:
             raise RecordsLost(f"{wrong.channel}/{wrong.file_day} is off by {wrong.missing} records")
 
-    table = compacted_table(articles.sparkSession, path)
+    table = compacted_table(spark, path)
     table.replace(laid_out, check=check_counts)
     return table
 

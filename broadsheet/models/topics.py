@@ -15,7 +15,7 @@ from broadsheet.functions.aggregates import list_by
 from broadsheet.functions.text import TREND_WORDS, WordRule, fold_case
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import with_computed
-from broadsheet.operators.skew import shuffle_partitions
+from broadsheet.session import shuffle_partitions
 from broadsheet.sources.articles import read_articles
 from broadsheet.storage.models import save_model
 from broadsheet.storage.scratch import materialize, scratch_folder
@@ -57,7 +57,7 @@ def describe_topics(assigned: DataFrame, k: int = TOPIC_WORDS) -> DataFrame:
 def discover_topics(articles: DataFrame, model_folder: str, topics: int = TOPIC_COUNT) -> DataFrame:
     """Fit and save a topic model, and return every distinct headline with its topic and that topic's words."""
     # A fixed layout makes the seeded fit give the same topics in every run.
-    laid_out = distinct_headlines(articles).repartition(shuffle_partitions(articles), "headline")
+    laid_out = distinct_headlines(articles).repartition(shuffle_partitions(articles.sparkSession), "headline")
     headlines = materialize(laid_out.sortWithinPartitions("headline"))
     if headlines.isEmpty():
         assigned = headlines.withColumn("topic_id", F.lit(0))

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.operators.skew import lookup_join, shuffle_partitions
+from broadsheet.operators.skew import lookup_join
+from broadsheet.session import shuffle_partitions
 
 _TILE_ITEMS = 128
 _BLOCK_OWNERS = 1_000
@@ -60,7 +61,7 @@ def item_pairs(sets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             F.slice("items", F.col("row") + 1, step).alias("left"),
             F.when(F.col("column") > F.col("row"), F.slice("items", F.col("column") + 1, step)).alias("right"),
         )
-        .repartition(shuffle_partitions(sets))
+        .repartition(shuffle_partitions(sets.sparkSession))
     )
     partners = F.coalesce("right", F.slice("left", F.col("pos") + 2, step))
     firsts = tiles.select("*", F.posexplode("left").alias("pos", "item_a"))

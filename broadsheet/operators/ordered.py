@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.operators.skew import heavy_key_test, shuffle_partitions
+from broadsheet.operators.skew import heavy_key_test
+from broadsheet.session import shuffle_partitions
 from broadsheet.storage.scratch import materialize
 
 _RANGE = "_range"
@@ -85,7 +86,7 @@ class OrderedGroups:
 
     def _scan_in_ranges(self, rows: DataFrame, order, before, overall) -> DataFrame:
         piece = [*self._keys, _RANGE]
-        ranges = rows.repartitionByRange(shuffle_partitions(rows), *self._keys, *order)
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self._keys, *order)
         # The range bounds come from a sample, so they are fixed before two plans rely on them.
         ranges = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
 

@@ -20,7 +20,8 @@ from broadsheet.functions.aggregates import list_by
 from broadsheet.functions.numbers import ceil_div, round_down
 from broadsheet.operators.components import both_ways, connected_components, ordered_pairs
 from broadsheet.operators.ranking import top_k
-from broadsheet.operators.skew import lookup_join, shuffle_partitions
+from broadsheet.operators.skew import lookup_join
+from broadsheet.session import shuffle_partitions
 from broadsheet.storage.scratch import materialize_as_table
 
 # A signature has three items if the smaller set has at most 16, two up to 128 and one beyond, which keeps
@@ -167,7 +168,7 @@ class SimilarSets:
                 lookup_join(named, meetings, [f"cohort_{own}"])
                 .withColumn(f"tile_{own}", F.pmod(F.xxhash64(own), F.col(f"tiles_{own}")))
                 .withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)))
-                .repartition(shuffle_partitions(members), *tile)
+                .repartition(shuffle_partitions(members.sparkSession), *tile)
             )
 
         return side("a", "b").join(side("b", "a"), tile).select("a", "b")

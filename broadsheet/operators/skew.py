@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from broadsheet.operators.rows import cached
+from broadsheet.session import shuffle_partitions
 from broadsheet.storage.scratch import materialize
 
 # A group with more rows than this is split over several tasks.
@@ -24,11 +25,6 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _MOST_HEAVY_KEYS = 10_000
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the frame's session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of oversized groups; None if there are no such groups.
 
@@ -66,7 +62,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def _salted(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
     """``rows`` with each heavy key dealt over many ``_salt`` values, and the generator of a key's salts."""
     is_heavy = heavy_key_test(rows, keys)
-    salts = F.lit(1) if is_heavy is None else F.when(is_heavy, shuffle_partitions(rows)).otherwise(1)
+    salts = F.lit(1) if is_heavy is None else F.when(is_heavy, shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     return dealt, F.explode(F.sequence(F.lit(0), salts - 1))
 
@@ -102,7 +98,7 @@ def repeated_lookup(
     def prepared(lookup: DataFrame) -> DataFrame:
         return F.broadcast(lookup) if is_small else lookup.withColumn("_salt", salts).hint("shuffle_hash")
 
-    with cached(rows.repartition(shuffle_partitions(rows), *(grouped_by if is_small else on))) as kept:
+    with cached(rows.repartition(shuffle_partitions(rows.sparkSession), *(grouped_by if is_small else on))) as kept:
         # The planner learns how cached rows are partitioned only once they are loaded.
         kept.count()
         yield lambda lookup: kept.join(prepared(lookup), on).drop("_salt")

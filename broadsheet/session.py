@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # Results never depend on these settings; they only make long and large runs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,11 +30,28 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str = "broadsheet", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Values from ``spark-submit`` and ``settings`` beat the recommended ones."""
-    conf = SparkConf()
+    explicit = list((settings or {}).items())
+    # What `spark-submit` and the defaults file say is known only to the JVM, so connect to it first.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(explicit))
+    conf = SparkConf().setAll(explicit)
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs within one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions for shuffles that Spark cannot resize as it goes, such as those into stream state.
+
+    This is the session's setting, except that a local session without one gets a partition per core.
+    """
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from broadsheet.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,7 +18,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="broadsheet-")
         context.setCheckpointDir(folder)

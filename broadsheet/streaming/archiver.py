@@ -52,7 +52,8 @@ class Archiver(FlushingJob):
             F.when(usable, stored_article()).otherwise(rejection).alias("line"),
         )
         with files.Staging(self.spark, self.output) as staging:
-            lines.write.partitionBy("flush").text(staging.path)
+            # Rebalancing makes the number of files follow the size of the flush, not that of the cluster.
+            lines.hint("rebalance", "flush").write.partitionBy("flush").text(staging.path)
             for part in files.visible_names(self.spark, staging.path):
                 target = f"{flush_folder(self.output, part.removeprefix('flush='))}/{self._batch_name(batch_id)}"
                 if not files.exists(self.spark, target):

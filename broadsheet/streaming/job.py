@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from broadsheet.operators.rows import cached, empty_frame
-from broadsheet.session import session_settings
+from broadsheet.session import SHUFFLE_PARTITIONS_SETTING, session_settings, shuffle_partitions
 from broadsheet.sources.tables import stream_table
 from broadsheet.storage import files
 from broadsheet.storage.scratch import scratch_folder
@@ -74,7 +74,8 @@ class StreamJob(ABC):
 
     def _launch(self, **trigger) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with _STARTING, session_settings(self.spark, self._settings):
+        settings = {**self._settings, SHUFFLE_PARTITIONS_SETTING: str(shuffle_partitions(self.spark))}
+        with _STARTING, session_settings(self.spark, settings):
             return writer.start()
 
 

@@ -1,6 +1,7 @@
 """One local Spark session for all tests, and the places where their data lies."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -66,6 +67,34 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def finished_checks():
+    return {}
+
+
+@pytest.fixture
+def with_siblings(request, finished_checks):
+    """Call with ``check(name)`` in a test that is parametrized by ``name``.
+
+    Tiny jobs mostly wait, so the first case runs the check for all selected names side by side, and each
+    case then reports its own outcome.
+    """
+
+    def family(item):
+        return item.function, repr({key: value for key, value in item.callspec.params.items() if key != "name"})
+
+    def run(check):
+        own = family(request.node)
+        if own not in finished_checks:
+            cases = (item for item in request.session.items if item.function is request.function)
+            names = [item.callspec.params["name"] for item in cases if family(item) == own]
+            with ThreadPoolExecutor(5) as pool:
+                finished_checks[own] = {name: pool.submit(check, name) for name in names}
+        finished_checks[own][request.node.callspec.params["name"]].result()
+
+    return run
+
+
 @pytest.fixture
 def crash_before_publishing(monkeypatch):
     """Call with part of a path to make the next write to such a path fail just before it would become visible."""

@@ -29,7 +29,7 @@ class Broker:
     def __init__(self, spark, folder):
         self.spark = spark
         self.topics, self.output, self.state = (folder / name for name in ("topics", "output", "state"))
-        self.topics.mkdir()
+        self.topics.mkdir(parents=True)
         self.landed = 0
 
     def land(self, *batches):
@@ -48,11 +48,16 @@ class Broker:
         return [json.loads(line) for path in paths for line in path.read_text("utf-8").splitlines()]
 
 
-@pytest.fixture
-def broker(spark, tmp_path):
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
     """Every state partition costs files in every batch, so these tests have just enough to need a shuffle."""
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield Broker(spark, tmp_path)
+        yield
+
+
+@pytest.fixture
+def broker(spark, tmp_path):
+    return Broker(spark, tmp_path)
 
 
 def in_batches(data_dir, order, count=4):
@@ -79,16 +84,19 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_restarts_and_a_repeated_batch_change_nothing(broker, any_dir, name):
-    job_class, order = JOBS[name]
-    batches = in_batches(any_dir, order)
-    broker.land(*batches[:2])
-    broker.job(job_class).drain()
-    # Without its commit mark the second batch runs again, as after a crash just behind its write.
-    for mark in (broker.state / "checkpoint" / "commits").glob("*1*"):
-        mark.unlink()
-    broker.land(*batches[2:])
-    assert_same_rows(broker.job(job_class).drain().results(), sql_rows(any_dir, name))
+def test_batches_restarts_and_a_repeated_batch_change_nothing(spark, any_dir, tmp_path, with_siblings, name):
+    def check(query):
+        job_class, order = JOBS[query]
+        broker, batches = Broker(spark, tmp_path / query), in_batches(any_dir, order)
+        broker.land(*batches[:2])
+        broker.job(job_class).drain()
+        # Without its commit mark the second batch runs again, as after a crash just behind its write.
+        for mark in (broker.state / "checkpoint" / "commits").glob("*1*"):
+            mark.unlink()
+        broker.land(*batches[2:])
+        assert_same_rows(broker.job(job_class).drain().results(), sql_rows(any_dir, query))
+
+    with_siblings(check)
 
 
 @pytest.mark.parametrize(("name", "path_part"), [("archive_consumer_job", "/rss/"), ("stream_url_dedup", "/memory/")])
