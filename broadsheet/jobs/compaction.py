@@ -38,9 +38,10 @@ def compact(articles: DataFrame, path: str, records_per_file: int = RECORDS_PER_
     folders = materialize(
         filed.groupBy(*_FOLDER).agg(F.count("*").alias("records"), F.count_distinct("file_name").alias("files"))
     )
-    wanted = folders.select(*_FOLDER, F.least("files", ceil_div(F.col("records"), records_per_file)).alias("files"))
+    wanted = folders.withColumn("files", F.least("files", ceil_div(F.col("records"), records_per_file)))
     target_file = F.pmod(F.xxhash64("seq"), F.col("files"))
-    laid_out = lookup_join(filed, wanted, _FOLDER).repartition(shuffle_partitions(spark), *_FOLDER, target_file)
+    planned = lookup_join(filed, wanted, _FOLDER, size="records")
+    laid_out = planned.repartition(shuffle_partitions(spark), *_FOLDER, target_file)
 
     def check_counts(written: DataFrame) -> None:
         balance = written.select(*_FOLDER, F.lit(-1).alias("records")).unionByName(folders.drop("files"))

@@ -45,7 +45,7 @@ def learn_profiles(
     neighbours = placed.select("a", F.explode(F.slice("words", F.col("pos") + 2, reach)).alias("b"))
     pairs = ordered_pairs(neighbours).groupBy("a", "b").agg(F.count("*").alias("together"))
     for side in ("a", "b"):
-        pairs = lookup_join(pairs, vocabulary.toDF(side, f"count_{side}"), [side])
+        pairs = lookup_join(pairs, vocabulary.toDF(side, f"count_{side}"), [side], size=f"count_{side}")
     by_chance = 2.0 * reach * F.col("count_a") * F.col("count_b") / sequences.agg(F.sum(F.size("words"))).scalar()
     together = F.col("together")
     scored = pairs.where(together > by_chance).withColumn("weight", together * F.log(together / by_chance))

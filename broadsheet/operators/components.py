@@ -51,6 +51,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
     return components
 
 
+def extend_components(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """``connected_components`` after further ``edges``. Only those between different components cost work."""
+    bridges = ordered_pairs(_relabel(_relabel(edges, "a", components), "b", components))
+    merged = connected_components(bridges.distinct())
+    return _relabel(components, "component", merged).union(merged.join(components, "node", "left_anti"))
+
+
 def _first_in_reach(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Per chunk of edges and ``node`` in it, the connected ``choice`` with the lowest random ``place``."""
 
@@ -95,13 +102,12 @@ def propagate_labels(edges: DataFrame, keys: Sequence[str] = (), max_steps: int
     own label with its strongest edge, which keeps two neighbours from swapping labels for ever.
     """
     links = both_ways(materialize(edges.select(*keys, "a", "b", "weight")))
-    loops = materialize(
-        links.groupBy(*keys, "node").agg(F.max("weight").alias("weight")).withColumn("other", F.col("node"))
-    )
-    labels = loops.select(*keys, "node", F.col("node").alias("community"))
+    nodes = materialize(links.groupBy(*keys, "node").agg(F.max("weight").alias("weight"), F.count("*").alias("degree")))
+    loops = nodes.withColumn("other", F.col("node"))
+    labels = nodes.select(*keys, "node", F.col("node").alias("community"))
     # Whole-number votes add up to the same total in any order, so ties fall alike in every run.
-    votes = links.unionByName(loops).withColumn("weight", F.round(F.col("weight") * 1e6).cast("long"))
-    with repeated_lookup(votes, [*keys, "node"], labels, [*keys, "other"]) as with_labels:
+    votes = links.unionByName(loops.drop("degree")).withColumn("weight", F.round(F.col("weight") * 1e6).cast("long"))
+    with repeated_lookup(votes, [*keys, "node"], loops, "degree", [*keys, "other"]) as with_labels:
         for _ in range(max_steps):
             tallies = (
                 with_labels(labels)

@@ -29,7 +29,7 @@ def frequent_pairs(sets: DataFrame, keys: Sequence[str], min_count: int) -> Data
     members = sets.select(*keys, "id", F.explode("items").alias("item"))
     frequent = members.groupBy(*keys, "item").count().where(F.col("count") >= min_count)
     pruned = (
-        lookup_join(members, frequent, [*keys, "item"])
+        lookup_join(members, frequent, [*keys, "item"], size="count")
         .groupBy(*keys, "id")
         .agg(F.sort_array(F.collect_list(F.struct("item", "count"))).alias("items"))
     )

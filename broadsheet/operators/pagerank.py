@@ -20,8 +20,8 @@ _RESIDUALS = [f"r{step}" for step in range(_STEPS_PER_CYCLE + 1)]
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Score the nodes of the distinct directed edges ``node`` -> ``other`` with positive ``weight``.
 
-    Returns ``node``, ``out_degree``, ``out_weight``, ``in_weight`` and ``score``. Scores add up to 1, and a
-    node without outgoing edges gives to all nodes evenly.
+    Returns ``node``, ``out_degree``, ``in_degree``, ``out_weight``, ``in_weight`` and ``score``. Scores add
+    up to 1, and a node without outgoing edges gives to all nodes evenly.
 
     They are proportional to the solution of ``mass = 1 + damping * inflow(mass)``. Once no node's residual
     in that equation exceeds ``tolerance``, no mass is off by more than that share of itself. Power steps
@@ -31,8 +31,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     edges = materialize(edges.select("node", "other", "weight"))
     nodes = materialize(_node_totals(edges).withColumn("id", F.monotonically_increasing_id()))
     state = nodes.selectExpr("id", "0D AS mass", "1D AS r0")
-    widest = state.withColumns(dict.fromkeys(_RESIDUALS, F.lit(0.0)))
-    with repeated_lookup(_links(edges, nodes, damping), ["id"], widest, ["target"]) as with_values:
+    widest = nodes.select("id", "out_degree").withColumns(dict.fromkeys(_RESIDUALS, F.lit(0.0)))
+    with repeated_lookup(_links(edges, nodes, damping), ["id"], widest, "out_degree", ["target"]) as with_values:
         worst = 1.0
         while worst > tolerance:
             state, worst = _extrapolate(_power_steps(state, with_values))
@@ -50,6 +50,7 @@ def _node_totals(edges: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(
             F.count_if("gives").alias("out_degree"),
+            F.count_if(~F.col("gives")).alias("in_degree"),
             F.sum(F.when(F.col("gives"), F.col("weight")).otherwise(0)).alias("out_weight"),
             F.sum(F.when(F.col("gives"), 0).otherwise(F.col("weight"))).alias("in_weight"),
         )
@@ -58,8 +59,10 @@ def _node_totals(edges: DataFrame) -> DataFrame:
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The ``share`` that flows from ``id`` to ``target``. A node also has a link to itself without a share."""
-    numbered = lookup_join(edges, nodes.select("node", "id", "out_weight"), ["node"])
-    numbered = lookup_join(numbered, nodes.select("node", "id").toDF("other", "target"), ["other"])
+    givers = nodes.select("node", "id", "out_weight", "out_degree")
+    takers = nodes.selectExpr("node AS other", "id AS target", "in_degree")
+    numbered = lookup_join(edges, givers, ["node"], size="out_degree")
+    numbered = lookup_join(numbered, takers, ["other"], size="in_degree")
     flows = numbered.select("id", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share"))
     return union_all([flows, nodes.selectExpr("id", "id AS target")])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.aggregates import list_by
 from broadsheet.functions.numbers import ceil_div, round_down
-from broadsheet.operators.components import both_ways, connected_components, ordered_pairs
+from broadsheet.operators.components import both_ways, connected_components, extend_components, ordered_pairs
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.skew import lookup_join
 from broadsheet.session import shuffle_partitions
@@ -56,8 +56,8 @@ class SimilarSets:
         signed = self._signatures()
         groups = signed.groupBy("signature").agg(F.count("*").alias("members"), F.max("indexed").alias("useful"))
         shared = groups.where((F.col("members") > 1) & F.col("useful")).drop("useful")
-        members = materialize_as_table(lookup_join(signed, shared, ["signature"]))
-        self._small_groups = members.where(F.col("members") <= crowd_size)
+        members = materialize_as_table(lookup_join(signed, shared, ["signature"], size="members"))
+        self._small_groups = members.where(F.col("members") <= crowd_size).withColumn("until", F.col("at"))
         crowds = members.where(F.col("members") > crowd_size)
         self._crowds = None if crowds.isEmpty() else crowds
 
@@ -68,10 +68,9 @@ class SimilarSets:
         if self._crowds is not None:
             components = materialize_as_table(components)
             large = components.groupBy("component").count().where(F.col("count") > self._crowd_size)
-            standing = lookup_join(components, large, ["component"]).select("node", "component")
+            standing = lookup_join(components, large, ["component"], size="count").select("node", "component")
             is_open = ~F.coalesce(F.col("x.standing") == F.col("y.standing"), F.lit(False))
-            more = self._verified(self._open_pairs(standing, is_open))
-            components = connected_components(components.toDF("a", "b").union(more.select("a", "b")))
+            components = extend_components(components, self._verified(self._open_pairs(standing, is_open)))
         return components.toDF("id", "cluster")
 
     def nearest(self, k: int) -> DataFrame:
@@ -104,9 +103,10 @@ class SimilarSets:
         least_overlap = F.greatest(ceil_div(size * part, whole), F.lit(_MIN_OVERLAP)).cast("int")
         slack = size - least_overlap
 
-        rows = self._sets.withColumn("size", F.size("items")).where(size >= _MIN_OVERLAP)
+        rows = self._sets.withColumn("size", F.size("items")).where(F.col("unshared") <= slack)
         rows = rows.withColumn("width", F.explode(F.sequence(_width(size), _width(least_overlap))))
-        rows = rows.withColumns({"last": F.lit(-1), "signature": width.cast("long")})
+        rows = rows.withColumns({"last": F.col("unshared") - 1, "signature": width.cast("long")})
+        # Items are chosen left to right, passing over no more than `slack` of them in all.
         for taken in range(_MIN_OVERLAP):
             choices = F.when(width > taken, F.sequence(F.col("last") + 1, slack + taken)).otherwise(F.array("last"))
             rows = rows.withColumn("last", F.explode(choices))
@@ -135,7 +135,9 @@ class SimilarSets:
         """Rows ``x`` and ``y`` of one signature, the smaller set first, that can still be similar enough."""
         x_size, y_size = F.col("x.size"), F.col("y.size")
         joined = rows.where("indexed").alias("x").join(rows.alias("y"), "signature")
-        return joined.where((x_size <= y_size) & self._is_enough(_possible_overlap(), x_size + y_size))
+        gap = F.greatest(F.col("x.at") - F.col("y.until"), F.col("y.at") - F.col("x.until"))
+        in_reach = (x_size <= y_size) & (gap <= (self._max_gap or 0))
+        return joined.where(in_reach & self._is_enough(_possible_overlap(), x_size + y_size))
 
     def _first_links(self, reach: int) -> DataFrame:
         """The similar pairs of all small groups, and those among ``reach`` neighbours in each crowd."""
@@ -157,7 +159,9 @@ class SimilarSets:
         traits = ["signature", "size", "spare", "indexed", "standing"]
         members = self._crowds.join(standing.toDF("id", "standing"), "id", "left")
         members = materialize_as_table(members.withColumn("cohort", F.xxhash64(*traits)))
-        cohorts = members.groupBy("cohort", *traits).agg(ceil_div(F.count("*"), _TILE_MEMBERS).alias("tiles"))
+        cohorts = members.groupBy("cohort", *traits).agg(
+            ceil_div(F.count("*"), _TILE_MEMBERS).alias("tiles"), F.min("at").alias("at"), F.max("at").alias("until")
+        )
         meetings = self._meeting(cohorts).where(is_open).select("x.cohort", "y.cohort", "x.tiles", "y.tiles")
         meetings = materialize_as_table(meetings.toDF("cohort_a", "cohort_b", "tiles_a", "tiles_b"))
         tile = ["cohort_a", "cohort_b", "tile_a", "tile_b"]
@@ -177,7 +181,7 @@ class SimilarSets:
         """The distinct candidate pairs ``a < b`` that are similar, with their exact ``similarity``."""
         pairs = ordered_pairs(candidates).distinct()
         for side in ("a", "b"):
-            pairs = pairs.join(self._sets.toDF(side, f"at_{side}", f"items_{side}"), side)
+            pairs = pairs.join(self._sets.drop("unshared").toDF(side, f"at_{side}", f"items_{side}"), side)
         overlap = F.size(F.array_intersect("items_a", "items_b"))
         sizes = F.size("items_a") + F.size("items_b")
         in_time = F.abs(F.col("at_a") - F.col("at_b")) <= (self._max_gap or 0)
@@ -190,6 +194,8 @@ def _possible_overlap() -> Column:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets with their items in order of rarity. The first ``unshared`` are in no other set."""
     members = sets.select("id", "at", F.explode("items").alias("item"))
-    counted = lookup_join(members, members.groupBy("item").count(), ["item"])
-    return counted.groupBy("id", "at").agg(list_by("item", "count").alias("items"))
+    counted = lookup_join(members, members.groupBy("item").count(), ["item"], size="count")
+    unshared = F.count_if(F.col("count") == 1).cast("int")
+    return counted.groupBy("id", "at").agg(list_by("item", "count").alias("items"), unshared.alias("unshared"))

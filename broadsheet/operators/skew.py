@@ -25,15 +25,16 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _MOST_HEAVY_KEYS = 10_000
 
 
-def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def heavy_key_test(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> Column | None:
     """A condition that holds for the rows of oversized groups; None if there are no such groups.
 
     Only eight-byte digests of the keys are counted and shuffled. A collision merely sends an ordinary
-    group the way of the heavy ones, which gives the same result.
+    group the way of the heavy ones, which gives the same result. If ``rows`` are counts already, ``size``
+    names their column.
     """
     limit = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
     digest = F.xxhash64(F.lit(0), *keys)
-    sizes = rows.groupBy(digest.alias("digest")).count()
+    sizes = (rows.groupBy(digest).count() if size is None else rows.select(digest, size)).toDF("digest", "count")
     heavy = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_MOST_HEAVY_KEYS).collect()
     return digest.isin([row.digest for row in heavy]) if heavy else None
 
@@ -59,40 +60,42 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def _salted(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+def _salted(rows: DataFrame, is_heavy: Column | None) -> tuple[DataFrame, Column]:
     """``rows`` with each heavy key dealt over many ``_salt`` values, and the generator of a key's salts."""
-    is_heavy = heavy_key_test(rows, keys)
     salts = F.lit(1) if is_heavy is None else F.when(is_heavy, shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     return dealt, F.explode(F.sequence(F.lit(0), salts - 1))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: str | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a ``lookup`` with few rows per key.
 
     The lookup is measured and broadcast if it is small. Otherwise both sides are shuffled, with each
     heavy key's distinct rows dealt over all partitions and its lookup rows copied to each of them.
-    ``how`` is one of inner, left, left_semi and left_anti.
+    ``how`` is one of inner, left, left_semi and left_anti. If a column ``size`` of the lookup tells about
+    how many rows each key has, they need not be counted.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    dealt, salts = _salted(rows, keys)
+    dealt, salts = _salted(rows, heavy_key_test(rows if size is None else lookup, keys, size))
     return dealt.join(lookup.withColumn("_salt", salts), [*keys, "_salt"], how).drop("_salt")
 
 
 @contextmanager
 def repeated_lookup(
-    rows: DataFrame, keys: Sequence[str], largest: DataFrame, grouped_by: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], largest: DataFrame, size: str, grouped_by: Sequence[str]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """``lookup_join`` for loops: yields a function that joins ``rows`` to lookups no larger than ``largest``.
 
     ``rows`` are shuffled and cached once, however often the function is called. They must be unique in
     ``keys`` and ``grouped_by`` together. With a small lookup that bounds the groups, so rows are kept by
-    group and aggregating the join needs no shuffle at all.
+    group and aggregating the join needs no shuffle at all. ``size`` is as in ``lookup_join``.
     """
     is_small = fits_broadcast(largest)
-    rows, salts = (rows, None) if is_small else _salted(rows, keys)
+    rows, salts = (rows, None) if is_small else _salted(rows, heavy_key_test(largest, keys, size))
     on = list(keys) if is_small else [*keys, "_salt"]
 
     def prepared(lookup: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def cluster_stories(
     alone = members.where(F.col("cluster").isNull()).withColumns(
         {"story_headline": F.col("headline"), "story_size": F.lit(1).cast("long")}
     )
-    return alone.unionByName(lookup_join(linked, stories, ["cluster"])).drop("cluster")
+    return alone.unionByName(lookup_join(linked, stories, ["cluster"], size="story_size")).drop("cluster")
 
 
 def rank_stories(articles: DataFrame, stories: DataFrame, k: int = 10) -> DataFrame:

@@ -73,7 +73,7 @@ def find_communities(
     topics = words.groupBy("day", "community").agg(
         first_by("word", -F.col("strength")).alias("topic"), F.count("*").alias("topic_size")
     )
-    named = lookup_join(words, topics, ["day", "community"])
+    named = lookup_join(words, topics, ["day", "community"], size="topic_size")
     return named.select("day", "word", "topic", "topic_size", "headline_count", "strength")
 
 

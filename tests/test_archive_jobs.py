@@ -139,7 +139,7 @@ def test_compaction_keeps_every_record_in_no_more_files(articles, tmp_path, eith
 def test_compaction_that_loses_a_record_is_refused(spark, articles, tmp_path, monkeypatch):
     compaction.compact(articles.limit(5), str(tmp_path))
     join = compaction.lookup_join
-    monkeypatch.setattr(compaction, "lookup_join", lambda rows, *rest: join(rows.offset(1), *rest))
+    monkeypatch.setattr(compaction, "lookup_join", lambda rows, *rest, **named: join(rows.offset(1), *rest, **named))
     with pytest.raises(compaction.RecordsLost):
         compaction.compact(articles, str(tmp_path))
     assert compaction.compacted_table(spark, str(tmp_path)).read().count() == 5
