@@ -60,28 +60,37 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def _salted(rows: DataFrame, is_heavy: Column | None) -> tuple[DataFrame, Column]:
+def salted(rows: DataFrame, is_heavy: Column | None) -> tuple[DataFrame, Column]:
     """``rows`` with each heavy key dealt over many ``_salt`` values, and the generator of a key's salts."""
     salts = F.lit(1) if is_heavy is None else F.when(is_heavy, shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     return dealt, F.explode(F.sequence(F.lit(0), salts - 1))
 
 
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: str | None = None
+) -> DataFrame:
+    """A shuffled join that deals each heavy key's distinct ``rows`` over all partitions.
+
+    The ``lookup`` rows of a heavy key are copied to each of them; those of other keys are not copied.
+    """
+    dealt, salts = salted(rows, heavy_key_test(rows if size is None else lookup, keys, size))
+    return dealt.join(lookup.withColumn("_salt", salts), [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: str | None = None
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a ``lookup`` with few rows per key.
 
-    The lookup is measured and broadcast if it is small. Otherwise both sides are shuffled, with each
-    heavy key's distinct rows dealt over all partitions and its lookup rows copied to each of them.
-    ``how`` is one of inner, left, left_semi and left_anti. If a column ``size`` of the lookup tells about
-    how many rows each key has, they need not be counted.
+    The lookup is measured and broadcast if it is small, and else this is a ``spread_join``. ``how`` is one of
+    inner, left, left_semi and left_anti. If a column ``size`` of the lookup tells about how many rows each
+    key has, they need not be counted.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    dealt, salts = _salted(rows, heavy_key_test(rows if size is None else lookup, keys, size))
-    return dealt.join(lookup.withColumn("_salt", salts), [*keys, "_salt"], how).drop("_salt")
+    return spread_join(rows, lookup, keys, how, size)
 
 
 @contextmanager
@@ -95,7 +104,7 @@ def repeated_lookup(
     group and aggregating the join needs no shuffle at all. ``size`` is as in ``lookup_join``.
     """
     is_small = fits_broadcast(largest)
-    rows, salts = (rows, None) if is_small else _salted(rows, heavy_key_test(largest, keys, size))
+    rows, salts = (rows, None) if is_small else salted(rows, heavy_key_test(largest, keys, size))
     on = list(keys) if is_small else [*keys, "_salt"]
 
     def prepared(lookup: DataFrame) -> DataFrame:

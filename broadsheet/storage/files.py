@@ -7,7 +7,9 @@ are atomic, and one writer per location.
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,21 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths within ``folder`` of all files but hidden ones, as Spark lists them; empty files too."""
+    system, located = _locate(spark, folder)
+    if not system.exists(located):
+        return []
+    root = system.makeQualified(located).toUri().getPath()
+    listed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    return [unquote(urlsplit(uri).path).removeprefix(f"{root}/") for uri in listed]
+
+
+def literal_pattern(path: str) -> str:
+    """What Spark's readers, which take patterns, must be given to read exactly ``path``."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small bookkeeping file."""
     system, located = _locate(spark, path)
@@ -90,6 +107,10 @@ class Staging:
         return self
 
     def __exit__(self, *error) -> None:
+        self.discard()
+
+    def discard(self) -> None:
+        """Delete whatever was written and not published."""
         system, folder = _locate(self._spark, self._folder)
         system.delete(folder, True)
 

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.session import is_local
+from broadsheet.storage.files import Staging
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -45,3 +46,20 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Relay:
+    """``materialize_as_table`` for the state of a loop: each table is deleted once the next one is written."""
+
+    def __init__(self):
+        self._held: Staging | None = None
+
+    def pass_on(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back. What the last call returned cannot be read after this."""
+        spark = rows.sparkSession
+        staging = Staging(spark, _shared_folder(spark))
+        rows.write.parquet(staging.path)
+        if self._held is not None:
+            self._held.discard()
+        self._held = staging
+        return spark.read.schema(rows.schema).parquet(staging.path)
