@@ -8,9 +8,10 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import let
+from broadsheet.functions.binding import let
 
-# The alphabets in which keys are written, smallest first, each divided into its kinds of characters.
+# The alphabets in which keys are written, smallest first, each divided into its kinds of characters. They
+# also serve as character classes of regular expressions, so a hyphen must come last.
 ENCODINGS = {
     "decimal": ("01234", "56789"),
     "hex": (digits, "abcdef"),
@@ -21,7 +22,7 @@ ENCODINGS = {
     "upper_base36": (digits, ascii_uppercase),
     "base62": (digits, ascii_uppercase, ascii_lowercase),
     "base64": (ascii_uppercase, ascii_lowercase, digits + "+/"),
-    "base64url": (ascii_uppercase, ascii_lowercase, digits + "-_"),
+    "base64url": (ascii_uppercase, ascii_lowercase, digits + "_-"),
 }
 
 

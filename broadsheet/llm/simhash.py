@@ -74,11 +74,14 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_size: int
         refined = crowded.join(F.broadcast(crowded.sparkSession.createDataFrame(pa.Table.from_pylist(steps))), "mask")
         masked = F.col("fingerprint").bitwiseAND(F.col("finer"))
         members = refined.select("fingerprint", F.col("finer").alias("mask"), masked.alias("masked"))
+        if buckets:
+            # Different masks can be refined to the same one.
+            members = members.distinct()
         shared = members.groupBy(*_BUCKET).count().where(F.col("count") > 1)
         members = stored(lookup_join(members, shared, _BUCKET, size="count"))
         small = members.where(F.col("count") <= bucket_size)
         buckets.append(small.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members")))
-        crowded = members.where(F.col("count") > bucket_size).select("fingerprint", "mask").distinct()
+        crowded = members.where(F.col("count") > bucket_size).select("fingerprint", "mask")
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
     return union_all(buckets).select("members").mapInArrow(partial(_link_buckets, max_distance), "a bigint, b bigint")
 
