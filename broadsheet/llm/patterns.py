@@ -6,7 +6,7 @@ The work depends on the capacity of a sequence and not on the number of document
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -19,13 +19,24 @@ def plan_patterns(histogram: np.ndarray, depth: int = PATTERN_DEPTH) -> list[tup
     """Patterns of lengths, each with its number of sequences, that hold exactly the items of ``histogram``.
 
     ``histogram[n]`` counts the items of length ``n``, from 0 (none) up to the capacity. Repeat counts of all
-    full patterns of at most ``depth`` items are fitted to it. They are rounded down, and then up where that is
-    nearer and the items are there. The items left over are packed into the best-fitting patterns of any depth.
+    full patterns of at most ``depth`` items are fitted to it. They are rounded, and the items left over are
+    packed in patterns of any depth. Of two ways to round and two to pack the rest, the best pair is taken.
     """
     candidates = full_patterns(len(histogram) - 1, depth)
     candidates = candidates[((histogram[candidates] > 0) | (candidates == 0)).all(axis=1)]
     repeats = fit_repeats(candidates, histogram)
     fitted = [(tuple(filter(None, candidates[i].tolist())), repeats[i] + 1e-6) for i in np.flatnonzero(repeats)]
+    plans = (_completed(fitted, histogram, rounding, fill) for rounding in (round, int) for fill in (_tightest, _longest))
+    return min(plans, key=lambda plan: sum(count for _, count in plan))
+
+
+def _completed(
+    fitted: list[tuple[Pattern, float]],
+    histogram: np.ndarray,
+    rounding: Callable[[float], int],
+    fill: Callable[[int, Iterable[int]], list[int]],
+) -> list[tuple[Pattern, int]]:
+    """Round the repeats as far as the items suffice; then ``fill`` up each item left over, the longest first."""
     stock, plan = histogram.tolist(), Counter()
 
     def take(pattern: Pattern, wanted: int) -> None:
@@ -38,10 +49,15 @@ def plan_patterns(histogram: np.ndarray, depth: int = PATTERN_DEPTH) -> list[tup
     for pattern, count in fitted:
         take(pattern, int(count))
     for pattern, count in sorted(fitted, key=lambda item: -(item[1] % 1)):
-        take(pattern, round(count % 1))
-    for length in range(len(stock) - 1, 0, -1):
-        while stock[length]:
-            take(_best_fit(length, stock), stock[length])
+        take(pattern, rounding(count % 1))
+    for space, first in enumerate(range(len(stock) - 1, 0, -1)):
+        while stock[first]:
+            offered = (
+                length
+                for length in range(min(first, space), 0, -1)
+                for _ in range(min(stock[length] - (length == first), space // length))
+            )
+            take((first, *fill(space, offered)), stock[first])
     return sorted((+plan).items(), reverse=True)
 
 
@@ -129,14 +145,18 @@ class _ActiveSet:
         self.members, self.repeats = self.members[:-1], self.repeats[:-1]
 
 
-def _best_fit(longest: int, stock: list[int]) -> Pattern:
-    """An item of length ``longest`` and those in stock that fill its sequence best, saving short ones if it can."""
-    space = len(stock) - 1 - longest
-    offered = (
-        length
-        for length in range(min(longest, space), 0, -1)
-        for _ in range(min(stock[length] - (length == longest), space // length))
-    )
+def _longest(space: int, offered: Iterable[int]) -> list[int]:
+    """Of items of falling lengths, each that still fits, as in best-fit decreasing."""
+    taken = []
+    for length in offered:
+        if length <= space:
+            taken.append(length)
+            space -= length
+    return taken
+
+
+def _tightest(space: int, offered: Iterable[int]) -> list[int]:
+    """Of items of falling lengths, those that leave the least space, saving short ones if it can."""
     # Bit n of `sums` tells whether some of the items tried so far add up to n.
     sums, tried = 1, []
     for length in offered:
@@ -149,4 +169,4 @@ def _best_fit(longest: int, stock: list[int]) -> Pattern:
         if not sums_without >> missing & 1:
             pattern.append(length)
             missing -= length
-    return (longest, *reversed(pattern))
+    return pattern[::-1]
