@@ -33,7 +33,7 @@ from broadsheet.sources.messages import stream_messages
 from broadsheet.sources.snapshots import read_live_snapshots
 from broadsheet.sources.tables import read_location, read_table, stream_location
 from broadsheet.storage.models import load_model
-from broadsheet.storage.versioned import unused_versions
+from broadsheet.storage.versioned import unused_folders
 from broadsheet.streaming.archiver import ARCHIVER_GROUP, Archiver, ResumingArchiver
 from broadsheet.streaming.breaking_words import BreakingWords
 from broadsheet.streaming.channel_match import ChannelMatch
@@ -153,7 +153,7 @@ def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _import_archive(spark: SparkSession, args: Namespace) -> None:
-    """Turn a JSON Lines archive into the archive tables of a data folder."""
+    """Add the new files of a JSON Lines archive to the archive tables of a data folder."""
     import_archive_files(spark, args.archive, args.data)
 
 
@@ -180,7 +180,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a stored table that earlier runs left behind and that can be removed."""
-    for folder in unused_versions(spark, args.table):
+    for folder in unused_folders(spark, args.table):
         print(folder)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ from broadsheet.storage import files
 
 _MANIFEST = "_manifest.json"
 
+# Readers of Parquet skip names with an underscore, so none can mistake several versions for one table.
+_VERSIONS = "_versions"
+
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -25,36 +32,49 @@ class _Manifest:
 
 
 def _version_folder(path: str, version: int) -> str:
-    return f"{path}/version={version:010d}"
+    return f"{path}/{_VERSIONS}/version={version:010d}"
 
 
-def _stored_versions(spark: SparkSession, path: str) -> list[str]:
-    return [f"{path}/{name}" for name in files.visible_names(spark, path) if name.startswith("version=")]
+def _stored_versions(spark: SparkSession, path: str) -> list[int]:
+    return [int(name.removeprefix("version=")) for name in files.visible_names(spark, f"{path}/{_VERSIONS}")]
 
 
 def _current_manifest(spark: SparkSession, path: str) -> _Manifest:
     versions = _stored_versions(spark, path)
     if not versions:
+        if any(name.startswith("version=") for name in files.visible_names(spark, path)):
+            raise ValueError(f"{path} has an older layout; move its version folders into {path}/{_VERSIONS}")
         return _Manifest()
-    return _Manifest(**json.loads(files.read_text(spark, f"{versions[-1]}/{_MANIFEST}")))
+    return _Manifest(**json.loads(files.read_text(spark, f"{_version_folder(path, versions[-1])}/{_MANIFEST}")))
+
 
+def _value_of(part: str) -> str | None:
+    value = unquote(part.partition("=")[2])
+    return None if value == _NULL_PARTITION else value
 
-def unused_versions(spark: SparkSession, path: str) -> list[str]:
-    """The version folders of a table that hold no current row, for storage housekeeping to remove."""
-    manifest = _current_manifest(spark, path)
-    used = {_version_folder(path, version) for version in manifest.parts.values()}
-    newest = _version_folder(path, manifest.version)
-    return [folder for folder in _stored_versions(spark, path) if folder < newest and folder not in used]
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The versions and partitions of a table that hold no current row, for storage housekeeping to remove."""
+    manifest, unused = _current_manifest(spark, path), []
+    for version in _stored_versions(spark, path):
+        folder = _version_folder(path, version)
+        if version < manifest.version and version not in manifest.parts.values():
+            unused.append(folder)
+        elif version < manifest.version:
+            parts = files.visible_names(spark, folder)
+            unused += [f"{folder}/{part}" for part in parts if manifest.parts.get(part) != version]
+    return unused
 
 
 class VersionedTable:
-    """Every write goes to a new ``version=N`` folder, and the highest version is the table.
+    """Every write goes to a new ``_versions/version=N`` folder, and the highest version is the table.
 
     A write that stops midway leaves the earlier version in force. ``notes`` are a few JSON values that
     are committed with the rows, such as the last batch merged. What this object wrote itself is deleted
     once it is two versions out of date; versions from earlier runs are never touched.
 
-    With ``rebalance``, a small partition is gathered into one file and a large one split over many.
+    Partitions are named by the value of the first partition column, as text. With ``rebalance``, a small
+    partition is gathered into one file and a large one split over many.
     """
 
     def __init__(
@@ -83,10 +103,19 @@ class VersionedTable:
         """The notes of the last write."""
         return self._current.notes
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the partition columns skip whole folders."""
-        folders = [f"{_version_folder(self.path, version)}/{part}" for part, version in self._current.parts.items()]
-        return self._scan(self.path, folders) if folders else self._empty
+    @property
+    def partitions(self) -> list[str | None]:
+        """The names of the partitions that have rows."""
+        return list(map(_value_of, self._current.parts))
+
+    def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
+        """The current rows, or only those of some ``partitions``, whose folders alone are then looked at."""
+        folders = [
+            f"{_version_folder(self.path, version)}/{part}"
+            for part, version in self._current.parts.items()
+            if partitions is None or _value_of(part) in partitions
+        ]
+        return self._scan(f"{self.path}/{_VERSIONS}", folders) if folders else self._empty
 
     def replace(
         self, rows: DataFrame, notes: Mapping | None = None, check: Callable[[DataFrame], None] | None = None
@@ -94,21 +123,31 @@ class VersionedTable:
         """Make ``rows`` the whole table. ``check`` sees the written files first and may raise to refuse."""
         self._commit(rows, {}, notes, check)
 
-    def replace_partitions(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Replace those values of the first partition column that ``rows`` has, and keep the others."""
-        self._commit(rows, self._current.parts, notes, None)
+    def replace_partitions(
+        self, rows: DataFrame, notes: Mapping | None = None, dropping: Collection[str | None] = ()
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, forget those in ``dropping``, and keep the others."""
+        kept = {part: version for part, version in self._current.parts.items() if _value_of(part) not in dropping}
+        self._commit(rows, kept, notes, None)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], once_as: str | None = None) -> None:
         """Rewrite the partitions that ``rows`` fall in as ``combine`` of their old and new rows.
 
-        ``rows`` are read twice. Other partitions are neither read nor written.
+        ``rows`` are read twice. Other partitions are neither read nor written. A merge that is repeated at
+        once under the same name ``once_as`` does nothing.
         """
-        stored = self.read()
+        if once_as is not None and self.notes.get("merged") == once_as:
+            return
+        touched = None
         if self._partition_by and self._current.parts:
-            column = self._partition_by[0]
-            touched = rows.agg(F.collect_set(column)).first()[0]
-            stored = stored.where(F.col(column).isin(touched) | F.col(column).isNull())
-        self.replace_partitions(combine(stored.unionByName(rows.select(*stored.columns))))
+            touched = {None, *rows.agg(F.collect_set(F.col(self._partition_by[0]).cast("string"))).first()[0]}
+        stored = self.read(touched)
+        self.replace_partitions(combine(stored.unionByName(rows.select(*stored.columns))), {"merged": once_as})
+
+    def vacuum(self) -> None:
+        """Delete at once what this object wrote and has since replaced. Frames read before that become invalid."""
+        self._withdraw_outdated(self._previous, self._current)
+        self._previous = self._current
 
     def _scan(self, base: str, folders: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self._empty.schema).option("basePath", base)
@@ -128,8 +167,8 @@ class VersionedTable:
             files.write_text(self._spark, f"{staging.path}/{_MANIFEST}", json.dumps(asdict(manifest)))
             staging.publish(_version_folder(self.path, version))
         self._own_writes[version] = staging
-        self._withdraw_outdated(self._previous, self._current)
-        self._previous, self._current = self._current, manifest
+        self.vacuum()
+        self._current = manifest
 
     def _withdraw_outdated(self, outdated: _Manifest, successor: _Manifest) -> None:
         for part, version in outdated.parts.items() - successor.parts.items():

@@ -52,7 +52,7 @@ def test_stages_chain_from_polls_to_queries(spark, tiny_dir, tmp_path):
 def test_stores_and_models(spark, tiny_dir, tmp_path):
     run(f"store current --data {tiny_dir} --output {tmp_path}/current")
     run(f"upsert --data {tiny_dir} --output {tmp_path}/current")
-    assert len(list(tmp_path.glob("current/version=*"))) == 2
+    assert len(list(tmp_path.glob("current/_versions/version=*"))) == 2
     for command in ("train", "predict"):
         run(f"{command} categories --data {tiny_dir} --model {tmp_path}/model --save {tmp_path}/{command}")
     trained, predicted = (spark.read.parquet(f"{tmp_path}/{command}") for command in ("train", "predict"))

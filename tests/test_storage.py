@@ -3,11 +3,14 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from broadsheet.storage import files
 from broadsheet.storage.batches import BatchFolder
 from broadsheet.storage.documents import read_document, write_document
-from broadsheet.storage.scratch import scratch_folder
-from broadsheet.storage.versioned import VersionedTable, unused_versions
+from broadsheet.storage.ledger import Ledger
+from broadsheet.storage.scratch import Relay, scratch_folder
+from broadsheet.storage.versioned import VersionedTable, unused_folders
 from tests.support import column, frame
 
 SCHEMA = "part string, n int"
@@ -35,7 +38,7 @@ def test_failed_write_leaves_the_earlier_version(spark, tmp_path, crash_before_p
         table.replace(frame(spark, SCHEMA, [("a", 2)]), {"batch": 2})
     reopened = VersionedTable(spark, str(tmp_path), SCHEMA)
     assert (contents(reopened), reopened.notes) == ([("a", 1)], {"batch": 1})
-    assert len(list(tmp_path.iterdir())) == 1
+    assert len(list(tmp_path.glob("*/*"))) == 1
 
 
 def test_second_writer_is_refused(spark, tmp_path):
@@ -50,8 +53,33 @@ def test_only_own_outdated_versions_are_deleted(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     for n in range(4):
         table.replace(frame(spark, SCHEMA, [("this run", n)]))
-    assert sorted(int(path.name[8:]) for path in tmp_path.iterdir()) == [1, 4, 5]
-    assert [int(folder[-10:]) for folder in unused_versions(spark, table.path)] == [1, 4]
+    assert sorted(int(path.name[8:]) for path in tmp_path.glob("_versions/*")) == [1, 4, 5]
+    assert [int(folder[-10:]) for folder in unused_folders(spark, table.path)] == [1, 4]
+
+
+def test_plain_reader_cannot_mistake_two_versions_for_one_table(spark, tmp_path):
+    for _ in range(2):
+        VersionedTable(spark, str(tmp_path), SCHEMA, ["part"]).replace(frame(spark, SCHEMA, [("a", 1)]))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_ledger_stays_in_few_files_and_opens_only_those_in_reach(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "id bigint", "id")
+    for number in range(66):
+        ledger.append(spark.range(number, number + 1, 1, 1), {"last": number}, (number, number))
+    assert column(ledger.read(), "id") == list(range(66))
+    assert [len(ledger.read(span).inputFiles()) for span in [(0, 99), (65, 99), (70, 99)]] == [3, 1, 0]
+    ledger.append(spark.range(66, 67, 1, 1), {"last": 66}, (66, 66), forget_below=63)
+    reopened = Ledger(spark, str(tmp_path), "id bigint", "id")
+    assert (column(reopened.read(), "id"), reopened.notes) == ([63, 64, 65, 66], {"last": 66})
+
+
+def test_loop_keeps_only_its_latest_table(spark):
+    relay = Relay()
+    first = relay.pass_on(spark.range(3))
+    assert column(relay.pass_on(first.where("id > 0")), "id") == [1, 2]
+    assert not any(files.exists(spark, path) for path in first.inputFiles())
 
 
 def test_appending_a_batch_again_changes_nothing(spark, tmp_path):
