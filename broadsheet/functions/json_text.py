@@ -1,28 +1,47 @@
 """Strict reading of JSON held in text columns.
 
-``from_json`` stops after the first value and salvages the start of a broken one. Here the text is parsed
-as the first of two array elements, so it counts only if the parser gets through all of it to the second.
+``from_json`` stops after the first value and salvages the start of a broken one. Here the text is parsed as the
+middle of three array elements. The other two carry its MD5, which no text can hold of itself, so it counts only
+if the parser gets from the first through exactly one value to the last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from broadsheet.functions.binding import let
+
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
+_SEAL = "_seal"
+
+# The opening quote of a JSON string, in the place of an element, whose content starts as an object does.
+_DISGUISED_OBJECT = r'([\[,]\s*+")(?=(?: |\\[fnrt]|\\u00(?:20|0[9a-dA-D]))*+(?:\{|\\u007[bB]))'
+
+
+def _whole_value(text: Column, struct_type: str | None) -> Column:
+    """The text as a struct of ``struct_type``, or without one as an array of strings; null if it is not that."""
+    data_type = f"{struct_type.removesuffix('>')}, {_SEAL}: string>" if struct_type else "array<string>"
+    before, after = (f'{{"{_SEAL}":"', '"}') if struct_type else ('["', '"]')
+
+    def unsealed(parsed: Column, digest: Column) -> Column:
+        first, value, last = (F.get(parsed["three"], place) for place in range(3))
+        opened, closed = ((seal[_SEAL] if struct_type else F.get(seal, 0)) == digest for seal in (first, last))
+        # A field of the wrong type counts as a fault too, but leaves the text sound JSON.
+        is_sound = parsed["faulty"].isNull() | F.try_parse_json(parsed["faulty"]).isNotNull()
+        return F.when(opened & closed & is_sound, value.dropFields(_SEAL) if struct_type else value)
 
+    def parse(digest: Column) -> Column:
+        opening, closing = F.lit('{"three":[' + before), F.lit(after + "]}")
+        wrapped = F.concat(opening, digest, F.lit(f"{after},"), text, F.lit(f",{before}"), digest, closing)
+        parsed = F.from_json(wrapped, f"three array<{data_type}>, faulty string", _OPTIONS)
+        return let(parsed, lambda found: unsealed(found, digest))
 
-def _whole_value(text: Column, data_type: str, end_marker: str) -> Column:
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f",{end_marker}]}}"))
-    parsed = F.from_json(wrapped, f"pair array<{data_type}>, faulty string", _OPTIONS)
-    # A field of the wrong type counts as a fault too, but leaves the text sound JSON.
-    is_sound = parsed["faulty"].isNull() | F.try_parse_json(parsed["faulty"]).isNotNull()
-    # Two uses of `parsed` are unconditional, which lets Spark parse the text once for all of them.
-    return F.get(parsed["pair"], F.when((F.array_size(parsed["pair"]) == 2) & is_sound, 0))
+    return let(F.md5(text), parse)
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -31,23 +50,34 @@ def text_fields(names: Iterable[str]) -> str:
 
 
 def json_object(text: Column, data_type: str) -> Column:
-    """The text as a struct or map of ``data_type`` if it is exactly one JSON object, else null."""
-    return _whole_value(F.when(text.rlike(r"\A\s*\{"), text), data_type, "{}")
+    """The text as the struct ``data_type`` if it is exactly one JSON object, else null."""
+    return _whole_value(F.when(text.rlike(r"\A\s*\{"), text), data_type)
 
 
 def json_elements(text: Column) -> Column:
-    """The JSON text of each element if the text is exactly one JSON array, else null."""
-    return _whole_value(F.when(text.rlike(r"\A\s*\["), text), "array<string>", "[]")
+    """The JSON text of each element if the text is exactly one JSON array, else null. Strings lose their quotes."""
+    return _whole_value(F.when(text.rlike(r"\A\s*\["), text), None)
+
+
+def only_objects(elements: Column, text: Column, elements_of: Callable[[Column], Column]) -> Column:
+    """The ``elements`` that ``elements_of`` found in ``text``, with null for strings that could pass for objects.
+
+    Only a text that has such a string is parsed again, with a mark at the start of those.
+    """
+    marked = elements_of(F.regexp_replace(text, _DISGUISED_OBJECT, "$1_"))
+    real = F.zip_with(elements, marked, lambda element, probe: F.when(probe.startswith("{"), element))
+    return F.when(text.rlike(_DISGUISED_OBJECT), real).otherwise(elements)
 
 
 def with_json_fields(text: Column, added: Mapping[str, Column]) -> Column:
     """A JSON object on one line, with ``added`` fields set and every other field kept, known or not.
 
-    The fields are appended to the text as it is. Only an object that may have one of them is parsed.
+    The fields are appended to the text as it is. Only an object that may have one of them is parsed, to take
+    the old value out. If it defies that, as with a repeated key, the old value stays and readers take the later.
     """
     others = F.map_filter(F.from_json(text, "map<string, variant>"), lambda name, _: ~name.isin(*added))
     may_clash = reduce(or_, (text.contains(f'"{name}"') for name in added))
-    kept = F.when(may_clash, F.to_json(others)).otherwise(text)
+    kept = F.coalesce(F.when(may_clash & F.try_parse_json(text).isNotNull(), F.to_json(others)), text)
     # In sound JSON these characters can only be white space between tokens.
     for spacing in "\r\n\t":
         kept = F.replace(kept, F.lit(spacing), F.lit(" "))

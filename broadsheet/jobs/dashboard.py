@@ -46,9 +46,9 @@ def publish_dashboard(report: DataFrame, snapshots: DataFrame, path: str, run_ti
         "analysis_time": F.coalesce("report.timestamp", F.lit(NOT_AVAILABLE)),
         "trending_words": F.coalesce(F.slice("report.analyses.top_words", 1, TRENDING_WORDS), F.array()),
         "source_distribution": F.coalesce("report.analyses.source_distribution", F.array()),
-        "recent_news": F.transform("articles", lambda article: F.from_json(article, "map<string, variant>")),
     }
-    document = F.to_json(F.struct(*(value.alias(name) for name, value in panels.items())))
+    opening = F.regexp_replace(F.to_json(F.struct(*(value.alias(name) for name, value in panels.items()))), r"\}\z", "")
+    document = F.concat(opening, F.lit(',"recent_news":['), F.array_join("articles", ","), F.lit("]}"))
     write_document(gathered.select(document), path)
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.json_text import json_object
+from broadsheet.functions.json_text import json_object, only_objects
 from broadsheet.functions.text import first_filled
 from broadsheet.operators.rows import with_computed
 
 # The known providers, and the one field in which their layouts differ: the picture's address.
 IMAGE_FIELDS = {"gnews": "image", "newsapi": "urlToImage"}
 UNKNOWN_SOURCE = "Unknown"
+ARTICLE_LIST = "struct<articles: array<string>>"
 
 _ARTICLE = (
     "struct<title: string, description: string, url: string, link: string, image: string, "
@@ -28,13 +29,14 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``problem``, null if it is usable, and its ``articles`` as JSON texts."""
     known = F.col("provider").isin(*IMAGE_FIELDS)
     body = F.when(known & ~poll_failed(), F.col("body"))
-    decoded = with_computed(responses, "_answer", json_object(body, "struct<articles: array<string>>"))
+    decoded = with_computed(responses, "_answer", json_object(body, ARTICLE_LIST))
     problem = (
         F.when(poll_failed(), "fetch_failed")
         .when(~known, "unknown_provider")
         .when(F.col("_answer").isNull(), "malformed")
     )
-    return decoded.withColumns({"problem": problem, "articles": F.col("_answer.articles")}).drop("_answer")
+    articles = only_objects(F.col("_answer.articles"), body, lambda text: json_object(text, ARTICLE_LIST)["articles"])
+    return decoded.withColumns({"problem": problem, "articles": articles}).drop("_answer")
 
 
 def listed_articles(decoded: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.json_text import json_elements, json_object
+from broadsheet.functions.json_text import json_elements, json_object, only_objects
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import union_all, with_computed
 from broadsheet.schemas import CHANNELS
 from broadsheet.sources.messages import with_article_columns
+from broadsheet.sources.responses import ARTICLE_LIST
 from broadsheet.storage.documents import read_document
 
 SNAPSHOT_SIZE = 50
@@ -42,14 +43,13 @@ def unpack_snapshots(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Content is a JSON array or an object with an ``articles`` array. Anything else holds no articles.
     """
-    content = F.col("content")
-    shapes = F.struct(
-        json_elements(content).alias("bare"),
-        json_object(content, "struct<articles: array<string>>").alias("wrapped"),
-    )
+
+    def listed(text: Column) -> Column:
+        return F.coalesce(json_elements(text), json_object(text, ARTICLE_LIST)["articles"])
+
     kept = [name for name in snapshots.columns if name != "content"]
-    elements = with_computed(snapshots, "shapes", shapes).select(
-        *kept, F.posexplode(F.coalesce("shapes.bare", "shapes.wrapped.articles")).alias("pos", "article")
+    elements = with_computed(snapshots, "listed", listed(F.col("content"))).select(
+        *kept, F.posexplode(only_objects(F.col("listed"), F.col("content"), listed)).alias("pos", "article")
     )
     articles = with_article_columns(elements, F.col("article"), columns)
     return articles.where("is_article").drop("is_article").withColumn("pos", F.col("pos") + 1)

@@ -8,10 +8,12 @@ from broadsheet.jobs.quarantine import rejected_records
 from broadsheet.plans import polls
 from broadsheet.plans.poll_health import feed_poll_coverage
 from broadsheet.sources.feeds import decode_fetches
+from broadsheet.sources.responses import decode_responses, listed_articles
+from broadsheet.sources.snapshots import unpack_snapshots
 from broadsheet.sources.tables import read_table
 from tests import plain_python
 from tests.plain_python import pick
-from tests.support import START, assert_same_rows, rows_of, sql_rows, table_rows, write_tables
+from tests.support import START, assert_same_rows, frame, rows_of, sql_rows, table_rows, write_tables
 
 
 def fetches_of(folder, bodies):
@@ -166,3 +168,15 @@ def test_salvage_reads_damaged_documents_as_the_parser_reads_them_whole(spark, d
     salvaged = polls.lenient_feed_entries(spark, fetches_of(tmp_path / "damaged", damaged))
     assert [row.document for row in salvaged.select("document").distinct().collect()] == ["ill_formed"]
     assert_same_rows(salvaged.drop("document"), rows_of(whole.drop("document")))
+
+
+def test_a_string_that_holds_an_object_is_no_article(spark, tmp_path):
+    whole = {"url": "real", "tags": ['{"kept": 1}'], "title": 'ends in a comma, "{'}
+    listed = json.dumps(['{"url":"str"}', whole, ' \n{"url":"padded"}'])[:-1] + r', "\u007b}"]'
+    poll = {"response_id": 1, "provider": "gnews", "http_status": 200, "body": f'{{"articles": {listed}}}'}
+    articles = listed_articles(
+        decode_responses(read_table(spark, write_tables(tmp_path, api_responses=[poll]), "api_responses"))
+    )
+    assert articles.select("pos", "url").collect() == [(2, "real")]
+    snapshots = unpack_snapshots(frame(spark, "content string", [(listed,), (poll["body"],)]), [])
+    assert [(row.pos, json.loads(row.article)) for row in snapshots.collect()] == [(2, whole)] * 2

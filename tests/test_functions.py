@@ -132,6 +132,7 @@ def python_reading(text, wanted_type):
 def test_json_objects_are_recognised_as_python_does(spark):
     sound = '{"title": "a \\"b\\" é", "more": [1, {"x": null}], "source": {"name": "n"}, "url": "u"} '
     texts = [*damaged_copies(sound), "null", "[{}]", '"{}"', "{},{}", '{"source": "text", "url": "u"}']
+    texts += ['{"title":"d"},{}]} junk', '{},{}],"x":[{}', '{}],"three":[{},{}', '{"x": {"k": 1, "k": 2}}']
     data_type = "struct<title: string, source: struct<name: string>, url: string>"
     for text, value in zip(texts, evaluate(spark, lambda text: json_text.json_object(text, data_type), texts)):
         expected = python_reading(text, dict)
