@@ -15,8 +15,7 @@ from broadsheet.sources.messages import MESSAGE_ID, channel_of, decode_messages,
 from broadsheet.sources.tables import read_table
 from broadsheet.storage import files
 from broadsheet.storage.versioned import VersionedTable
-from broadsheet.streaming.deliveries import once_in_any_order
-from broadsheet.streaming.job import FlushingJob
+from broadsheet.streaming.deliveries import FirstDeliveryJob
 
 ARCHIVER_GROUP = "news-consumer-group"
 REJECTED = "rejected"
@@ -24,7 +23,7 @@ REJECTED = "rejected"
 _PARTITION = ["topic", "msg_partition"]
 
 
-class Archiver(FlushingJob):
+class Archiver(FirstDeliveryJob):
     """Writes JSON Lines to ``<output>/<channel>/file_day=<day>/news_<channel>_<time of the flush>.json/``.
 
     Values that are no JSON object go to ``<output>/rejected`` in the same layout. A flush adds a folder
@@ -40,22 +39,22 @@ class Archiver(FlushingJob):
         return on_news_topics(self.source)
 
     def _rows(self) -> DataFrame:
-        return once_in_any_order(self._wanted().withColumn("channel", channel_of(F.col("topic"))).drop("msg_key"))
+        return self._wanted().withColumns({"channel": channel_of(F.col("topic")), "read_at": F.current_timestamp()})
 
-    def _flush(self, batch: DataFrame, batch_id: int) -> None:
+    def _take(self, messages: DataFrame, batch_name: str) -> None:
         usable = F.col("problem").isNull()
         rejection = F.to_json(F.struct(*_PARTITION, "msg_offset", "problem", "msg_value"))
         route = F.when(usable, F.col("channel")).otherwise(REJECTED)
         # Spark gives a repeated batch the same ``read_at``, so its flush has the same name.
-        lines = decode_messages(batch, ["consumer_timestamp"]).select(
+        lines = decode_messages(messages, ["consumer_timestamp"]).select(
             flush_name(route, "read_at").alias("flush"),
             F.when(usable, stored_article()).otherwise(rejection).alias("line"),
         )
         with files.Staging(self.spark, self.output) as staging:
-            # Rebalancing makes the number of files follow the size of the flush, not that of the cluster.
-            lines.hint("rebalance", "flush").write.partitionBy("flush").text(staging.path)
+            # Adaptive execution sizes the shuffle that dropped the repeats, and so the files, to the flush.
+            lines.write.partitionBy("flush").text(staging.path)
             for part in files.visible_names(self.spark, staging.path):
-                target = f"{flush_folder(self.output, part.removeprefix('flush='))}/{self._batch_name(batch_id)}"
+                target = f"{flush_folder(self.output, part.removeprefix('flush='))}/{batch_name}"
                 if not files.exists(self.spark, target):
                     staging.publish(target, part)
 

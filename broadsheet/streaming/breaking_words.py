@@ -11,10 +11,11 @@ from broadsheet.functions.numbers import round_down
 from broadsheet.functions.times import micros
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import union_all
+from broadsheet.operators.skew import broadcast_if_small
 from broadsheet.sources.articles import word_mentions
 from broadsheet.sources.messages import message_articles
 from broadsheet.storage.scratch import materialize
-from broadsheet.streaming.remembering import RememberingJob
+from broadsheet.streaming.remembering import Advance, RememberingJob
 
 
 class BreakingWords(RememberingJob):
@@ -22,12 +23,13 @@ class BreakingWords(RememberingJob):
 
     Batches should come in order of ``msg_time``. Time is cut into periods as long as the silence, so only
     the first mention in a period can be an emergence. The first and last mention per word, period and
-    source therefore decide everything, and they are kept for the last three periods at most. One more row
-    without a word holds the first and the last time of the whole stream.
+    source therefore decide everything, and they are kept for the last three periods at most. A batch looks
+    only at those of its own words.
     """
 
     _output_schema = "word string, emerged_at timestamp, alerted_at timestamp"
     _memory_schema = "word string, period bigint, source string, first bigint, last bigint"
+    _memory_key = "period"
 
     def __init__(
         self,
@@ -50,20 +52,20 @@ class BreakingWords(RememberingJob):
         sent = F.unix_micros("msg_time")
         return articles.select("title", "source", sent.alias("first"), sent.alias("last"))
 
-    def _advance(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
-        extremes = [F.min("first").alias("first"), F.max("last").alias("last")]
-        span = materialize(union_all([batch, memory.where(F.col("word").isNull())]).agg(*extremes))
-        began, now = span.first()
-
-        period = round_down(F.col("first"), self._silence)
-        fresh = word_mentions(batch).withColumns({"period": period, "known": F.lit(False)})
-        known = memory.where(F.col("word").isNotNull()).withColumn("known", F.lit(True))
-        mentions = materialize(
-            union_all([fresh, known]).groupBy("word", "period", "source").agg(*extremes, F.max("known").alias("known"))
-        )
-
-        still_needed = mentions.where(F.col("period") > now - self._window - 2 * self._silence)
-        return self._new_alerts(mentions, began), union_all([still_needed, span])
+    def _advance(self, batch: DataFrame, batch_id: int) -> Advance:
+        mention, extremes = ["word", "period", "source"], [F.min("first").alias("first"), F.max("last").alias("last")]
+        first, now = batch.agg(*extremes).first()
+        began = min(first, self._memory.notes.get("began", first))
+
+        placed = word_mentions(batch).withColumn("period", round_down(F.col("first"), self._silence))
+        mentions = fresh = materialize(placed.groupBy(*mention).agg(*extremes, F.lit(False).alias("known")))
+        if self._memory.notes:
+            known = self.memory().join(broadcast_if_small(fresh.select("word").distinct()), "word", "left_semi")
+            both = union_all([fresh, known.withColumn("known", F.lit(True))]).groupBy(*mention)
+            mentions = materialize(both.agg(*extremes, F.max("known").alias("known")))
+        needed_from = now - self._window - 2 * self._silence + 1
+        span = first - self._silence, now
+        return Advance(self._new_alerts(mentions, began), fresh, span, needed_from, {"began": began})
 
     def _new_alerts(self, mentions: DataFrame, began: int) -> DataFrame:
         """The emergences that have enough sources now and had too few among those ``known`` before."""

@@ -6,25 +6,28 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from broadsheet.functions.numbers import round_down
-from broadsheet.functions.times import micros, micros_between
-from broadsheet.schemas import API, RSS, TOPICS
-from broadsheet.sources.messages import message_articles
-from broadsheet.streaming.deliveries import MAX_DISORDER, once_in_time_order
-from broadsheet.streaming.job import StreamJob
+from broadsheet.functions.times import micros
+from broadsheet.operators.skew import spread_join
+from broadsheet.schemas import API, RSS
+from broadsheet.sources.messages import MESSAGE_ID, message_articles
+from broadsheet.storage.batches import BatchFolder
+from broadsheet.storage.ledger import EVERYTHING, Ledger
+from broadsheet.storage.scratch import materialize
+from broadsheet.streaming.deliveries import FirstDeliveryJob
 
 _SCHEMA = "rss_partition int, rss_offset bigint, api_partition int, api_offset bigint, url string, lag_micros bigint"
+_MEMORY = "channel string, msg_partition int, msg_offset bigint, url string, at bigint"
 
 
-class ChannelMatch(StreamJob):
+class ChannelMatch(FirstDeliveryJob):
     """Appends to ``output`` each pair of an RSS and an API message with one URL, at most ``max_lag`` apart.
 
-    The watermark drops a message from the join's state once it can no longer match. The join key holds a
-    period of time as well as the URL, so a page that is sent all day moves from task to task. For pages
-    too busy even for that, ``salts`` deals the RSS messages over that many keys, at the price of as many
-    copies of the API messages.
+    A batch reads only the earlier messages within ``max_lag`` of its own. If messages come in any order, any
+    of them may still find a partner, so all are kept. Where none trails an earlier batch by more than
+    ``max_disorder``, saying so lets the job forget those that can no longer match. Should one then be later
+    after all, the job fails and does not miss its pairs in silence.
     """
 
     def __init__(
@@ -33,40 +36,55 @@ class ChannelMatch(StreamJob):
         output: str,
         state: str,
         max_lag: timedelta = timedelta(hours=1),
-        max_disorder: str = MAX_DISORDER,
-        salts: int = 2,
+        max_disorder: timedelta | None = None,
     ):
         super().__init__(source, output, state)
-        self._max_lag = max_lag
+        self._reach = micros(max_lag)
         self._max_disorder = max_disorder
-        self._salts = salts
+        self._pairs = BatchFolder(self.spark, output, _SCHEMA)
+        self._memory = Ledger(self.spark, f"{state}/memory", _MEMORY, "at")
 
     def results(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(self.output)
-
-    def _side(self, channel: str) -> DataFrame:
-        articles = message_articles(self.source.where(F.col("topic") == TOPICS[channel]), ["url"])
-        messages = once_in_time_order(articles.where(F.col("url") != ""), self._max_disorder)
-        names = {f"msg_{name}": f"{channel}_{name}" for name in ("partition", "offset", "time")}
-        return messages.withColumnsRenamed(names).drop("channel")
-
-    def _period(self, time: str, shift: int = 0) -> Column:
-        """Periods are so long that all partners of a message lie in two of them."""
-        return round_down(F.unix_micros(time) + shift, 2 * micros(self._max_lag) + 1)
-
-    def _writer(self) -> DataStreamWriter:
-        reach = micros(self._max_lag)
-        rss = self._side(RSS).withColumns(
-            {"period": self._period("rss_time"), "salt": F.pmod(F.hash("rss_offset"), F.lit(self._salts))}
+        return self._pairs.read()
+
+    def memory(self) -> DataFrame:
+        """The messages that the job remembers now."""
+        return self._memory.read()
+
+    def _rows(self) -> DataFrame:
+        articles = message_articles(self.source, ["url"]).where(F.col("url") != "")
+        return articles.select(*MESSAGE_ID, "url", F.unix_micros("msg_time").alias("at"))
+
+    def _take(self, messages: DataFrame, batch_name: str) -> None:
+        if self._memory.notes.get("batch") == batch_name:
+            return
+        messages = materialize(messages)
+        first, last = messages.agg(F.min("at"), F.max("at")).first()
+        if first is None:
+            return
+        if first - self._reach < self._memory.floor:
+            raise ValueError("a message is later than max_disorder allows, and its partners may be forgotten")
+        known = self._memory.read((first - self._reach, last + self._reach)).withColumn("is_new", F.lit(False))
+        self._pairs.append(batch_name, self._new_pairs(known.unionByName(messages.withColumn("is_new", F.lit(True)))))
+        floor = EVERYTHING[0] if self._max_disorder is None else last - micros(self._max_disorder) - self._reach
+        self._memory.append(messages, {"batch": batch_name}, (first, last), floor)
+
+    def _new_pairs(self, messages: DataFrame) -> DataFrame:
+        def side(channel: str) -> DataFrame:
+            names = {"msg_partition": "partition", "msg_offset": "offset", "at": "at", "is_new": "is_new"}
+            own = messages.where(F.col("channel") == channel)
+            return own.select("url", *(F.col(name).alias(f"{channel}_{short}") for name, short in names.items()))
+
+        # Periods are so long that all partners of a message lie in two of them.
+        def period(time: str, shift: int = 0) -> Column:
+            return round_down(F.col(time) + shift, 2 * self._reach + 1)
+
+        reachable = F.array_distinct(F.array(period("api_at", -self._reach), period("api_at", self._reach)))
+        rss, api = side(RSS).withColumn("period", period("rss_at")), side(API).withColumn(
+            "period", F.explode(reachable)
         )
-        periods = F.array_distinct(F.array(self._period("api_time", -reach), self._period("api_time", reach)))
-        api = self._side(API).withColumn("period", F.explode(periods))
-        api = api.withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
-        in_time = F.col("api_time").between(F.col("rss_time") - self._max_lag, F.col("rss_time") + self._max_lag)
-        pairs = rss.join(api, ["url", "period", "salt"]).where(in_time)
-        lag = micros_between("rss_time", "api_time").alias("lag_micros")
-        matches = pairs.select("rss_partition", "rss_offset", "api_partition", "api_offset", "url", lag)
-        return matches.writeStream.format("parquet").option("path", self.output)
+        pairs = spread_join(rss, api, ["url", "period"]).withColumn("lag_micros", F.col("api_at") - F.col("rss_at"))
+        return pairs.where((F.abs("lag_micros") <= self._reach) & (F.col("rss_is_new") | F.col("api_is_new")))
 
 
 def stream_channel_match(spark: SparkSession, data_dir: str) -> DataFrame:

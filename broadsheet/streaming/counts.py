@@ -1,70 +1,72 @@
-"""Live counts: volume per five minutes, trending words and the running trend report.
+"""Live counts: volume per five minutes, trending words and the running trend report. No message is too late.
 
-Spark's state store holds the counts, and each batch hands on only those that changed. Counts never fall,
-so merging them into a stored table is a matter of keeping the highest, which is safe to repeat.
+Each batch's new messages are counted and added to stored counts, once, in the partitions that they touch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.times import day_of
+from broadsheet.functions.numbers import round_down
+from broadsheet.functions.times import day_of, micros
 from broadsheet.jobs.trend_report import DEFAULT_TOPIC, read_report, report_entries, save_report
 from broadsheet.operators.ranking import top_k
+from broadsheet.operators.skew import broadcast_if_small
 from broadsheet.plans.display import TRENDING_WORDS
 from broadsheet.plans.report import report_items, reported_counts, tally
 from broadsheet.sources.articles import dated, word_occurrences
-from broadsheet.sources.messages import message_articles
+from broadsheet.sources.messages import MESSAGE_ID, message_articles
+from broadsheet.storage.ledger import Ledger
+from broadsheet.storage.scratch import materialize
 from broadsheet.storage.versioned import VersionedTable
-from broadsheet.streaming.deliveries import MAX_DISORDER, once_in_any_order, once_in_time_order
-from broadsheet.streaming.job import FlushingJob
-
+from broadsheet.streaming.deliveries import FirstDeliveryJob
 
-class WindowedVolume(FlushingJob):
-    """A table of articles per channel and ``window`` of fetch time, corrected however late a message is.
 
-    Windows are never closed; at five minutes they add 576 rows of state a day.
-    """
+class WindowedVolume(FirstDeliveryJob):
+    """A table of articles per channel and ``window`` of fetch time, corrected however late a message is."""
 
-    _output_mode = "update"
     _SCHEMA = (
         "channel string, window_start timestamp, article_count bigint, first_time timestamp, "
         "last_time timestamp, day date"
     )
 
-    def __init__(self, source: DataFrame, output: str, state: str, window: str = "5 minutes"):
+    def __init__(self, source: DataFrame, output: str, state: str, window: timedelta = timedelta(minutes=5)):
         super().__init__(source, output, state)
-        self._window = window
+        self._window = micros(window)
         self._table = VersionedTable(self.spark, output, self._SCHEMA, ["day"])
 
     def results(self) -> DataFrame:
         return self._table.read().drop("day")
 
     def _rows(self) -> DataFrame:
-        articles = dated(once_in_any_order(message_articles(self.source, ["fetch_timestamp"])))
-        return articles.groupBy("channel", F.window("fetched_ts", self._window)["start"].alias("window_start")).agg(
-            F.count("*").alias("article_count"),
-            F.min("fetched_ts").alias("first_time"),
-            F.max("fetched_ts").alias("last_time"),
-        )
+        return dated(message_articles(self.source, ["fetch_timestamp"])).select(*MESSAGE_ID, "fetched_ts")
 
-    def _flush(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(
-            batch.withColumn("day", day_of("window_start")),
-            lambda windows: top_k(windows, ["channel", "window_start"], [F.desc("article_count")], 1, "age"),
-        )
+    def _take(self, messages: DataFrame, batch_name: str) -> None:
+        def added_up(windows: DataFrame) -> DataFrame:
+            return windows.groupBy("day", "channel", "window_start").agg(
+                F.sum("article_count").alias("article_count"),
+                F.min("first_time").alias("first_time"),
+                F.max("last_time").alias("last_time"),
+            )
+
+        time = F.col("fetched_ts")
+        start = F.timestamp_micros(round_down(F.unix_micros(time), self._window))
+        columns = {"window_start": start, "day": day_of(start), "first_time": time, "last_time": time}
+        self._table.merge(messages.withColumns(columns | {"article_count": F.lit(1)}), added_up, batch_name)
 
 
-class TrendingWords(FlushingJob):
+class TrendingWords(FirstDeliveryJob):
     """A table of the ``k`` commonest headline words in each sliding window of ``msg_time``.
 
-    A word can enter a window's list only in a batch that raises its count, so the stored list and the
-    changed counts are all that a flush needs.
+    The counts of all words per ``slide`` are kept in periods as long as a window. A batch ranks the windows
+    again that its messages fall in, which takes the counts of three periods unless some messages are late.
     """
 
-    _output_mode = "update"
     _SCHEMA = "window_start timestamp, word_rank int, word string, word_count bigint, day date"
+    _COUNTS = "slot bigint, word string, word_count bigint, period bigint"
 
     def __init__(
         self,
@@ -72,58 +74,92 @@ class TrendingWords(FlushingJob):
         output: str,
         state: str,
         k: int = TRENDING_WORDS,
-        window: str = "6 hours",
-        slide: str = "1 hour",
-        max_disorder: str = MAX_DISORDER,
+        window: timedelta = timedelta(hours=6),
+        slide: timedelta = timedelta(hours=1),
     ):
+        if window % slide:
+            raise ValueError("the window must be a multiple of the slide")
         super().__init__(source, output, state)
-        self._k = k
-        self._window = F.window("msg_time", window, slide)
-        self._max_disorder = max_disorder
+        self._k, self._window, self._slide = k, micros(window), micros(slide)
+        self._counts = VersionedTable(self.spark, f"{state}/counts", self._COUNTS, ["period"])
         self._table = VersionedTable(self.spark, output, self._SCHEMA, ["day"])
 
     def results(self) -> DataFrame:
         return self._table.read().drop("day")
 
     def _rows(self) -> DataFrame:
-        articles = once_in_time_order(message_articles(self.source, ["title"]), self._max_disorder)
-        counts = word_occurrences(articles).groupBy(self._window, "word").agg(F.count("*").alias("word_count"))
-        return counts.select(F.col("window.start").alias("window_start"), "word", "word_count")
+        articles = message_articles(self.source, ["title"])
+        return articles.select(*MESSAGE_ID, "title", round_down(F.unix_micros("msg_time"), self._slide).alias("slot"))
+
+    def _take(self, messages: DataFrame, batch_name: str) -> None:
+        def added_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy("period", "slot", "word").agg(F.sum("word_count").alias("word_count"))
+
+        columns = {"period": round_down(F.col("slot"), self._window), "word_count": F.lit(1)}
+        fresh = materialize(added_up(word_occurrences(messages).withColumns(columns)))
+        self._counts.merge(fresh, added_up, batch_name)
+
+        starts = [row[0] for row in fresh.select("slot").distinct().select(self._window_starts()).distinct().collect()]
+        edges = (edge for start in starts for edge in (start, start + self._window - 1))
+        counts = (
+            self._counts.read({str(edge - edge % self._window) for edge in edges})
+            .withColumn("start", self._window_starts())
+            .where(F.col("start").isin(starts))
+            .groupBy(F.timestamp_micros("start").alias("window_start"), "word")
+            .agg(F.sum("word_count").alias("word_count"))
+        )
+        self._table.merge(materialize(self._top_lists(counts)), self._newest_lists)
 
-    def _flush(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch.withColumns({"day": day_of("window_start"), "word_rank": F.lit(0)}), self._top_lists)
+    def _window_starts(self) -> Column:
+        return F.explode(F.sequence(F.col("slot") - self._window + self._slide, F.col("slot"), F.lit(self._slide)))
 
     def _top_lists(self, counts: DataFrame) -> DataFrame:
-        order = [F.desc("word_count"), "word"]
-        # A word is here twice at most, with its old and its new count, so twice the list is enough.
-        contenders = top_k(counts, ["window_start"], order, 2 * self._k, "place")
-        newest = contenders.groupBy("day", "window_start", "word").agg(F.max("word_count").alias("word_count"))
-        return top_k(newest, ["window_start"], order, self._k, "word_rank")
+        ranked = top_k(counts, ["window_start"], [F.desc("word_count"), "word"], self._k, "word_rank")
+        return ranked.withColumn("day", day_of("window_start"))
+
+    def _newest_lists(self, lists: DataFrame) -> DataFrame:
+        """Counts never fall, so no entry of a window's old list can displace one of its new list."""
+        return self._top_lists(lists.groupBy("window_start", "word").agg(F.max("word_count").alias("word_count")))
+
 
+class RunningReport(FirstDeliveryJob):
+    """Replaces the trend report in the folder ``output`` after each batch, reading no message twice.
 
-class RunningReport(FlushingJob):
-    """Replaces the trend report in the folder ``output`` after each batch, reading no message twice."""
+    An entry can join the report only in a batch that raises its count, so a batch looks up the totals of its
+    own words, sources and hours, and holds them against the entries shown so far.
+    """
 
-    _output_mode = "update"
+    _SCHEMA = "kind string, label string, item_count bigint"
 
     def __init__(self, source: DataFrame, output: str, state: str, topic: str = DEFAULT_TOPIC):
         super().__init__(source, output, state)
         self._topic = topic
-        self._shown = VersionedTable(self.spark, f"{state}/shown", "kind string, label string, item_count bigint")
+        self._totals = Ledger(self.spark, f"{state}/totals", f"{self._SCHEMA}, digest bigint", "digest", _highest)
+        self._shown = VersionedTable(self.spark, f"{state}/shown", self._SCHEMA)
 
     def results(self) -> DataFrame:
         return report_entries(read_report(self.spark, self.output))
 
     def _rows(self) -> DataFrame:
-        articles = message_articles(self.source, ["title", "source", "fetch_timestamp"])
-        return tally(report_items(once_in_any_order(articles)))
+        return message_articles(self.source, ["title", "source", "fetch_timestamp"])
+
+    def _take(self, messages: DataFrame, batch_name: str) -> None:
+        if self._totals.notes.get("batch") == batch_name:
+            return
+        totals = materialize(tally(report_items(messages)))
+        if self._totals.notes:
+            items = broadcast_if_small(totals.select("kind", "label"))
+            before = _highest(self._totals.read().drop("digest").join(items, ["kind", "label"], "left_semi"))
+            both = totals.unionByName(before).groupBy("kind", "label")
+            totals = materialize(both.agg(F.sum("item_count").alias("item_count")))
+        self._shown.merge(reported_counts(totals), lambda counts: reported_counts(_highest(counts)))
+        save_report(self._shown.read(), self.output, self._topic, keep_copy=False)
+        self._totals.append(totals.withColumn("digest", F.xxhash64("label")), {"batch": batch_name})
 
-    def _flush(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(counts: DataFrame) -> DataFrame:
-            return reported_counts(counts.groupBy("kind", "label").agg(F.max("item_count").alias("item_count")))
 
-        self._shown.merge(reported_counts(batch), newest)
-        save_report(self._shown.read(), self.output, self._topic, keep_copy=False)
+def _highest(totals: DataFrame) -> DataFrame:
+    """Totals never fall, so an item's highest is its latest."""
+    return totals.groupBy(*totals.drop("item_count").columns).agg(F.max("item_count").alias("item_count"))
 
 
 def stream_five_minute_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,54 +1,60 @@
-"""Counting a message once although the broker may deliver it several times. Both ways keep bounded state."""
+"""Taking a message once, however often and however late the broker delivers it again."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from abc import abstractmethod
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.sources.messages import MESSAGE_ID
+from broadsheet.storage.ledger import Ledger
+from broadsheet.streaming.job import StreamJob
 
-# A broker cannot deliver a message again once its retention, a week by default, is over.
-REDELIVERY_HORIZON = "7 days"
+_PARTITION = ["channel", "msg_partition"]
 
-# How far a message may trail the newest one in jobs that expect the stream in order of ``msg_time``.
-MAX_DISORDER = "1 hour"
 
+class FirstDeliveryJob(StreamJob):
+    """Hands ``_take`` the messages of a batch that no earlier batch had, and only then records their identities.
 
-def _thinned(messages: DataFrame) -> DataFrame:
-    """Drop the repeats within each Arrow batch of a task.
-
-    Deduplication on a stream has no step before its shuffle, so without this a message that is delivered
-    over and over would flood one task.
-    """
-    identity = list(MESSAGE_ID)
-
-    # Nested, so that it reaches the executors by value and they need not import this package.
-    def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(identity)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
-            yield batch if len(firsts) == len(batch) else batch.take(firsts["row_min"].combine_chunks())
-
-    return messages.mapInArrow(first_deliveries, messages.schema)
-
-
-def once_in_any_order(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop repeated deliveries, remembering a message for ``horizon`` after it was first read.
-
-    The watermark follows the time of reading, which is added as ``read_at``, so no message is ever too late.
+    The record never expires. It is consulted only for the broker partitions whose offsets in a batch reach back
+    to ones already passed, and only for that range, so a stream in order of offsets never reads it.
     """
-    stamped = _thinned(messages).withColumn("read_at", F.current_timestamp()).withWatermark("read_at", horizon)
-    return stamped.dropDuplicatesWithinWatermark(list(MESSAGE_ID))
-
 
-def once_in_time_order(messages: DataFrame, max_disorder: str = MAX_DISORDER) -> DataFrame:
-    """Drop repeated deliveries and put a watermark on ``msg_time`` for the windows and joins that follow.
-
-    A message that trails earlier batches by more than ``max_disorder`` is dropped; Spark counts those as
-    ``numRowsDroppedByWatermark`` in the query's progress.
-    """
-    return _thinned(messages).withWatermark("msg_time", max_disorder).dropDuplicates([*MESSAGE_ID, "msg_time"])
+    def __init__(self, source: DataFrame, output: str, state: str):
+        super().__init__(source, output, state)
+        schema = "channel string, msg_partition int, msg_offset bigint"
+        self._taken = Ledger(self.spark, f"{state}/taken", schema, "msg_offset")
+
+    @abstractmethod
+    def _take(self, messages: DataFrame, batch_name: str) -> None:
+        """Store new messages. After a failure they come again under the same name, so that must be repeatable."""
+
+    def _flush(self, batch: DataFrame, batch_id: int) -> None:
+        name = self._batch_name(batch_id)
+        if self._taken.notes.get("batch") == name:
+            return
+        ranges = batch.groupBy(*_PARTITION).agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+        if not ranges:
+            return
+        highest, overlaps = dict(self._taken.notes.get("highest", {})), []
+        for channel, partition, first, last in ranges:
+            passed = highest.get(f"{channel}/{partition}", first - 1)
+            highest[f"{channel}/{partition}"] = max(passed, last)
+            if first <= passed:
+                in_partition = (F.col("channel") == channel) & (F.col("msg_partition") == partition)
+                overlaps.append(in_partition & F.col("msg_offset").between(first, last))
+        span = min(row[2] for row in ranges), max(row[3] for row in ranges)
+
+        messages = batch.dropDuplicates(list(MESSAGE_ID))
+        if overlaps:
+            messages = messages.join(self._taken.read(span).where(_any_of(overlaps)), list(MESSAGE_ID), "left_anti")
+        self._take(messages, name)
+        self._taken.append(messages, {"batch": name, "highest": highest}, span)
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Their disjunction as a balanced tree, which stays shallow for a broker with thousands of partitions."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

@@ -3,35 +3,30 @@
 from __future__ import annotations
 
 import json
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.operators.rows import cached, empty_frame
-from broadsheet.session import SHUFFLE_PARTITIONS_SETTING, session_settings, shuffle_partitions
 from broadsheet.sources.tables import stream_table
 from broadsheet.storage import files
 from broadsheet.storage.scratch import scratch_folder
 
 FLUSH_SECONDS = 300
 
-# A query copies the session's settings when it starts, so jobs with settings of their own start one at a time.
-_STARTING = threading.Lock()
-
 
 class StreamJob(ABC):
     """Reads the stream ``source``, writes under ``output`` and remembers its progress under ``state``.
 
-    A job made again with the same three arguments goes on where the last one stopped.
+    A job made again with the same three arguments goes on where the last one stopped. It stores each batch
+    itself, and as a batch comes again after a failure, that must be repeatable.
     """
 
-    # Old state is evicted along with the next batch of data, so no extra batch is run for that.
-    _settings: ClassVar[Mapping[str, str]] = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    # Off where ``_flush`` reads all of its batch just once, or where reading it again is as cheap as a cache.
+    _cache_batches: ClassVar[bool] = True
 
     def __init__(self, source: DataFrame, output: str, state: str):
         self.spark = source.sparkSession
@@ -41,8 +36,12 @@ class StreamJob(ABC):
         self._running: StreamingQuery | None = None
 
     @abstractmethod
-    def _writer(self) -> DataStreamWriter:
-        """The job's query and sink."""
+    def _rows(self) -> DataFrame:
+        """The stream whose batches go to ``_flush``."""
+
+    @abstractmethod
+    def _flush(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch."""
 
     @abstractmethod
     def results(self) -> DataFrame:
@@ -73,30 +72,8 @@ class StreamJob(ABC):
         self.drain()
 
     def _launch(self, **trigger) -> StreamingQuery:
-        writer = self._writer().option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        settings = {**self._settings, SHUFFLE_PARTITIONS_SETTING: str(shuffle_partitions(self.spark))}
-        with _STARTING, session_settings(self.spark, settings):
-            return writer.start()
-
-
-class FlushingJob(StreamJob):
-    """A job that stores each batch itself. A batch comes again after a failure, so that must be repeatable."""
-
-    _output_mode: ClassVar[str] = "append"
-
-    # Off where ``_flush`` reads all of its batch just once, or where reading it again is as cheap as a cache.
-    _cache_batches: ClassVar[bool] = True
-
-    @abstractmethod
-    def _rows(self) -> DataFrame:
-        """The stream whose batches go to ``_flush``."""
-
-    @abstractmethod
-    def _flush(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch."""
-
-    def _writer(self) -> DataStreamWriter:
-        return self._rows().writeStream.outputMode(self._output_mode).foreachBatch(self._receive)
+        writer = self._rows().writeStream.foreachBatch(self._receive)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def _batch_name(self, batch_id: int) -> str:
         """A folder name that a batch has on every attempt and that no job with other state can have."""

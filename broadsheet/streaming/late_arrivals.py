@@ -12,7 +12,7 @@ from broadsheet.operators.ordered import highest, running
 from broadsheet.operators.rows import union_all
 from broadsheet.sources.articles import dated
 from broadsheet.sources.messages import MESSAGE_ID, message_articles
-from broadsheet.streaming.remembering import RememberingJob
+from broadsheet.streaming.remembering import Advance, RememberingJob
 
 _PARTITION = ["channel", "msg_partition"]
 
@@ -28,7 +28,8 @@ class LateArrivals(RememberingJob):
         "channel string, msg_partition int, msg_offset bigint, url string, "
         "fetched_ts timestamp, high_mark timestamp"
     )
-    _memory_schema = "channel string, msg_partition int, last_offset bigint, high_mark timestamp"
+    _memory_schema = "channel string, msg_partition int, last_offset bigint, high_mark timestamp, as_of bigint"
+    _memory_key = "as_of"
 
     def __init__(self, source: DataFrame, output: str, state: str, tolerance: timedelta = timedelta(minutes=5)):
         super().__init__(source, output, state)
@@ -37,9 +38,10 @@ class LateArrivals(RememberingJob):
     def _rows(self) -> DataFrame:
         return dated(message_articles(self.source, ["url", "fetch_timestamp"])).select(*MESSAGE_ID, "url", "fetched_ts")
 
-    def _advance(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _advance(self, batch: DataFrame, batch_id: int) -> Advance:
         # The memory takes part as one message that stands for all earlier ones.
-        earlier = memory.withColumn("msg_offset", F.col("last_offset")).withColumnRenamed("high_mark", "fetched_ts")
+        earlier = self.memory().withColumn("msg_offset", F.col("last_offset"))
+        earlier = earlier.withColumnRenamed("high_mark", "fetched_ts")
         marked = running(
             union_all([batch.distinct(), earlier]),
             _PARTITION,
@@ -53,8 +55,9 @@ class LateArrivals(RememberingJob):
             union_all([batch, earlier])
             .groupBy(*_PARTITION)
             .agg(F.max("msg_offset").alias("last_offset"), F.max("fetched_ts").alias("high_mark"))
+            .withColumn("as_of", F.lit(batch_id).cast("long"))
         )
-        return late, marks
+        return Advance(late, marks, (batch_id, batch_id), forget_below=batch_id)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

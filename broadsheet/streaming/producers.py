@@ -10,10 +10,10 @@ from broadsheet.operators.rows import union_all
 from broadsheet.sources.messages import with_article_columns
 from broadsheet.sources.tables import read_table, stream_table
 from broadsheet.storage.scratch import scratch_folder
-from broadsheet.streaming.job import FlushingJob, drain_all
+from broadsheet.streaming.job import StreamJob, drain_all
 
 
-class PollStream(FlushingJob):
+class PollStream(StreamJob):
     """Runs a ``producer`` on each batch of newly landed polls, which should land in order of their time.
 
     A batch that comes again sends nothing twice, because the producer remembers its URLs.

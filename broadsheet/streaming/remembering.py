@@ -7,33 +7,47 @@ memory as a table instead and advance it with batch operators, which aggregate o
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from broadsheet.storage.batches import BatchFolder
-from broadsheet.storage.versioned import VersionedTable
-from broadsheet.streaming.job import FlushingJob
+from broadsheet.storage.ledger import Ledger
+from broadsheet.streaming.job import StreamJob
 
 
-class RememberingJob(FlushingJob):
-    """Appends each batch's findings to ``output`` and then replaces its memory.
+@dataclass(frozen=True)
+class Advance:
+    """A batch's ``findings``, what it has ``learned`` with the ``span`` of its keys, and what may now be forgotten."""
+
+    findings: DataFrame
+    learned: DataFrame
+    span: tuple[int, int]
+    forget_below: int
+    notes: Mapping = field(default_factory=dict)
+
+
+class RememberingJob(StreamJob):
+    """Appends each batch's findings to ``output``, and then what it has learned to its memory.
 
     If it stops between the two, the batch is worked out again from the same memory and its findings are
-    found to be stored already.
+    found to be stored already. Rows of the memory expire in the order of their ``_memory_key``.
     """
 
     _output_schema: ClassVar[str]
     _memory_schema: ClassVar[str]
+    _memory_key: ClassVar[str]
 
     def __init__(self, source: DataFrame, output: str, state: str):
         super().__init__(source, output, state)
         self._findings = BatchFolder(self.spark, output, self._output_schema)
-        self._memory = VersionedTable(self.spark, f"{state}/memory", self._memory_schema)
+        self._memory = Ledger(self.spark, f"{state}/memory", self._memory_schema, self._memory_key)
 
     @abstractmethod
-    def _advance(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The batch's findings, and the memory after it."""
+    def _advance(self, batch: DataFrame, batch_id: int) -> Advance:
+        """Work a batch out from the ``memory`` before it."""
 
     def results(self) -> DataFrame:
         return self._findings.read()
@@ -45,6 +59,6 @@ class RememberingJob(FlushingJob):
     def _flush(self, batch: DataFrame, batch_id: int) -> None:
         if self._memory.notes.get("batch_id") == batch_id:
             return
-        findings, memory = self._advance(batch, self.memory())
-        self._findings.append(self._batch_name(batch_id), findings)
-        self._memory.replace(memory, {"batch_id": batch_id})
+        step = self._advance(batch, batch_id)
+        self._findings.append(self._batch_name(batch_id), step.findings)
+        self._memory.append(step.learned, {**step.notes, "batch_id": batch_id}, step.span, step.forget_below)

@@ -2,55 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from broadsheet.operators.rows import empty_frame
+from broadsheet.functions.numbers import round_down
+from broadsheet.functions.times import day_of, micros, micros_between
 from broadsheet.sources.messages import message_articles
-from broadsheet.storage import files
-from broadsheet.streaming.deliveries import MAX_DISORDER, once_in_time_order
-from broadsheet.streaming.job import StreamJob
+from broadsheet.storage.scratch import materialize
+from broadsheet.storage.versioned import VersionedTable
+from broadsheet.streaming.deliveries import FirstDeliveryJob
 
-_SCHEMA = "channel string, source string, started_at timestamp, ended_at timestamp, article_count bigint"
+_SOURCE = ["channel", "source"]
 
 
-class SourceSessions(StreamJob):
-    """Appends a channel and source's session to ``output`` once more than ``gap`` has passed without a message.
+def session_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The sessions stored at ``path``, open and closed, by the number of the day on which they end so far."""
+    schema = "channel string, source string, started_at timestamp, ended_at timestamp, article_count bigint"
+    return VersionedTable(spark, path, f"{schema}, last_day int", ["last_day"])
 
-    Sessions that may still grow stay in the state store, from where ``results`` also reads them.
-    """
 
-    # Each task merges its own messages into sessions first, so a busy source sends few rows to its state.
-    _settings = {**StreamJob._settings, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+class SourceSessions(FirstDeliveryJob):
+    """Keeps the ``session_table`` at ``output``; a session goes on while messages are at most ``gap`` apart.
 
-    def __init__(
-        self, source: DataFrame, output: str, state: str, gap: str = "30 minutes", max_disorder: str = MAX_DISORDER
-    ):
+    A batch is merged with the stored sessions that end late enough to meet it, usually those of the current
+    day. A late message may thereby prolong a session or join two.
+    """
+
+    def __init__(self, source: DataFrame, output: str, state: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(source, output, state)
-        self._gap = gap
-        self._max_disorder = max_disorder
+        self._gap = micros(gap)
+        self._table = session_table(self.spark, output)
 
     def results(self) -> DataFrame:
-        """The closed sessions and those still open, as of the last finished batch."""
-        if not files.visible_names(self.spark, f"{self.checkpoint}/commits"):
-            return empty_frame(self.spark, _SCHEMA)
-        closed = self.spark.read.schema(_SCHEMA).parquet(self.output)
-        still_open = self.spark.read.format("statestore").option("operatorId", 0).load(self.checkpoint)
-        return closed.union(still_open.select("key.channel", "key.source", "value.min", "value.max", "value.count"))
-
-    def _writer(self) -> DataStreamWriter:
-        named = message_articles(self.source, ["source"]).where(F.col("source").isNotNull())
-        sessions = (
-            once_in_time_order(named, self._max_disorder)
-            .groupBy("channel", "source", F.session_window("msg_time", self._gap))
-            .agg(
-                F.min("msg_time").alias("started_at"),
-                F.max("msg_time").alias("ended_at"),
-                F.count("*").alias("article_count"),
-            )
+        return self._table.read().drop("last_day")
+
+    def _rows(self) -> DataFrame:
+        return message_articles(self.source, ["source"]).where(F.col("source").isNotNull())
+
+    def _take(self, messages: DataFrame, batch_name: str) -> None:
+        if self._table.notes.get("batch") == batch_name:
+            return
+        # Messages within one period as long as the gap are in one session, so the busiest source has few rows.
+        period = round_down(F.unix_micros("msg_time"), self._gap + 1)
+        columns = {"started_at": F.col("msg_time"), "ended_at": F.col("msg_time"), "article_count": F.lit(1)}
+        bursts, days = _joined(messages.withColumns(columns | {"session": period})), set()
+        if self._table.version:
+            bursts = materialize(bursts)
+            reach = F.timestamp_micros(F.min(F.unix_micros("started_at")) - self._gap)
+            first_day = bursts.agg(F.unix_date(day_of(reach))).first()[0]
+            days = {day for day in self._table.partitions if first_day is not None and int(day) >= first_day}
+
+        in_order = Window.partitionBy(*_SOURCE).orderBy("started_at")
+        quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        sessions = _joined(
+            bursts.unionByName(self._table.read(days).drop("last_day"))
+            .withColumn("is_start", micros_between(quiet_since, "started_at") > self._gap)
+            .withColumn("session", F.count_if("is_start").over(in_order))
         )
-        return sessions.drop("session_window").writeStream.format("parquet").option("path", self.output)
+        filed = sessions.withColumn("last_day", F.unix_date(day_of("ended_at")))
+        self._table.replace_partitions(filed, {"batch": batch_name}, dropping=days)
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """The parts of each source's ``session`` as one."""
+    measures = {"started_at": F.min, "ended_at": F.max, "article_count": F.sum}
+    joined = parts.groupBy(*_SOURCE, "session").agg(*(measure(name).alias(name) for name, measure in measures.items()))
+    return joined.drop("session")
 
 
 def stream_source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ from broadsheet.operators.ranking import top_k
 from broadsheet.sources.messages import MESSAGE_ID, message_articles, on_news_topics, stored_article
 from broadsheet.sources.snapshots import SNAPSHOT_SIZE, read_live_snapshots, snapshot_path, unpack_snapshots
 from broadsheet.storage import files
-from broadsheet.streaming.job import FlushingJob
+from broadsheet.streaming.job import StreamJob
 
 _ARRIVAL = ["msg_time", "msg_partition", "msg_offset"]
 
 
-class LiveSnapshots(FlushingJob):
+class LiveSnapshots(StreamJob):
     """Keeps ``<output>/live_<channel>.json`` as a JSON array of the last ``size`` articles, oldest first.
 
     The files are their own state: a flush merges the batch into them, which gives the same result when

@@ -14,7 +14,7 @@ from broadsheet.operators.skew import broadcast_if_small, lookup_join
 from broadsheet.schemas import API
 from broadsheet.sources.messages import message_articles
 from broadsheet.storage.scratch import materialize
-from broadsheet.streaming.remembering import RememberingJob
+from broadsheet.streaming.remembering import Advance, RememberingJob
 
 _KEY = ["channel", "url"]
 
@@ -32,6 +32,7 @@ class UrlDeduplicator(RememberingJob):
         "url string, title string, source string"
     )
     _memory_schema = "channel string, url string, free_at bigint"
+    _memory_key = "free_at"
 
     def __init__(
         self, source: DataFrame, output: str, state: str, period: timedelta = timedelta(hours=24), lookahead: int = 1000
@@ -45,10 +46,10 @@ class UrlDeduplicator(RememberingJob):
         identified = articles.where((F.col("channel") == API) | (F.col("url") != ""))
         return identified.withColumn("at", F.unix_micros("msg_time"))
 
-    def _advance(self, batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _advance(self, batch: DataFrame, batch_id: int) -> Advance:
         blocked = None
-        if self._memory.version:
-            blocked = memory.join(broadcast_if_small(batch.select(*_KEY).distinct()), _KEY, "left_semi")
+        if self._memory.notes:
+            blocked = self.memory().join(broadcast_if_small(batch.select(*_KEY).distinct()), _KEY, "left_semi")
         steps = []
         while not steps or not blocked.isEmpty():
             steps.append(materialize(self._next_passes(batch, blocked, "inner" if steps else "left")))
@@ -56,8 +57,9 @@ class UrlDeduplicator(RememberingJob):
             blocked = unfinished.select(*_KEY, (F.element_at("passed", -1)["at"] + self._period).alias("free_at"))
 
         passed = union_all(steps).select(*_KEY, F.inline("passed"))
-        periods = memory.unionByName(passed.select(*_KEY, (F.col("at") + self._period).alias("free_at")))
-        return passed, periods.where(F.col("free_at") > batch.agg(F.max("at")).scalar())
+        periods = passed.withColumn("free_at", F.col("at") + self._period)
+        first, now = batch.agg(F.min("at"), F.max("at")).first()
+        return Advance(passed, periods, (first + self._period, now + self._period), forget_below=now + 1)
 
     def _next_passes(self, batch: DataFrame, blocked: DataFrame | None, how: str) -> DataFrame:
         """Per URL, which of its next messages after ``blocked`` have ``passed``, and whether more follow."""

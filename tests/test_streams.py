@@ -4,20 +4,25 @@ import json
 import os
 import random
 import time
+from datetime import timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from broadsheet.jobs.dashboard import publish_dashboard
+from broadsheet.jobs.trend_report import read_report
 from broadsheet.session import session_settings
 from broadsheet.sources.messages import from_kafka_records, message_articles, stream_messages, to_kafka_records
+from broadsheet.sources.snapshots import read_live_snapshots
 from broadsheet.sources.tables import read_table
 from broadsheet.streaming.archiver import Archiver, ResumingArchiver
 from broadsheet.streaming.breaking_words import BreakingWords
 from broadsheet.streaming.channel_match import ChannelMatch
 from broadsheet.streaming.counts import RunningReport, TrendingWords, WindowedVolume
 from broadsheet.streaming.late_arrivals import LateArrivals
-from broadsheet.streaming.sessions import SourceSessions
+from broadsheet.streaming.sessions import SourceSessions, session_table
 from broadsheet.streaming.snapshots import LiveSnapshots
 from broadsheet.streaming.url_dedup import UrlDeduplicator
 from tests.support import START, assert_same_rows, at, column, frame, message, sql_rows, table_rows, write_rows
@@ -49,8 +54,8 @@ class Broker:
 
 
 @pytest.fixture(autouse=True)
-def two_state_partitions(spark):
-    """Every state partition costs files in every batch, so these tests have just enough to need a shuffle."""
+def two_partitions(spark):
+    """Every partition costs files in every batch, so these tests have just enough to need a shuffle."""
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -74,9 +79,9 @@ JOBS = {
     "live_snapshot_job": (LiveSnapshots, ANY_ORDER),
     "stream_five_minute_volume": (WindowedVolume, ANY_ORDER),
     "stream_running_report": (RunningReport, ANY_ORDER),
-    "stream_trending_words": (TrendingWords, BY_TIME),
-    "stream_source_sessions": (SourceSessions, BY_TIME),
-    "stream_channel_match": (ChannelMatch, BY_TIME),
+    "stream_trending_words": (TrendingWords, ANY_ORDER),
+    "stream_source_sessions": (SourceSessions, ANY_ORDER),
+    "stream_channel_match": (ChannelMatch, ANY_ORDER),
     "stream_breaking_words": (BreakingWords, BY_TIME),
     "stream_url_dedup": (partial(UrlDeduplicator, lookahead=4), BY_TIME),
     "stream_late_arrivals": (LateArrivals, ["msg_offset"]),
@@ -99,7 +104,29 @@ def test_batches_restarts_and_a_repeated_batch_change_nothing(spark, any_dir, tm
     with_siblings(check)
 
 
-@pytest.mark.parametrize(("name", "path_part"), [("archive_consumer_job", "/rss/"), ("stream_url_dedup", "/memory/")])
+@pytest.mark.parametrize("name", ["stream_trending_words", "stream_source_sessions", "stream_channel_match"])
+def test_one_broker_partition_after_another_loses_nothing(spark, data_dir, tmp_path, with_siblings, name):
+    def check(query):
+        broker, rows = Broker(spark, tmp_path / query), table_rows(data_dir, "topic_messages")
+        broker.land(*([row for row in rows if row["msg_partition"] == partition] for partition in range(3)))
+        assert_same_rows(broker.job(JOBS[query][0]).drain().results(), sql_rows(data_dir, query))
+
+    with_siblings(check)
+
+
+@pytest.mark.parametrize(
+    ("name", "path_part"),
+    [
+        ("archive_consumer_job", "/rss/"),
+        ("archive_consumer_job", "/taken/"),
+        ("stream_url_dedup", "/memory/"),
+        ("stream_five_minute_volume", "/taken/"),
+        ("stream_running_report", "/totals/"),
+        ("stream_trending_words", "/output/"),
+        ("stream_source_sessions", "/taken/"),
+        ("stream_channel_match", "/taken/"),
+    ],
+)
 def test_crash_between_two_writes_of_a_batch(broker, awkward_dir, crash_before_publishing, name, path_part):
     job_class, order = JOBS[name]
     broker.land(*in_batches(awkward_dir, order, 2))
@@ -120,6 +147,41 @@ def test_archiver_keeps_whole_articles_and_sets_the_rest_aside(broker):
     assert len(list(broker.output.rglob("part-*"))) == 2
 
 
+def test_every_message_is_archived_whole_or_rejected(spark, broker):
+    # Made-up values: two valid ones with a repeated key, and two that try to break out of any wrapping.
+    values = ['{"title":"a","consumer_timestamp":null,"x":{"k":1,"k":2}}', '{"title":"b","y":1,"y":2,"msg_time":3}']
+    values += ['{"title":"d"},{}]} junk', '{}],"three":[{},{"title":"e"}']
+    broker.land([message(offset, START, raw=value) for offset, value in enumerate(values)])
+    broker.job(Archiver).drain()
+    archived = sorted(broker.lines("rss"), key=lambda line: line["msg_offset"])
+    assert [
+        (line["title"], line.get("x"), line.get("y")) for line in archived
+    ] == [("a", {"k": 2}, None), ("b", None, 2)]
+    assert {line[name] for line in archived for name in ("consumer_timestamp", "msg_time")} == {f"{START:%FT%T.%f}"}
+    assert sorted(line["msg_offset"] for line in broker.lines("rejected")) == [2, 3]
+
+    broker.state = broker.state.with_name("snapshot-state")
+    assert column(broker.job(LiveSnapshots).drain().results(), "title") == ["a", "b"]
+    folder = str(broker.output)
+    publish_dashboard(read_report(spark, folder), read_live_snapshots(spark, folder), f"{folder}/dashboard.json")
+    assert json.loads((broker.output / "dashboard.json").read_bytes())["recent_news"] == archived
+
+
+def test_redelivery_is_known_after_the_record_was_merged_and_a_gap_is_still_filled(broker):
+    broker.land(*([message(10 * batch, START)] for batch in range(8)), [message(0, START), message(5, START)])
+    assert column(broker.job(Archiver).drain().results(), "msg_offset") == [0, 5, *range(10, 80, 10)]
+
+
+def test_sessions_are_stored_in_every_batch_and_a_late_message_joins_two(spark, broker):
+    def stored_after(*minutes):
+        broker.land([message(minute, at(hours=23, minutes=minute), source="Kabar") for minute in minutes])
+        broker.job(SourceSessions).drain()
+        return column(session_table(spark, str(broker.output)).read(), "article_count")
+
+    assert stored_after(10, 40, 100) == [1, 2]
+    assert stored_after(70, 131) == [1, 4]
+
+
 def test_stopping_flushes_what_came_since_the_last_batch(broker):
     broker.land([message(1, START)])
     job = broker.job(Archiver)
@@ -178,6 +240,15 @@ def test_url_passes_again_after_exactly_a_day_and_is_then_forgotten(broker, eith
     assert (column(job.results(), "msg_offset"), column(job.memory(), "url")) == ([0, 3, 9], ["other"])
 
 
+@pytest.mark.parametrize("job_class", [UrlDeduplicator, BreakingWords, ChannelMatch])
+def test_small_batch_writes_only_its_own_rows_to_the_memory(broker, job_class):
+    sent = [message(number, at(minutes=number), url=f"page{number}", title=f"kata{number}") for number in range(101)]
+    broker.land(sent[:100], sent[100:])
+    assert broker.job(job_class).drain().memory().count() == 101
+    written = broker.state.glob("memory/_versions/version=*2/*/*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 1
+
+
 def test_alert_comes_once_in_the_batch_of_the_third_source(broker):
     def mention(minutes, source):
         return message(minutes, at(days=1, hours=23, minutes=minutes), title="gempa lama", source=source)
@@ -190,13 +261,23 @@ def test_alert_comes_once_in_the_batch_of_the_third_source(broker):
     assert_same_rows(broker.job(BreakingWords).drain().results(), [alert])
 
 
-def test_channel_match_forgets_messages_that_cannot_match(spark, broker):
+def test_channel_match_forgets_messages_that_cannot_match_and_refuses_to_miss_pairs(broker):
     for day in range(3):
         broker.land([message(day, at(days=day), topic, url=f"page{day}") for topic in ("news-api", "news-rss")])
-    job = broker.job(ChannelMatch).drain()
-    remembered = spark.read.format("statestore").option("joinSide", "left").load(job.checkpoint)
-    assert column(remembered.select("value.url"), "url") == ["page1", "page2"]
+    job = broker.job(ChannelMatch, max_disorder=timedelta(days=1)).drain()
+    assert set(column(job.memory(), "url")) == {"page1", "page2"}
     assert column(job.results(), "url") == ["page0", "page1", "page2"]
+    broker.land([message(9, START, url="page0")])
+    with pytest.raises(StreamingQueryException, match="max_disorder"):
+        job.drain()
+
+
+def test_channel_match_spreads_a_hot_url(spark, broker, as_if_huge, without_coalescing):
+    broker.land([message(0, START, "news-api", url="hot"), *(message(n, START, url="hot") for n in range(800))])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        broker.job(ChannelMatch).drain()
+    per_task = [pq.read_metadata(path).num_rows for path in broker.output.glob("*/*.parquet")]
+    assert sum(per_task) == 800 and max(per_task) < 300
 
 
 def test_jobs_leave_the_session_settings_as_they_were(spark, broker):
