@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from broadsheet.operators.skew import lookup_join
 from broadsheet.schemas import TABLES
 from broadsheet.storage import files
 
@@ -14,8 +17,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_location(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at ``path`` as the table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    """The Parquet data at ``path`` as the table ``name``. Other columns in the names of subfolders are left out."""
+    return spark.read.schema(TABLES[name]).parquet(path).select(*StructType.fromDDL(TABLES[name]).names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +26,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_location(spark, table_path(data_dir, name), name)
 
 
+def read_without_copies(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """A table in which rows with equal ``key`` are copies, each once.
+
+    Copies are told apart by where they are stored, from the key column alone. The other columns are
+    shuffled only if the repeated keys are too many to broadcast.
+    """
+    table = read_table(spark, data_dir, name)
+    located = table.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    copies = located.groupBy(key).agg(F.min("_place").alias("_first"), F.count("*").alias("_copies"))
+    marked = lookup_join(located, copies.where("_copies > 1"), [key], "left", size="_copies")
+    return marked.where(F.col("_first").isNull() | (F.col("_first") == F.col("_place"))).select(*table.columns)
+
+
 def stream_location(
     spark: SparkSession, path: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:

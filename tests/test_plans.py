@@ -5,6 +5,7 @@ import re
 import pytest
 
 from broadsheet.catalog import all_queries
+from broadsheet.session import session_settings
 
 QUERIES = all_queries()
 
@@ -17,7 +18,7 @@ BUDGETS = {
     "volume_by_hour": ("fetch_timestamp", 1),
     "first_arrival_articles": ("seq title url source published_at fetch_timestamp", 1),
     "headline_revisions": ("seq title url fetch_timestamp", 1),
-    "feed_entries": ("fetch_id feed_id feed_name fetched_at http_status body", 1),
+    "feed_entries": ("fetch_id feed_id feed_name fetched_at http_status body _tmp_metadata_row_index", 1),
     "approx_pickup_delay": ("source published_at fetch_timestamp", 1),
     "channel_overlap": ("url fetch_timestamp", 2),
     "url_variant_groups": ("url", 2),
@@ -30,7 +31,8 @@ BUDGETS = {
 @pytest.fixture
 def plan_of(spark, data_dir, capsys):
     def explain(name):
-        QUERIES[name](spark, data_dir).explain("formatted")
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            QUERIES[name](spark, data_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -57,3 +59,10 @@ def test_documents_are_parsed_in_one_place(plan_of, name):
 
 def test_topic_filter_reaches_the_scan(plan_of):
     assert "PushedFilters: [In(topic, [news-api,news-rss])]" in plan_of("topic_archive_reconciliation")
+
+
+@pytest.mark.parametrize(
+    "name", ["api_response_articles", "feed_entries", "lenient_feed_entries", "rss_publication_dates"]
+)
+def test_bodies_of_polls_are_parsed_where_they_are_read(plan_of, name):
+    assert not re.search(r"^\(\d+\) Exchange\n.*body#", plan_of(name), re.MULTILINE)
