@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.file_names import UNKNOWN_DAY
 from broadsheet.functions.text import first_filled
-from broadsheet.jobs.trend_report import latest_report_path
+from broadsheet.jobs.trend_report import latest_report_path, publish_report
 from broadsheet.operators.rows import empty_frame, union_all
 from broadsheet.schemas import CHANNELS
+from broadsheet.session import side_by_side
 from broadsheet.sources.archive_files import channel_folder, export_archive_files
 from broadsheet.sources.articles import read_articles
 from broadsheet.sources.snapshots import snapshot_path
@@ -24,43 +26,52 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StorageStatus:
-    """The channels without an archive folder, and the bytes of each dashboard input, None if it is missing."""
+    """The channels without an archive folder, the bytes of each dashboard input or None, and the stored reports."""
 
     missing_channels: list[str]
     file_bytes: dict[str, int | None]
+    report_files: int
 
 
 def check_storage(spark: SparkSession, archive: str, reports: str, snapshots: str) -> StorageStatus:
-    """Look for both channel folders, the latest report and both snapshots, and log what is found."""
+    """Look for both channel folders, the reports with their history and both snapshots, and log what is found."""
     paths = {"report": latest_report_path(reports)}
     paths |= {f"{channel} snapshot": snapshot_path(snapshots, channel) for channel in CHANNELS}
     status = StorageStatus(
         [channel for channel in CHANNELS if not files.exists(spark, channel_folder(archive, channel))],
         {name: files.file_size(spark, path) for name, path in paths.items()},
+        len(files.data_files(spark, reports)),
     )
     for channel in status.missing_channels:
         log.warning("the archive has no folder for the %s channel", channel)
     for name, size in status.file_bytes.items():
         log.info("%s: %s", name, "missing" if size is None else f"{size} bytes")
+    log.info("the report folder holds %d files", status.report_files)
     return status
 
 
 def take_inventory(spark: SparkSession, archive: str) -> DataFrame:
-    """Records, data files and bytes per channel and ``file_day`` folder, from the stored files alone."""
-    measured = [empty_frame(spark, "channel string, file_path string, file_size bigint, count bigint")]
+    """Records, data files and bytes per channel and ``file_day`` folder, from the stored files alone.
+
+    Files are counted in a listing, because an empty one has no line to be found by.
+    """
+    measured = [empty_frame(spark, "channel string, file_path string, file_size bigint, count bigint, listed int")]
     for channel in CHANNELS:
         folder = channel_folder(archive, channel)
         if files.exists(spark, folder):
             lines = spark.read.text(folder, recursiveFileLookup=True)
+            listing = spark.createDataFrame(pa.table({"file_path": pa.array(lines.inputFiles(), pa.string())}))
             per_file = lines.groupBy("_metadata.file_path", "_metadata.file_size").count()
-            measured.append(per_file.withColumn("channel", F.lit(channel)))
+            both = union_all([per_file, listing.withColumn("listed", F.lit(1))])
+            measured.append(both.withColumn("channel", F.lit(channel)))
     day = first_filled(F.regexp_extract("file_path", r".*/file_day=([^/]+)/", 1), default=UNKNOWN_DAY)
     return (
         union_all(measured)
+        .fillna(0)
         .groupBy("channel", day.alias("file_day"))
         .agg(
             F.sum("count").alias("record_count"),
-            F.count("*").alias("file_count"),
+            F.sum("listed").alias("file_count"),
             F.sum("file_size").alias("total_bytes"),
             F.max("file_size").alias("largest_file_bytes"),
         )
@@ -69,7 +80,11 @@ def take_inventory(spark: SparkSession, archive: str) -> DataFrame:
 
 def archive_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the archive out by channel and day, then count what each folder holds, to watch storage grow."""
-    home = scratch_folder(spark, "inventory")
-    export_archive_files(read_articles(spark, data_dir), f"{home}/archive", by_day=True)
+    home, articles = scratch_folder(spark, "inventory"), read_articles(spark, data_dir)
+    side_by_side(
+        spark,
+        lambda: export_archive_files(articles, f"{home}/archive", by_day=True),
+        lambda: publish_report(articles, f"{home}/reports"),
+    )
     check_storage(spark, f"{home}/archive", f"{home}/reports", f"{home}/snapshots")
     return take_inventory(spark, f"{home}/archive")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.file_names import flushed_at
-from broadsheet.functions.times import micros
+from broadsheet.functions.times import day_of, micros
 from broadsheet.sources.articles import ARTICLES_SCHEMA, read_articles
 from broadsheet.storage.scratch import materialize, scratch_folder
 from broadsheet.storage.versioned import VersionedTable
@@ -20,26 +20,32 @@ class WorkingCopy:
     """A copy of the archive without expired files. The archive itself is never changed.
 
     A file expires once it was flushed more than ``retention`` before the clock, which defaults to the
-    latest flush. Files whose name tells no time never expire. Both methods return one row per file that
-    they judged, with its ``flushed_at``, ``record_count`` and whether it ``expired``.
+    latest flush. Files whose name tells no time never expire. The copy is partitioned by day of flush. Both
+    methods return one row per file that they judged, with its ``flushed_at``, ``record_count`` and whether
+    it ``expired``.
     """
 
     def __init__(self, spark: SparkSession, path: str, retention: timedelta = RETENTION):
         self._retention = retention
-        self.table = VersionedTable(spark, path, ARTICLES_SCHEMA)
+        self.table = VersionedTable(spark, path, f"{ARTICLES_SCHEMA}, flush_day date", ["flush_day"])
 
     def fill(self, articles: DataFrame, clock: datetime | None = None) -> DataFrame:
         """Make the copy hold the unexpired part of ``articles``; expired ones are not even copied."""
         verdicts, is_expired = self._judge(articles, clock)
-        self.table.replace(articles.where(~is_expired))
+        self.table.replace(articles.where(~is_expired).withColumn("flush_day", day_of(flushed_at("file_name"))))
         return verdicts
 
     def expire(self, clock: datetime | None = None) -> DataFrame:
-        """Drop from the copy what has expired by ``clock``. If nothing has, nothing is written."""
-        articles = self.table.read()
-        verdicts, is_expired = self._judge(articles, clock)
-        if not verdicts.where("expired").isEmpty():
-            self.table.replace(articles.where(~is_expired))
+        """Drop from the copy what has expired by ``clock``. If nothing has, nothing is written.
+
+        Whole days are struck from the table, and only the day in which the limit falls is rewritten. Folders
+        that this object wrote are deleted at once; ``unused_folders`` lists those of earlier runs.
+        """
+        verdicts, is_expired = self._judge(self.table.read(), clock)
+        days = verdicts.where("expired").agg(F.collect_set(day_of("flushed_at").cast("string"))).first()[0]
+        if days:
+            self.table.replace_partitions(self.table.read([max(days)]).where(~is_expired), dropping=days)
+            self.table.vacuum()
         return verdicts
 
     def _judge(self, articles: DataFrame, clock: datetime | None) -> tuple[DataFrame, Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from broadsheet.sources.tables import table_path
 from broadsheet.storage import files
 from broadsheet.storage.scratch import materialize
 
+_RECEIPT = "_receipt.json"
 _LINE_SCHEMA = "msg_partition int, msg_offset bigint, msg_time string, " + ", ".join(
     f"`{json_name(name)}` string" for name in ARTICLE_COLUMNS
 )
@@ -34,32 +37,55 @@ def read_archive_files(spark: SparkSession, archive: str) -> DataFrame:
     ``file_name`` is that of the line's flush, whether that is a single file or a folder of parts.
     """
 
-    def lines(channel: str) -> DataFrame:
+    def articles(channel: str) -> DataFrame:
         folder = channel_folder(archive, channel)
-        if not files.exists(spark, folder):
-            return empty_frame(spark, f"{_LINE_SCHEMA}, file_path string, file_block_start bigint")
-        stored = spark.read.schema(_LINE_SCHEMA).json(folder, recursiveFileLookup=True)
-        return stored.select("*", "_metadata.file_path", "_metadata.file_block_start")
+        return _read_lines(spark, [folder] if files.exists(spark, folder) else []).withColumn("channel", F.lit(channel))
 
-    both = union_all(lines(channel).withColumn("channel", F.lit(channel)) for channel in CHANNELS)
-    flush = F.regexp_extract("file_path", r"/(news_[^/]*\.json(?=/)|[^/]*\z)", 1)
-    return both.withColumnRenamed("timestamp", "fetch_timestamp").withColumn("file_name", flush)
+    return union_all(map(articles, CHANNELS))
 
 
-def import_archive_files(spark: SparkSession, archive: str, data_dir: str) -> None:
-    """Write a file archive as the two archive tables of a data folder that does not have them yet.
+def import_archive_files(spark: SparkSession, archive: str, data_dir: str) -> int:
+    """Add to the two archive tables of a data folder the files that they lack, and return how many there were.
 
-    ``seq`` follows the flushes, and within one the order of sending, or else of the lines.
+    Each import is a folder of the table that appears whole and names the files that it came from, so it can be
+    run as often as wanted and reads only new files. ``seq`` follows the imports, within one the flushes, and
+    within one of those the order of sending, or else of the lines.
     """
-    articles = read_archive_files(spark, archive).withColumn("line", F.monotonically_increasing_id())
+    tables = {channel_folder(archive, channel): table_path(data_dir, f"{channel}_archive") for channel in CHANNELS}
+    return sum(_import_new_files(spark, folder, table) for folder, table in tables.items())
+
+
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if paths:
+        stored = spark.read.schema(_LINE_SCHEMA).json(paths, recursiveFileLookup=True)
+        lines = stored.select("*", "_metadata.file_path", "_metadata.file_block_start")
+    else:
+        lines = empty_frame(spark, f"{_LINE_SCHEMA}, file_path string, file_block_start bigint")
+    flush = F.regexp_extract("file_path", r"/(news_[^/]*\.json(?=/)|[^/]*\z)", 1)
+    return lines.withColumnRenamed("timestamp", "fetch_timestamp").withColumn("file_name", flush)
+
+
+def _import_new_files(spark: SparkSession, folder: str, table: str) -> int:
+    files.make_folder(spark, table)
+    imports = files.visible_names(spark, table)
+    if not all(name.startswith("import=") for name in imports):
+        raise FileExistsError(f"{table} holds rows that were not imported from an archive")
+    receipts = [json.loads(files.read_text(spark, f"{table}/{name}/{_RECEIPT}")) for name in imports]
+    new = sorted(set(files.data_files(spark, folder)).difference(*(receipt["files"] for receipt in receipts)))
+    if not new:
+        return 0
+
+    first_seq = receipts[-1]["next_seq"] if receipts else 0
+    lines = _read_lines(spark, [f"{folder}/{files.literal_pattern(name)}" for name in new])
     arrival = ["file_name", "msg_time", "msg_partition", "msg_offset", "file_path", "file_block_start", "line"]
-    numbered = materialize(articles).orderBy(*arrival).withColumn("seq", F.monotonically_increasing_id())
-    with files.Staging(spark, data_dir) as staging:
-        rows = numbered.select("channel", "seq", "file_name", *ARTICLE_COLUMNS)
-        rows.write.partitionBy("channel").parquet(staging.path)
-        for channel in CHANNELS:
-            files.make_folder(spark, f"{staging.path}/channel={channel}")
-            staging.publish(table_path(data_dir, f"{channel}_archive"), f"channel={channel}")
+    ordered = materialize(lines.withColumn("line", F.monotonically_increasing_id())).orderBy(*arrival)
+    rows = ordered.select((first_seq + F.monotonically_increasing_id()).alias("seq"), "file_name", *ARTICLE_COLUMNS)
+    with files.Staging(spark, table) as staging:
+        rows.write.parquet(staging.path)
+        next_seq = spark.read.parquet(staging.path).agg(F.coalesce(F.max("seq") + 1, F.lit(first_seq))).first()[0]
+        files.write_text(spark, f"{staging.path}/{_RECEIPT}", json.dumps({"files": new, "next_seq": next_seq}))
+        staging.publish(f"{table}/import={len(imports):010d}")
+    return len(new)
 
 
 def export_archive_files(articles: DataFrame, archive: str, by_day: bool = False) -> None:

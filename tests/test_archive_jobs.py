@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +20,8 @@ from broadsheet.schemas import ARTICLE_COLUMNS
 from broadsheet.sources.archive_files import export_archive_files, import_archive_files, read_archive_files
 from broadsheet.sources.articles import dated, read_articles
 from broadsheet.sources.tables import read_table
-from tests.support import assert_same_rows, column, rows_of, sql_rows
+from broadsheet.storage.versioned import unused_folders
+from tests.support import archive_of, article, assert_same_rows, at, column, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -53,17 +55,39 @@ def test_plain_flush_files_of_one_channel_are_counted_and_imported(spark, tmp_pa
     (tmp_path / "api").mkdir()
     (tmp_path / "api" / names[1]).write_text('{"title": "a third"}\n')
     (tmp_path / "api" / names[0]).write_text('{"title": "the first"}\n{"title": "a second"}\n')
+    (tmp_path / "api" / "empty [1].json").touch()
     (tmp_path / "live_rss.json").write_text("[]")
+    (tmp_path / "reports" / "history").mkdir(parents=True)
+    (tmp_path / "reports" / "history" / "report_1.json").write_text("{}")
     home = str(tmp_path)
 
     sizes = {"report": None, "api snapshot": None, "rss snapshot": 2}
-    assert check_storage(spark, home, home, home) == StorageStatus(["rss"], sizes)
-    assert [tuple(row)[:4] for row in take_inventory(spark, home).collect()] == [("api", "unknown", 3, 2)]
+    assert check_storage(spark, home, f"{home}/reports", home) == StorageStatus(["rss"], sizes, 1)
+    assert [tuple(row)[:4] for row in take_inventory(spark, home).collect()] == [("api", "unknown", 3, 3)]
     import_archive_files(spark, home, f"{home}/data")
     imported = read_articles(spark, f"{home}/data").orderBy("seq").select("file_name", "title").collect()
     assert list(map(tuple, imported)) == [(names[0], "the first"), (names[0], "a second"), (names[1], "a third")]
 
 
+def test_later_imports_add_only_the_new_flushes(spark, tmp_path, crash_before_publishing):
+    def flush(channel, minute, title):
+        (tmp_path / channel).mkdir(exist_ok=True)
+        (tmp_path / channel / f"news_{channel}_2026-03-02_10-{minute}-00.json").write_text(f'{{"title": "{title}"}}\n')
+
+    home, data = str(tmp_path), f"{tmp_path}/data"
+    flush("api", 30, "first")
+    assert [import_archive_files(spark, home, data) for _ in range(2)] == [1, 0]
+    flush("api", 30, "not read again")
+    flush("api", 10, "late")
+    flush("rss", 40, "feed")
+    crash_before_publishing("/rss_archive")
+    with pytest.raises(OSError):
+        import_archive_files(spark, home, data)
+    assert import_archive_files(spark, home, data) == 1
+    imported = read_articles(spark, data).select("channel", "seq", "title").collect()
+    assert sorted(imported) == [("api", 0, "first"), ("api", 1, "late"), ("rss", 0, "feed")]
+
+
 def test_canonical_table_is_replaced_and_read_by_day(articles, awkward_dir, tmp_path):
     write_canonical(articles, str(tmp_path))
     table = write_canonical(articles.where("channel = 'api'"), str(tmp_path)).read()
@@ -106,7 +130,7 @@ def test_backfill_replaces_its_days_and_keeps_the_others(articles, awkward_dir,
     backfill_history(articles, str(tmp_path))
     table = backfill_history(articles.where("file_name RLIKE '2026-03-0[2-5]'"), str(tmp_path))
     assert_same_rows(table.read(), sql_rows(awkward_dir, "report_history_backfill"))
-    assert len(list(tmp_path.glob("version=*2/report_day=*"))) == 4
+    assert len(list(tmp_path.glob("_versions/version=*2/report_day=*"))) == 4
 
 
 def test_compaction_keeps_every_record_in_no_more_files(articles, tmp_path, either_scale):
@@ -116,7 +140,7 @@ def test_compaction_keeps_every_record_in_no_more_files(articles, tmp_path, eith
 
     expected = []
     for (channel, day), rows in by_folder(articles).items():
-        stored = list(tmp_path.glob(f"version=*2/channel={channel}/file_day={day}/part-*"))
+        stored = list(tmp_path.glob(f"_versions/version=*2/channel={channel}/file_day={day}/part-*"))
         assert pq.read_metadata(stored[0]).row_group(0).column(0).compression == "ZSTD"
         texts = (row[name] or "" for row in rows for name in ("title", "url", "description", "summary"))
         expected.append(
@@ -157,3 +181,19 @@ def test_working_copy_holds_exactly_the_unexpired_files(spark, articles, tmp_pat
     later = copy.expire(clock + timedelta(hours=168))
     assert {row["flushed_at"] for row in rows_of(later) if not row["expired"]} == {clock, None}
     assert set(column(copy.table.read(), "file_name")) == set(column(later.where("NOT expired"), "file_name"))
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+def test_expiry_rewrites_one_day_and_frees_the_older_ones(spark, tmp_path, same_run):
+    names = [f"news_rss_{at(hours=hours):%F_%H-%M-%S}.json" for hours in range(0, 120, 6)]
+    copy = WorkingCopy(spark, f"{tmp_path}/copy")
+    copy.fill(archive_of(spark, tmp_path, [article("Judul", file_name=name) for name in names]))
+    copy = copy if same_run else WorkingCopy(spark, f"{tmp_path}/copy")
+    copy.expire(at(days=9, hours=7))
+
+    def rows_under(folder):
+        return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+    unused = sum(map(rows_under, unused_folders(spark, copy.table.path)))
+    assert rows_under(f"{copy.table.path}/_versions/version=0000000002") == 2
+    assert (copy.table.read().count(), rows_under(copy.table.path) - unused, unused) == (10, 10, 0 if same_run else 12)
