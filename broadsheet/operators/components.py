@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.functions.aggregates import first_by
 from broadsheet.operators.skew import repeated_lookup
-from broadsheet.storage.scratch import materialize, materialize_as_table
+from broadsheet.storage.scratch import Relay, materialize, materialize_as_table
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -37,13 +38,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
     edges that it holds, a chunk at a time, to their end, which saves most of those steps.
     """
     levels: list[DataFrame] = []
-    edges = materialize_as_table(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
+    remaining = Relay()
+    edges = remaining.pass_on(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
     while not levels or not edges.isEmpty():
         choices = _first_in_reach(edges, len(levels), edges_per_chunk)
         groups = choices.groupBy("node").agg(F.min_by("choice", "place").alias("component"))
         levels.append(materialize_as_table(groups))
         moved = _relabel(_relabel(edges, "a", levels[-1]), "b", levels[-1])
-        edges = materialize_as_table(ordered_pairs(moved).distinct())
+        edges = remaining.pass_on(ordered_pairs(moved).distinct())
 
     components = levels.pop()
     while levels:
@@ -94,29 +96,35 @@ def _relabel(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)
 
 
-def propagate_labels(edges: DataFrame, keys: Sequence[str] = (), max_steps: int = 10) -> DataFrame:
+def propagate_labels(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The ``community`` of each ``node`` of the undirected edges ``a``, ``b``, ``weight``, per group of keys.
 
     Label propagation (Raghavan, Albert and Kumara, 2007): each node takes the label with the most weight
-    around it, the lowest on ties, until none changes or ``max_steps`` are done. A node also votes for its
-    own label with its strongest edge, which keeps two neighbours from swapping labels for ever.
+    around it, the lowest on ties, until none changes. A node also votes for its own label with its strongest
+    edge. It returns to a label that it has left only if that is lower than its present one. So it moves
+    upwards to each label once at most, no cycle is possible, and the labels always settle.
     """
     links = both_ways(materialize(edges.select(*keys, "a", "b", "weight")))
     nodes = materialize(links.groupBy(*keys, "node").agg(F.max("weight").alias("weight"), F.count("*").alias("degree")))
     loops = nodes.withColumn("other", F.col("node"))
-    labels = nodes.select(*keys, "node", F.col("node").alias("community"))
+    labels = nodes.select(*keys, "node", F.col("node").alias("community"), F.array("node").alias("held"))
     # Whole-number votes add up to the same total in any order, so ties fall alike in every run.
     votes = links.unionByName(loops.drop("degree")).withColumn("weight", F.round(F.col("weight") * 1e6).cast("long"))
+    own = F.when(F.col("node") == F.col("other"), F.struct("community", "held"))
+    winner, present, held = F.col("winner"), F.col("own.community"), F.col("own.held")
+    moves = (winner < present) | ~F.array_contains(held, winner)
+    steps = Relay()
     with repeated_lookup(votes, [*keys, "node"], loops, "degree", [*keys, "other"]) as with_labels:
-        for _ in range(max_steps):
-            tallies = (
+        while "moved" not in labels.columns or not labels.where("moved").isEmpty():
+            chosen = (
                 with_labels(labels)
                 .groupBy(*keys, "other", "community")
-                .agg(F.sum("weight").alias("weight"), F.max(F.col("node") == F.col("other")).alias("kept"))
+                .agg(F.sum("weight").alias("weight"), F.max(own).alias("own"))
+                .groupBy(*keys, F.col("other").alias("node"))
+                .agg(first_by("community", -F.col("weight")).alias("winner"), F.max("own").alias("own"))
             )
-            winner = F.min(F.struct(-F.col("weight"), "community", "kept")).alias("winner")
-            chosen = materialize(tallies.groupBy(*keys, F.col("other").alias("node")).agg(winner))
-            labels = chosen.select(*keys, "node", "winner.community")
-            if chosen.where(~F.col("winner.kept")).isEmpty():
-                break
-    return labels
+            changes = {
+                "community": F.when(moves, winner).otherwise(present), "held": F.array_union(held, F.array(winner))
+            }
+            labels = steps.pass_on(chosen.withColumns(changes | {"moved": moves}).drop("winner", "own"))
+    return labels.select(*keys, "node", "community")

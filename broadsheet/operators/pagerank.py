@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.operators.rows import union_all
 from broadsheet.operators.skew import lookup_join, repeated_lookup
-from broadsheet.storage.scratch import materialize, materialize_as_table
+from broadsheet.storage.scratch import Relay, materialize
 
 _STEPS_PER_CYCLE = 8
 _RESIDUALS = [f"r{step}" for step in range(_STEPS_PER_CYCLE + 1)]
@@ -33,9 +33,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     state = nodes.selectExpr("id", "0D AS mass", "1D AS r0")
     widest = nodes.select("id", "out_degree").withColumns(dict.fromkeys(_RESIDUALS, F.lit(0.0)))
     with repeated_lookup(_links(edges, nodes, damping), ["id"], widest, "out_degree", ["target"]) as with_values:
-        worst = 1.0
+        worst, cycles = 1.0, Relay()
         while worst > tolerance:
-            state, worst = _extrapolate(_power_steps(state, with_values))
+            state, worst = _extrapolate(cycles.pass_on(_power_steps(state, with_values)))
     score = F.col("mass") / state.agg(F.sum("mass")).scalar()
     return nodes.join(state.select("id", score.alias("score")), "id").drop("id")
 
@@ -76,7 +76,7 @@ def _power_steps(state: DataFrame, with_values: Callable[[DataFrame], DataFrame]
         carried = [f"sum(if(share IS NULL, {name}, NULL)) AS {name}" for name in state.columns[1:]]
         inflow = f"coalesce(sum(share * {last}), 0D) AS {following}"
         state = with_values(state).groupBy(F.col("target").alias("id")).agg(*map(F.expr, [*carried, inflow]))
-    return materialize_as_table(state)
+    return state
 
 
 def _combination(factors: Sequence[float]) -> str:

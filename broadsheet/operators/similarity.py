@@ -4,13 +4,16 @@ Items are ordered rarest first. Two sets that are similar enough share their fir
 within short prefixes of that order (Xiao et al., 2008; Wang, Li and Feng, 2012), so each small
 combination of prefix items is a *signature*, and only sets with a common signature are compared.
 
-A signature that many sets have is a *crowd*, such as a million near copies of one headline. Its members
-are first compared with a few neighbours each, which is linear. What that leaves open, and only that, is
-compared afterwards in tiles of bounded size. No candidate is ever dropped.
+A signature that many sets have is a *crowd*. If its members have little else in common, it is split by their
+next-rarest items. Otherwise, as with a million near copies of one headline, they are first compared with a few
+neighbours each, which is linear. What that leaves open, and only that, is compared afterwards in tiles of
+bounded size. No candidate is ever dropped, and no result depends on what counts as a crowd.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from copy import copy
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +23,7 @@ from broadsheet.functions.aggregates import list_by
 from broadsheet.functions.numbers import ceil_div, round_down
 from broadsheet.operators.components import both_ways, connected_components, extend_components, ordered_pairs
 from broadsheet.operators.ranking import top_k
+from broadsheet.operators.rows import empty_frame, union_all
 from broadsheet.operators.skew import lookup_join
 from broadsheet.session import shuffle_partitions
 from broadsheet.storage.scratch import materialize_as_table
@@ -53,17 +57,61 @@ class SimilarSets:
         timed = sets.withColumn("at", F.lit(0)) if max_gap is None else sets
         self._sets = materialize_as_table(_rarest_first(timed))
 
-        signed = self._signatures()
-        groups = signed.groupBy("signature").agg(F.count("*").alias("members"), F.max("indexed").alias("useful"))
-        shared = groups.where((F.col("members") > 1) & F.col("useful")).drop("useful")
-        members = materialize_as_table(lookup_join(signed, shared, ["signature"], size="members"))
+        members, settled = self._shared(self._signatures()), []
+        while not (crowds := members.where(F.col("members") > crowd_size)).isEmpty():
+            whole, finer = self._split(crowds)
+            settled += [members.where(F.col("members") <= crowd_size), whole]
+            members = self._shared(finer)
+        members = union_all([members, *settled])
         self._small_groups = members.where(F.col("members") <= crowd_size).withColumn("until", F.col("at"))
         crowds = members.where(F.col("members") > crowd_size)
-        self._crowds = None if crowds.isEmpty() else crowds
+        self._crowds = crowds if settled and not crowds.isEmpty() else None
 
     def clusters(self) -> DataFrame:
         """The ``cluster`` of each ``id`` that is similar to another; chains of similar sets are one cluster."""
-        links = self._first_links(reach=2)
+        return self._clusters(self._verified(self._small_pairs().union(self._crowd_neighbours(2))))
+
+    def clusters_per_span(self, spans: Sequence[Column]) -> DataFrame:
+        """``clusters`` within overlapping spans of time, as ``id``, ``span`` (its place in ``spans``) and ``cluster``.
+
+        Each of ``spans`` gives, from ``at``, the number of a span that a set belongs to. Sets of one span must be
+        within ``max_gap``. The index is shared, and a pair outside crowds is verified once for all its spans.
+        """
+        numbers = F.array(*spans)
+
+        def per_span(rows: DataFrame) -> DataFrame:
+            copies = rows.select("*", F.posexplode(numbers).alias("span", "number"))
+            columns = {"id": F.col("id") * len(spans) + F.col("span"), "at": F.col("number")}
+            return copies.withColumns(columns).drop("span", "number")
+
+        links = self._verified(self._small_pairs(), ["at_a", "at_b"])
+        for side in ("a", "b"):
+            links = per_span(links.withColumnsRenamed({side: "id", f"at_{side}": "at"}))
+            links = links.withColumnsRenamed({"id": side, "at": f"at_{side}"})
+        layered = copy(self)
+        layered._max_gap, layered._sets = 0, per_span(self._sets)
+        if self._crowds is not None:
+            layered._crowds = per_span(self._crowds).withColumn("signature", F.xxhash64("signature", "at"))
+        links = union_all([links.where("at_a = at_b"), layered._verified(layered._crowd_neighbours(2))])
+        return layered._clusters(links).selectExpr(
+            f"id div {len(spans)} AS id", f"id % {len(spans)} AS span", "cluster"
+        )
+
+    def nearest(self, k: int) -> DataFrame:
+        """Each ``id`` with its ``k`` most similar ``other`` sets, their ``similarity`` and ``rank``.
+
+        Ties go to the lowest ``other``.
+        """
+        links = self._verified(self._small_pairs().union(self._crowd_neighbours(k)))
+        if self._crowds is not None:
+            links = materialize_as_table(links)
+            standing = _last_places(links, k).select("id", "similarity")
+            to_beat = F.least(*(F.coalesce(side, F.lit(0.0)) for side in ("x.standing", "y.standing")))
+            closer = self._verified(self._open_pairs(standing, _possible_similarity() > to_beat))
+            links = self._with_lowest_ties(links.union(closer), k)
+        return _best(links, k).select("id", "other", "similarity", "rank")
+
+    def _clusters(self, links: DataFrame) -> DataFrame:
         components = connected_components(links)
         if self._crowds is not None:
             components = materialize_as_table(components)
@@ -73,34 +121,77 @@ class SimilarSets:
             components = extend_components(components, self._verified(self._open_pairs(standing, is_open)))
         return components.toDF("id", "cluster")
 
-    def nearest(self, k: int) -> DataFrame:
-        """Each ``id`` with its ``k`` most similar ``other`` sets, their ``similarity`` and ``rank``.
+    def _with_lowest_ties(self, links: DataFrame, k: int) -> DataFrame:
+        """Add to ``links``, which lack nothing closer than a set's last place, the ties with a lower id than that.
 
-        No set that is left out is more similar than one that is listed. Ties go to the lowest ``other``,
-        except that within a crowd any of the equally similar sets may take the last places.
+        Each kind of member of a crowd is tried in order of ids, in growing steps, by the sets whose last place
+        could still fall to it. Among near copies the first step settles all.
         """
+        tried, step = 0, k + 1
+        while True:
+            links = materialize_as_table(links.distinct())
+            lowest = top_k(
+                self._crowds, ["signature", "size", "spare"], ["id"], step, "place"
+            ).where(f"place > {tried}")
+            offers = lowest.select("signature", F.struct("id", "size", "spare").alias("y"))
+            placed = self._crowds.join(_last_places(links, k), "id")
+            seekers = placed.select("signature", F.struct("id", "size", "spare", "similarity", "other").alias("x"))
+            could_win = (F.col("y.id") < F.col("x.other")) & (_possible_similarity() >= F.col("x.similarity"))
+            pairs = lookup_join(seekers, offers, ["signature"]).where(could_win).selectExpr("x.id AS a", "y.id AS b")
+            if pairs.isEmpty():
+                return links
+            links, tried, step = links.union(self._verified(pairs)), step, 8 * step
+
+    def _shared(self, signed: DataFrame) -> DataFrame:
+        """The rows of the signatures that can bring a pair together, with each one's number of ``members``."""
+        groups = signed.groupBy("signature").agg(F.count("*").alias("members"), F.max("indexed").alias("useful"))
+        shared = groups.where((F.col("members") > 1) & F.col("useful")).drop("useful")
+        return materialize_as_table(lookup_join(signed, shared, ["signature"], size="members"))
 
-        def best(links: DataFrame) -> DataFrame:
-            return top_k(both_ways(links), ["node"], [F.desc("similarity"), "other"], k, "rank")
+    def _split(self, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The crowds that stay whole, and finer signatures for those in which that at least halves the pairs.
 
-        links = self._first_links(reach=k)
-        if self._crowds is not None:
-            links = materialize_as_table(links)
-            standing = best(links).where(F.col("rank") == k).select("node", "similarity")
-            overlap = _possible_overlap()
-            ceiling = overlap / (F.col("x.size") + F.col("y.size") - overlap)
-            to_beat = F.least(*(F.coalesce(side, F.lit(0.0)) for side in ("x.standing", "y.standing")))
-            links = links.union(self._verified(self._open_pairs(standing, ceiling > to_beat))).distinct()
-        return best(links).select(F.col("node").alias("id"), "other", "similarity", "rank")
+        Two similar members either share a next item, or nothing more. Each member therefore goes on with every
+        item that could be that next one, and also with none if the signature alone can make it similar.
+        """
+        size, width, last = F.col("size"), F.col("width"), F.col("last")
+        furthest = F.least(size - self._least_overlap() + width, size - 1)
+        choices = F.concat(
+            F.when(last < furthest, F.sequence(last + 1, furthest)).otherwise(F.array()),
+            F.when(self._least_overlap() <= width, F.array(size)).otherwise(F.array()),
+        )
+        chosen = crowds.join(self._sets.select("id", "items"), "id").withColumn("next", F.explode(choices))
+        longer = {
+            "crowd": F.col("signature"),
+            "signature": F.xxhash64("signature", F.get("items", "next")),
+            "width": width + (F.col("next") < size).cast("int"),
+            "last": F.least("next", size - 1),
+        }
+        finer = materialize_as_table(self._with_reach(chosen.withColumns(longer), "crowd", "members"))
+        parts = finer.groupBy("crowd", "members", "signature").count()
+        work = parts.groupBy("crowd", "members").agg(F.sum(F.col("count") * (F.col("count") - 1.0)).alias("pairs"))
+        dense = work.where(F.col("pairs") > F.pow("members", 2) / 2).select("crowd", "members")
+        dense = materialize_as_table(dense)
+        whole = lookup_join(crowds, dense.toDF("signature", "members"), ["signature"], "left_semi", "members")
+        return whole, lookup_join(finer.drop("members"), dense, ["crowd"], "left_anti", "members").drop("crowd")
+
+    def _least_overlap(self) -> Column:
+        part, whole = self._threshold.as_integer_ratio()
+        return F.greatest(ceil_div(F.col("size") * part, whole), F.lit(_MIN_OVERLAP)).cast("int")
 
-    def _signatures(self) -> DataFrame:
-        """One row per set and signature. ``spare`` is the most items it can share if it shares none earlier.
+    def _with_reach(self, signed: DataFrame, *keep: str) -> DataFrame:
+        """Add ``spare``, the most items that a set can share if its signature holds the first of them.
 
         The smaller set of a pair needs more of its items shared, so only its ``indexed`` signatures count.
         """
         part, whole = self._threshold.as_integer_ratio()
-        size, width = F.col("size"), F.col("width")
-        least_overlap = F.greatest(ceil_div(size * part, whole), F.lit(_MIN_OVERLAP)).cast("int")
+        spare = F.col("width") + F.col("size") - F.col("last") - 1
+        reach = {"spare": spare, "indexed": spare >= ceil_div(F.col("size") * 2 * part, part + whole)}
+        return signed.select("signature", "id", "size", "at", "width", "last", *keep).withColumns(reach)
+
+    def _signatures(self) -> DataFrame:
+        """One row per set and signature of ``width`` items, of which the last is at the place ``last``."""
+        size, width, least_overlap = F.col("size"), F.col("width"), self._least_overlap()
         slack = size - least_overlap
 
         rows = self._sets.withColumn("size", F.size("items")).where(F.col("unshared") <= slack)
@@ -112,9 +203,7 @@ class SimilarSets:
             rows = rows.withColumn("last", F.explode(choices))
             rows = rows.withColumn("signature", F.xxhash64("signature", F.get("items", "last")))
 
-        spare = width + size - F.col("last") - 1
-        indexed = spare >= ceil_div(size * 2 * part, part + whole)
-        rows = rows.select("signature", "id", "size", "at", spare.alias("spare"), indexed.alias("indexed"))
+        rows = self._with_reach(rows)
         return rows if self._max_gap is None else self._per_period(rows)
 
     def _per_period(self, rows: DataFrame) -> DataFrame:
@@ -139,16 +228,19 @@ class SimilarSets:
         in_reach = (x_size <= y_size) & (gap <= (self._max_gap or 0))
         return joined.where(in_reach & self._is_enough(_possible_overlap(), x_size + y_size))
 
-    def _first_links(self, reach: int) -> DataFrame:
-        """The similar pairs of all small groups, and those among ``reach`` neighbours in each crowd."""
-        candidates = self._meeting(self._small_groups).select("x.id", "y.id").toDF("a", "b")
-        if self._crowds is not None:
-            shard = F.pmod(F.xxhash64("signature", "id"), ceil_div(F.col("members"), _SHARD_MEMBERS))
-            line = Window.partitionBy("signature", "shard").orderBy("at", "size", "spare", "id")
-            ahead = F.array(*(F.lead("id", step + 1).over(line) for step in range(reach)))
-            lined_up = self._crowds.withColumn("shard", shard).select("id", ahead.alias("ahead"))
-            candidates = candidates.union(lined_up.select("id", F.explode("ahead")))
-        return self._verified(candidates)
+    def _small_pairs(self) -> DataFrame:
+        """The pairs ``a``, ``b`` that may be similar in all groups that are no crowd."""
+        return self._meeting(self._small_groups).select("x.id", "y.id").toDF("a", "b")
+
+    def _crowd_neighbours(self, reach: int) -> DataFrame:
+        """Each member of a crowd, ``a``, with each of the ``reach`` members after it, ``b``."""
+        if self._crowds is None:
+            return empty_frame(self._sets.sparkSession, "a bigint, b bigint")
+        shard = F.pmod(F.xxhash64("signature", "id"), ceil_div(F.col("members"), _SHARD_MEMBERS))
+        line = Window.partitionBy("signature", "shard").orderBy("at", "size", "spare", "id")
+        ahead = F.array(*(F.lead("id", step + 1).over(line) for step in range(reach)))
+        lined_up = self._crowds.withColumn("shard", shard).select("id", ahead.alias("ahead"))
+        return lined_up.select("id", F.explode("ahead")).toDF("a", "b")
 
     def _open_pairs(self, standing: DataFrame, is_open: Column) -> DataFrame:
         """The pairs within crowds that the sets' ``standing`` so far leaves open.
@@ -177,7 +269,7 @@ class SimilarSets:
 
         return side("a", "b").join(side("b", "a"), tile).select("a", "b")
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
+    def _verified(self, candidates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The distinct candidate pairs ``a < b`` that are similar, with their exact ``similarity``."""
         pairs = ordered_pairs(candidates).distinct()
         for side in ("a", "b"):
@@ -186,13 +278,25 @@ class SimilarSets:
         sizes = F.size("items_a") + F.size("items_b")
         in_time = F.abs(F.col("at_a") - F.col("at_b")) <= (self._max_gap or 0)
         similar = pairs.where(in_time & self._is_enough(overlap, sizes))
-        return similar.select("a", "b", (overlap / (sizes - overlap)).alias("similarity"))
+        return similar.select("a", "b", (overlap / (sizes - overlap)).alias("similarity"), *keep)
 
 
 def _possible_overlap() -> Column:
     return F.least("x.spare", "y.spare")
 
 
+def _possible_similarity() -> Column:
+    return _possible_overlap() / (F.col("x.size") + F.col("y.size") - _possible_overlap())
+
+
+def _best(links: DataFrame, k: int) -> DataFrame:
+    return top_k(both_ways(links), ["node"], [F.desc("similarity"), "other"], k, "rank").withColumnRenamed("node", "id")
+
+
+def _last_places(links: DataFrame, k: int) -> DataFrame:
+    return _best(links, k).where(F.col("rank") == k)
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their items in order of rarity. The first ``unshared`` are in no other set."""
     members = sets.select("id", "at", F.explode("items").alias("item"))

@@ -36,7 +36,8 @@ def thread_stories(
     continued = linked.where((F.col("predecessors") > 0) & (F.col("successors") > 0))
     chains = connected_components(continued.select(F.col("back").alias("a"), F.col("ahead").alias("b")))
     anchored = linked.withColumn("node", F.when(F.col("predecessors") > 0, F.col("back")).otherwise(F.col("ahead")))
-    threaded = materialize(anchored.join(chains, "node", "left").withColumn("thread", F.coalesce("component", "node")))
+    chained = lookup_join(anchored, chains, ["node"], "left")
+    threaded = materialize(chained.withColumn("thread", F.coalesce("component", "node")))
     threads = threaded.groupBy("thread").agg(
         F.min("opening")["headline"].alias("thread_headline"),
         F.min("day").alias("thread_first_day"),
@@ -69,18 +70,16 @@ def _daily_stories(articles: DataFrame, min_similarity: Fraction, rule: WordRule
     """Each day's stories, with the two-day clusters that they belong to looking ``back`` and ``ahead``."""
     sightings = dated(articles).groupBy("day", fold_case("title").alias("headline"))
     headlines = comparable(sightings.agg(F.min("fetched_ts").alias("first_seen"), F.count("*").alias("articles")), rule)
-    copies = headlines.select("*", F.posexplode(F.lit(list(_SPANS))).alias("pos", "span")).withColumns(
-        {
-            "original": F.col("id"),
-            "id": F.col("id") * len(_SPANS) + F.col("pos"),
-            # One day's span ahead and the next day's span back get the same number.
-            "at": 2 * F.unix_date("day") + F.col("pos"),
-        }
+    # One day's span ahead and the next day's span back get the same number.
+    numbers = [2 * F.col("at") + place for place in range(len(_SPANS))]
+    similar = SimilarSets(headlines.withColumn("at", F.unix_date("day")), min_similarity, max_gap=1)
+    clusters = (
+        F.max(F.when(F.col("span") == place, F.col("cluster"))).alias(span) for place, span in enumerate(_SPANS)
     )
-    clustered = copies.join(SimilarSets(copies, min_similarity, max_gap=0).clusters(), "id", "left")
-    clusters = (F.max(F.when(F.col("span") == span, F.coalesce("cluster", "id"))).alias(span) for span in _SPANS)
+    alone = {span: F.coalesce(span, -1 - place - F.col("id") * len(_SPANS)) for place, span in enumerate(_SPANS)}
     return (
-        headlines.join(clustered.groupBy(F.col("original").alias("id")).agg(*clusters), "id")
+        headlines.join(similar.clusters_per_span(numbers).groupBy("id").agg(*clusters), "id", "left")
+        .withColumns(alone)
         .groupBy("day", *_SPANS)
         .agg(
             F.min(F.struct("first_seen", "headline")).alias("opening"),

@@ -62,10 +62,9 @@ def find_communities(
 
     headline_count = F.when(F.col("node") < F.col("other"), F.col("count_a")).otherwise(F.col("count_b"))
     inside = F.when(F.col("community") == F.col("other_community"), F.col("weight"))
+    half_labelled = lookup_join(both_ways(ties), labels.toDF("day", "other", "other_community"), ["day", "other"])
     words = materialize(
-        both_ways(ties)
-        .join(labels.toDF("day", "other", "other_community"), ["day", "other"])
-        .join(labels, ["day", "node"])
+        lookup_join(half_labelled, labels, ["day", "node"])
         .groupBy("day", F.col("node").alias("word"), "community")
         .agg(F.max(headline_count).alias("headline_count"), F.round(F.sum(inside), 6).alias("strength"))
         .where(F.col("strength").isNotNull())

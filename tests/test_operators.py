@@ -1,15 +1,18 @@
 """The generic operators against brute force, on both their ordinary and their heavy-key paths."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from operator import mul
 
 import pytest
 from pyspark.sql import functions as F
 
 from broadsheet.operators import cooccurrence
-from broadsheet.operators.components import connected_components, propagate_labels
+from broadsheet.operators.components import connected_components, ordered_pairs, propagate_labels
+from broadsheet.operators.neighbours import nearest_by_cosine
 from broadsheet.operators.ordered import as_of_join, highest, latest, running, total
 from broadsheet.operators.pagerank import pagerank
 from broadsheet.operators.similarity import SimilarSets
@@ -101,6 +104,14 @@ def test_label_propagation_cuts_a_weak_bridge(spark):
     assert plain_python.grouped(labels, "node", "community") == set(cliques)
 
 
+def test_labels_settle_on_a_long_chain_and_where_two_sides_would_swap_for_ever(spark):
+    chain = [(node, node + 1) for node in range(14)]
+    sides = [(a, b) for a in range(20, 28, 2) for b in range(21, 28, 2)]
+    edges = [(a, b, 1 - a / 100) for a, b in chain] + [(a, b, 1.0) for a, b in sides]
+    labels = rows_of(propagate_labels(frame(spark, "a int, b int, weight double", edges)))
+    assert plain_python.grouped(labels, "node", "community") == plain_python.components(chain + sides)
+
+
 @pytest.mark.parametrize("shape", ["mixed", "single edge"])
 def test_pagerank_reaches_the_exact_solution(spark, either_scale, shape):
     weights = {(0, 1): 1}
@@ -138,14 +149,69 @@ def test_clusters_are_exact_however_crowds_are_handled(spark, word_sets, crowd_s
     assert plain_python.grouped(rows_of(found), "id", "cluster") == plain_python.components(links)
 
 
-def test_no_closer_set_is_missed_in_crowds(spark, word_sets, either_scale):
-    pairs = plain_python.similar_pairs({key: items for key, (items, _) in word_sets.items()}, Fraction(1, 2))
-    found = rows_of(SimilarSets(sets_frame(spark, word_sets), Fraction(1, 2), crowd_size=4).nearest(3))
-    assert len({(row["id"], row["other"]) for row in found}) == len(found)
-    assert all(row["similarity"] == pairs[tuple(sorted([row["id"], row["other"]]))] for row in found)
-    expected = [
-        {"id": key, "rank": rank, "similarity": similarity}
-        for key, neighbours in plain_python.neighbour_lists(pairs).items()
-        for rank, (_, similarity) in enumerate(neighbours[:3], 1)
+def nearest_by_brute_force(sets, k):
+    return [
+        {"id": key, "other": other, "similarity": similarity, "rank": rank}
+        for key, neighbours in plain_python.neighbour_lists(plain_python.similar_pairs(sets, Fraction(1, 2))).items()
+        for rank, (other, similarity) in enumerate(neighbours[:k], 1)
     ]
-    assert_same_rows(plain_python.pick(found, "id rank similarity"), expected)
+
+
+def test_nearest_sets_are_exact_in_crowds(spark, word_sets, either_scale):
+    found = SimilarSets(sets_frame(spark, word_sets), Fraction(1, 2), crowd_size=4).nearest(3)
+    assert_same_rows(found, nearest_by_brute_force({key: items for key, (items, _) in word_sets.items()}, 3))
+
+
+def test_ties_fall_alike_just_below_and_above_the_size_of_a_crowd(spark):
+    sets = {
+        key: {-size, -2 * size, -3 * size, -4 * size, key} for size in (64, 65) for key in range(100 * size, 101 * size)
+    }
+    found = SimilarSets(sets_frame(spark, {key: (items, 0) for key, items in sets.items()}), Fraction(1, 2)).nearest(5)
+    assert_same_rows(found, nearest_by_brute_force(sets, 5))
+
+
+def test_work_in_a_crowd_of_dissimilar_sets_grows_in_proportion(spark, monkeypatch):
+    """Twins whose three rarest items are those of the whole crowd; filler sets make their other items commoner."""
+    verify, compared = SimilarSets._verified, Counter()
+    for size in (100, 200):
+        sets = [{-1, -2, -3, *range(key // 2 * 7, key // 2 * 7 + 7)} for key in range(size)]
+        crowd = sets_frame(spark, {key: (items, 0) for key, items in enumerate(sets)})
+        filler = spark.range(size, size + size * size * 7 // 2).selectExpr(
+            "id", f"array('w' || id % {size * 7 // 2})", "0"
+        )
+
+        def counting(self, candidates, size=size):
+            compared[size] += ordered_pairs(candidates).distinct().count()
+            return verify(self, candidates)
+
+        monkeypatch.setattr(SimilarSets, "_verified", counting)
+        assert SimilarSets(crowd.union(filler), Fraction(1, 2)).nearest(5).count() == size
+    assert compared == {100: 50, 200: 100}
+
+
+def test_clusters_of_overlapping_spans_are_exact(spark, word_sets):
+    pairs = plain_python.similar_pairs({key: items for key, (items, _) in word_sets.items()}, Fraction(3, 5))
+    day = {key: time % 3 for key, (_, time) in word_sets.items()}
+    links = [((a, i), (b, j)) for a, b in pairs for i in (0, 1) for j in (0, 1) if day[a] + i == day[b] + j]
+    days = sets_frame(spark, {key: (items, day[key]) for key, (items, _) in word_sets.items()})
+    found = SimilarSets(
+        days, Fraction(3, 5), max_gap=1, crowd_size=12
+    ).clusters_per_span([F.col("at"), F.col("at") + 1])
+    members = [{"member": (row.id, row.span), "cluster": row.cluster} for row in found.collect()]
+    assert plain_python.grouped(members, "member", "cluster") == plain_python.components(links)
+
+
+def test_cosine_neighbours_over_several_blocks(spark):
+    chance = random.Random(7)
+    vectors = [[chance.randint(-2, 2) for _ in range(4)] for _ in range(90)] + [[0] * 4]
+    expected = []
+    for key, one in enumerate(vectors):
+        products = (sum(map(mul, one, other)) / (math.hypot(*one) * math.hypot(*other) or 1) for other in vectors)
+        ranked = sorted(
+            (-round(cosine, 9), other) for other, cosine in enumerate(products) if other != key and cosine > 0.55
+        )
+        for rank, (cosine, other) in enumerate(ranked[:3], 1):
+            expected.append({"id": key, "other": other, "similarity": -cosine, "rank": rank})
+    rows = [(key, list(range(4)), vector) for key, vector in enumerate(vectors)]
+    table = frame(spark, "id long, slots array<int>, weights array<float>", rows)
+    assert_same_rows(nearest_by_cosine(table, 4, 3, 0.55, block_vectors=16), expected)
