@@ -6,7 +6,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # Headlines whose MD5 starts with one of these digits are held out: 3 in 16, and all their copies with them.
 _TEST_DIGITS = ("0", "1", "2")
 
+# Chosen on a part of the training rows. It is small because it is added to every slot of the hashed words.
+_SMOOTHING = 0.01
+
 
 def label_articles(articles: DataFrame) -> DataFrame:
     """The articles with a title, each with the ``label`` its URL gives and its ``split``.
@@ -48,8 +51,8 @@ def fit_classifier(labelled: DataFrame) -> PipelineModel | None:
         return None
     stages = [
         StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True),
-        NaiveBayes(labelCol="class", smoothing=0.25),
+        HashingTF(inputCol="tokens", outputCol="features", binary=True),
+        NaiveBayes(labelCol="class", smoothing=_SMOOTHING),
     ]
     return Pipeline(stages=stages).fit(examples)
 

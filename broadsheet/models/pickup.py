@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ TEST_DAYS = 7
 
 # The precision of a normal prior on each trait's effect: one trait rarely moves the log odds by over 0.2.
 _PRIOR_PRECISION = 25.0
-_MOST_TRAITS = 2**16
 
 
 def first_appearances(articles: DataFrame, window: timedelta = PICKUP_WINDOW) -> DataFrame:
@@ -64,13 +63,13 @@ def with_split(headlines: DataFrame) -> DataFrame:
 
 
 def fit_pickup(train: DataFrame) -> PipelineModel | None:
-    """Logistic regression on the traits of ``first_appearances``; None unless both outcomes occur."""
+    """Logistic regression on all the hashed traits of ``first_appearances``; None unless both outcomes occur."""
     examples = train.select("traits", F.col("picked_up").cast("double").alias("label"))
     size, positives = examples.agg(F.count("*"), F.sum("label")).first()
     if not size or positives in (0, size):
         return None
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MOST_TRAITS, binary=True),
+        HashingTF(inputCol="traits", outputCol="features", binary=True),
         LogisticRegression(regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=30, tol=1e-5),
     ]
     return Pipeline(stages=stages).fit(examples)

@@ -1,41 +1,42 @@
 """Words that are used alike, learned from the company they keep in headlines and teasers.
 
-This is a distributional thesaurus (Lin, 1998; Biemann and Riedl, 2013). A word is described by the few
-neighbouring words most typical of it, and words are related as far as those descriptions overlap. The
-model is a table, so it grows with the vocabulary on the cluster and every suggestion can be explained.
+This is a distributional thesaurus (Lin, 1998; Bullinaria and Levy, 2007). A word is described by all the words
+that it meets more often than by chance, each with a weight, and words are related by the cosine of those
+profiles. The model is a table, so it grows with the vocabulary on the cluster.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.aggregates import list_by
 from broadsheet.functions.text import TREND_WORDS, WordRule, fold_case
 from broadsheet.operators.components import both_ways, ordered_pairs
+from broadsheet.operators.neighbours import nearest_by_cosine
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import with_computed
-from broadsheet.operators.similarity import SimilarSets
 from broadsheet.operators.skew import lookup_join
 from broadsheet.sources.articles import read_articles, teaser
 from broadsheet.storage.scratch import materialize, scratch_folder
 from broadsheet.storage.versioned import VersionedTable
 
+_SLOTS = 1024
+_SHOWN_CONTEXTS = 10
+
 
 def profile_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored model: per ``word`` its ``word_count`` and its typical ``contexts``, most typical first."""
-    return VersionedTable(spark, path, "id bigint, word string, word_count bigint, contexts array<string>")
+    """The stored model: per ``word`` its count, its whole profile, and its most typical ``contexts`` for display."""
+    profile = "slots array<int>, weights array<float>"
+    return VersionedTable(spark, path, f"id bigint, word string, word_count bigint, contexts array<string>, {profile}")
 
 
-def learn_profiles(
-    articles: DataFrame, reach: int = 4, min_count: int = 10, profile_size: int = 10, rule: WordRule = TREND_WORDS
-) -> DataFrame:
+def learn_profiles(articles: DataFrame, reach: int = 4, min_count: int = 10, rule: WordRule = TREND_WORDS) -> DataFrame:
     """The rows of ``profile_table`` for the words that occur ``min_count`` times in the distinct texts.
 
-    A word's contexts are the words up to ``reach`` places from it. They are ranked by local mutual
-    information: their count together times the log of how far that exceeds chance.
+    A word's contexts are the words up to ``reach`` places from it. They are weighted by the root of their
+    local mutual information: their count together times the log of how far that exceeds chance. Every context
+    is added, with a pseudo-random sign, to one of a fixed number of slots (Weinberger et al., 2009).
     """
     texts = articles.select(F.explode(F.array("title", teaser())).alias("text")).select(fold_case("text").alias("text"))
     sequences = materialize(with_computed(texts.distinct(), "words", rule.words("text")).drop("text"))
@@ -50,30 +51,36 @@ def learn_profiles(
     together = F.col("together")
     scored = pairs.where(together > by_chance).withColumn("weight", together * F.log(together / by_chance))
 
-    typical = top_k(both_ways(scored), ["node"], [F.desc("weight"), "other"], profile_size, "rank")
-    profiles = typical.groupBy(F.col("node").alias("word")).agg(
-        F.max(F.when(F.col("node") < F.col("other"), F.col("count_a")).otherwise(F.col("count_b"))).alias("word_count"),
-        list_by("other", "rank").alias("contexts"),
+    contexts = both_ways(materialize(scored)).withColumnRenamed("node", "word")
+    sign = 1 - 2 * F.pmod(F.hash("other"), 2)
+    profiles = (
+        contexts.groupBy("word", F.pmod(F.xxhash64("other"), _SLOTS).cast("int").alias("slot"))
+        .agg(F.sum(sign * F.sqrt("weight")).cast("float").alias("weight"))
+        .groupBy("word")
+        .agg(list_by("slot").alias("slots"), list_by("weight", "slot").alias("weights"))
+    )
+    own_count = F.when(F.col("word") < F.col("other"), F.col("count_a")).otherwise(F.col("count_b"))
+    typical = top_k(contexts, ["word"], [F.desc("weight"), "other"], _SHOWN_CONTEXTS, "rank").groupBy("word")
+    described = profiles.join(
+        typical.agg(F.max(own_count).alias("word_count"), list_by("other", "rank").alias("contexts")), "word"
     )
     # Numbered commonest first, so that of two equally related words the commoner is suggested.
-    return materialize(profiles).orderBy(F.desc("word_count"), "word").withColumn("id", F.monotonically_increasing_id())
+    return materialize(described).orderBy(F.desc("word_count"), "word").withColumn(
+        "id", F.monotonically_increasing_id()
+    )
 
 
-def relate_words(profiles: DataFrame, k: int = 5, min_similarity: Fraction = Fraction(1, 4)) -> DataFrame:
-    """Each word's ``k`` most related words by Jaccard ``similarity`` of contexts, and the ``shared_contexts``."""
-    nearest = SimilarSets(profiles.select("id", F.col("contexts").alias("items")), min_similarity).nearest(k)
+def relate_words(profiles: DataFrame, k: int = 5, min_similarity: float = 0.25) -> DataFrame:
+    """Each word's ``k`` most related words by cosine ``similarity``, and the typical ``shared_contexts`` of both."""
+    nearest = nearest_by_cosine(profiles, _SLOTS, k, min_similarity)
     related = profiles.select("id", "word", "contexts").toDF("other", "related_word", "related_contexts")
-    return (
-        nearest.join(profiles, "id")
-        .join(related, "other")
-        .select(
-            "word",
-            "word_count",
-            F.col("rank").alias("related_rank"),
-            "related_word",
-            "similarity",
-            F.array_intersect("contexts", "related_contexts").alias("shared_contexts"),
-        )
+    return lookup_join(nearest.join(profiles, "id"), related, ["other"]).select(
+        "word",
+        "word_count",
+        F.col("rank").alias("related_rank"),
+        "related_word",
+        "similarity",
+        F.array_intersect("contexts", "related_contexts").alias("shared_contexts"),
     )
 
 

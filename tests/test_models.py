@@ -13,7 +13,7 @@ from broadsheet.models import categories, pickup, related_words, topics, volume
 from broadsheet.sources.articles import read_articles
 from broadsheet.storage.models import load_model
 from tests.plain_python import pick
-from tests.support import archive_of, article, assert_same_rows, column, rows_of, sql_rows
+from tests.support import archive_of, article, assert_same_rows, column, frame, rows_of, sql_rows
 
 
 def test_classifier_beats_the_keyword_rules_on_held_out_headlines(spark, data_dir, tmp_path):
@@ -145,3 +145,22 @@ def test_words_that_replace_each_other_are_found_related(spark, tmp_path):
     assert all(closest[word] == other and closest[other] == word for word, other in synonyms.items())
     stored = related_words.profile_table(spark, f"{tmp_path}/model").read()
     assert_same_rows(related_words.relate_words(stored), found)
+
+
+def test_words_are_related_through_contexts_beyond_their_most_typical(spark, tmp_path):
+    rows = [article(" ".join(f"lain{row}x{number}" for number in range(50))) for row in range(1000)]
+    for word in ("naik", "melonjak"):
+        company = {f"{word}{number}x": 12 for number in range(10)} | {f"umum{number}": 6 for number in range(60)}
+        rows += [article(f"{word} {other} {use}") for other, uses in company.items() for use in range(uses)]
+    found = related_words.build_thesaurus(archive_of(spark, tmp_path, rows), f"{tmp_path}/model")
+    closest = found.where("word = 'naik' AND related_rank = 1").first()
+    assert (closest.related_word, closest.shared_contexts) == ("melonjak", [])
+
+
+def test_pickup_learns_from_traits_however_many_commoner_ones_there_are(spark):
+    common = spark.range(2100).selectExpr(
+        "transform(sequence(0, 99), n -> 'common' || (id % 700 * 100 + n))", "id % 2 = 0"
+    )
+    rare = frame(spark, "traits array<string>, picked_up boolean", [(["lucky"], True), (["unlucky"], False)])
+    lucky, unlucky = pickup.score_pickup(rare, pickup.fit_pickup(rare.union(common))).collect()
+    assert lucky.score > unlucky.score + 0.001
