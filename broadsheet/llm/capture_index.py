@@ -68,9 +68,13 @@ def capture_histories(captures: DataFrame, shards: int | None = None, block_line
     lines = stored(captures.select(line.alias("line")))
 
     shards = shards or shuffle_partitions(captures.sparkSession)
-    blocks = lines.sortWithinPartitions("line").mapInArrow(partial(_cut_run, _splitters(lines, shards), block_lines), _BLOCKS)
+    blocks = lines.sortWithinPartitions("line").mapInArrow(
+        partial(_cut_run, _splitters(lines, shards), block_lines), _BLOCKS
+    )
     on_demand = blocks.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "after")
-    merged = stored(on_demand.mapInArrow(_merge_shards, "shard bigint, row bigint, url_key string, nth bigint, line string"))
+    merged = stored(
+        on_demand.mapInArrow(_merge_shards, "shard bigint, row bigint, url_key string, nth bigint, line string")
+    )
 
     parts = F.split("line", " ", 4)
     carried = F.when(F.col("url_key") == F.col("first_key"), F.col("captures_before")).otherwise(0)

@@ -71,7 +71,9 @@ def mix_sources(
     labelled = identities.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     shuffled = numbered(labelled, "source_number", [F.xxhash64("doc_id", F.lit(seed)), "doc_id"])
     in_blocks = shuffled.withColumn("block", F.expr(f"number div {block_documents}"))
-    placed = in_blocks.join(pfair_slots(docs.sparkSession, [*shares.values()], slots), ["source_number", "block"], "left")
+    placed = in_blocks.join(
+        pfair_slots(docs.sparkSession, [*shares.values()], slots), ["source_number", "block"], "left"
+    )
     position = (F.col("slot") * block_documents + F.col("number") % block_documents).alias("position")
     return placed.select("doc_id", "source", "target_weight", "block", "release", "deadline", "slot", position)
 

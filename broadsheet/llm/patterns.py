@@ -26,7 +26,9 @@ def plan_patterns(histogram: np.ndarray, depth: int = PATTERN_DEPTH) -> list[tup
     candidates = candidates[((histogram[candidates] > 0) | (candidates == 0)).all(axis=1)]
     repeats = fit_repeats(candidates, histogram)
     fitted = [(tuple(filter(None, candidates[i].tolist())), repeats[i] + 1e-6) for i in np.flatnonzero(repeats)]
-    plans = (_completed(fitted, histogram, rounding, fill) for rounding in (round, int) for fill in (_tightest, _longest))
+    plans = (
+        _completed(fitted, histogram, rounding, fill) for rounding in (round, int) for fill in (_tightest, _longest)
+    )
     return min(plans, key=lambda plan: sum(count for _, count in plan))
 
 

@@ -70,10 +70,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_size: int
     bucket_size = max(bucket_size, 2**max_distance)
     crowded, masks, buckets = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
     while masks:
-        steps = [{"mask": mask, "finer": finer} for mask in masks for finer in covering_masks(max_distance, mask)]
-        refined = crowded.join(F.broadcast(crowded.sparkSession.createDataFrame(pa.Table.from_pylist(steps))), "mask")
-        masked = F.col("fingerprint").bitwiseAND(F.col("finer"))
-        members = refined.select("fingerprint", F.col("finer").alias("mask"), masked.alias("masked"))
+        finer = F.create_map(*(F.lit(part) for mask in masks for part in (mask, covering_masks(max_distance, mask))))
+        members = crowded.withColumn("mask", F.explode(finer.cast("map<bigint, array<bigint>>")[F.col("mask")]))
+        members = members.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
         if buckets:
             # Different masks can be refined to the same one.
             members = members.distinct()
@@ -137,7 +136,9 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     def first(key: str) -> Column:
         return F.min_by(key, F.struct(F.col(key)["doc_id"].isNull(), key)).alias("leader")
 
-    prints = stored(docs.select(document_key().alias("key"), simhash(F.col("text"), shingle_words).alias("fingerprint")))
+    prints = stored(
+        docs.select(document_key().alias("key"), simhash(F.col("text"), shingle_words).alias("fingerprint"))
+    )
     classes = stored(prints.groupBy("fingerprint").agg(first("key"), F.count("*").alias("copies")))
     components = connected_components(spanning_links(classes, max_distance)).withColumnRenamed("node", "fingerprint")
     related = classes.join(components, "fingerprint", "left").where("copies > 1 or component is not null")

@@ -82,7 +82,9 @@ def write_archives(
         lines = records.withColumn("record", F.col("record").cast("string"))
         lines.write.partitionBy("volume").text(staging.path, compression="none", lineSep="\0")
         volumes = files.visible_names(spark, staging.path)
-        parts = [f"{volume}/{name}" for volume in volumes for name in files.visible_names(spark, f"{staging.path}/{volume}")]
+        parts = [
+            f"{volume}/{name}" for volume in volumes for name in files.visible_names(spark, f"{staging.path}/{volume}")
+        ]
         files.make_folder(spark, f"{staging.path}/named")
         for number, part in enumerate(parts):
             staging.publish(f"{staging.path}/named/pages-{number:07d}.warc.gz", part)

@@ -37,7 +37,9 @@ def plain_identifier(labelled):
 
     def word_scores(word):
         for kind in BACKOFF:
-            if known := [item for item in features(word, kind) if any(item in tally for tally in counts[kind].values())]:
+            if known := [
+                item for item in features(word, kind) if any(item in tally for tally in counts[kind].values())
+            ]:
                 return {
                     language: sum(math.log(tally[item] / sizes[kind, language] or 1e-8) for item in known) / len(known)
                     for language, tally in counts[kind].items()

@@ -19,7 +19,9 @@ def corpus():
     chance = random.Random(0)
     footer = prose(chance, 8)
     languages = {key: ["en", "de"][key % 2] for key in CLEAN}
-    bodies = {key: f"{prose(chance, 40, language)}\n{prose(chance, 40, language)}" for key, language in languages.items()}
+    bodies = {
+        key: f"{prose(chance, 40, language)}\n{prose(chance, 40, language)}" for key, language in languages.items()
+    }
     texts = {key: f"{body}\n{footer}" for key, body in bodies.items()}
     texts |= {NO_LETTERS: "1 2 3", OTHER_SCRIPT: "漢字 かな", COPY: texts[5], REFLOWED: bodies[6].replace("\n", " ")}
     sources = dict.fromkeys(range(45), "hot")

@@ -52,7 +52,9 @@ def test_hits_equal_brute_force(spark, layout):
 def test_fewer_candidates_than_wanted_and_scores_beyond_floating_point(spark):
     rows = [(0, [2.0**21 + 1 / 256, 1.0]), (1, [2.0**21 + 1 / 256, 0.0]), (2, [-3e38, 0.0]), (3, [3e38, 1.0])]
     table = embeddings(spark, rows)
-    assert unordered(search(build_index(table), table, k=5).collect()) == unordered(brute_force(rows, lambda _: True, 5))
+    assert unordered(
+        search(build_index(table), table, k=5).collect()
+    ) == unordered(brute_force(rows, lambda _: True, 5))
 
 
 def test_bounds_spare_most_annuli():

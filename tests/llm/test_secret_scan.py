@@ -110,9 +110,13 @@ def test_each_test_rejects_about_its_share_of_random_keys(spark, encoding, lengt
 def test_each_test_sees_its_own_kind_of_structure(spark):
     digits = random_key(random.Random(3), "hex", 128)
     runs, serial, symbols = evaluate(
-        spark, p_values, ["".join(sorted(digits, key=str.isdigit)), "".join(sorted(digits)), re.sub("[0-8]", "9", digits)]
+        spark,
+        p_values,
+        ["".join(sorted(digits, key=str.isdigit)), "".join(sorted(digits)), re.sub("[0-8]", "9", digits)],
     )
-    assert runs.runs < 1e-9 < 0.01 < runs.symbols and serial.serial < 1e-9 and symbols.symbols < 1e-9 < 0.01 < symbols.runs
+    assert runs.runs < 1e-9 < 0.01 < runs.symbols
+    assert serial.serial < 1e-9
+    assert symbols.symbols < 1e-9 < 0.01 < symbols.runs
     spelled = ["0123", "00ff", "A2Z7", "word", "Word", "a+b", "a_b", "a+_"]
     names = ["decimal", "hex", "base32", "base62", "base62", "base64", "base64url", None]
     assert evaluate(spark, lambda value: inferred_encoding(value)["name"], spelled) == names

@@ -31,7 +31,9 @@ def plain_groups(rows):
     group_of = {value: group for group in components(close_pairs([value for _, value in prints], 2)) for value in group}
 
     def smallest_id(value):
-        return min((key for key, other in prints if key is not None and other in group_of.get(value, [value])), default=None)
+        return min(
+            (key for key, other in prints if key is not None and other in group_of.get(value, [value])), default=None
+        )
 
     return [(key, value, smallest_id(value)) for key, value in prints]
 
@@ -68,7 +70,9 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, bucket_size
 
 
 def test_groups_equal_those_of_all_pairs(spark, corpus, either_scale):
-    found = [(key, value % 2**64, group) for key, value, group in near_duplicate_groups(documents(spark, corpus)).collect()]
+    found = [
+        (key, value % 2**64, group) for key, value, group in near_duplicate_groups(documents(spark, corpus)).collect()
+    ]
     assert unordered(found) == unordered(plain_groups(corpus))
     assert len({group for *_, group in found}) < len({value for _, value, _ in found}) - 10
 

@@ -23,7 +23,9 @@ RECORD = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_t
 
 
 def pages_frame(spark, rows):
-    return with_clashing_columns(frame(spark, "page_id long, url string, html string, time timestamp", rows).repartition(3))
+    return with_clashing_columns(
+        frame(spark, "page_id long, url string, html string, time timestamp", rows).repartition(3)
+    )
 
 
 def expected_records(pages):
