@@ -62,9 +62,10 @@ def build_index(
     padded with zeros. Repeated rows are each indexed.
     """
     vectors = _whole_vectors(embeddings, scale)
-    dimensions = vectors.select(F.max(F.size("vector"))).first()[0] or 1
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vector").limit(sample_size).toArrow()
-    points = _k_means(_matrix(sample["vector"], dimensions), pivots)
+    count, dimensions = vectors.select(F.count("*"), F.max(F.size("vector"))).first()
+    drawn = vectors.sample(min(sample_size / max(count, 1), 1.0), seed=0)
+    sample = drawn.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+    points = _k_means(_matrix(sample["vector"], dimensions or 1), pivots)
     entries = stored(_with_nearest_pivot(vectors, points))
 
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
@@ -89,7 +90,9 @@ def search(index: PivotIndex, queries: DataFrame, k: int, annulus_vectors: int =
     cells = F.lit(index.pivots.cells.clip(1).tolist())[F.col("pivot")]
     entries = index.entries.withColumn("cell", F.pmod(F.xxhash64("serial"), cells))
     entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = asked.withColumns({"cell": F.pmod(F.xxhash64("query_id"), cells), "block": F.pmod(F.hash("query_id"), blocks)})
+    asked = asked.withColumns(
+        {"cell": F.pmod(F.xxhash64("query_id"), cells), "block": F.pmod(F.hash("query_id"), blocks)}
+    )
 
     def visit(visits: DataFrame) -> DataFrame:
         points, key = index.pivots.points, ["pivot", "cell", "block"]
@@ -109,7 +112,9 @@ def search(index: PivotIndex, queries: DataFrame, k: int, annulus_vectors: int =
         .where(F.struct("pivot", "cell") != F.col("home"))
     )
     hits = at_home.union(visit(away.select("pivot", "cell", "block", "query_id", "vector", "floor")))
-    return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    return top_k(
+        hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank"
+    ).select("query_id", "rank", "vec_id", "score")
 
 
 def _whole_vectors(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -145,7 +150,9 @@ def _k_means(sample: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
 
 def _with_nearest_pivot(vectors: DataFrame, points: np.ndarray) -> DataFrame:
     schema = "vec_id bigint, vector array<double>, pivot bigint, distance double"
-    return vectors.mapInArrow(partial(_key_vectors, points), schema).withColumn("serial", F.monotonically_increasing_id())
+    return vectors.mapInArrow(partial(_key_vectors, points), schema).withColumn(
+        "serial", F.monotonically_increasing_id()
+    )
 
 
 def _key_vectors(points: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
