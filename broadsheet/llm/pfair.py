@@ -51,7 +51,7 @@ class Timetable:
 
 
 def pfair_slots(spark: SparkSession, shares: Sequence[int], slots: int, stretch: int = STRETCH_SLOTS) -> DataFrame:
-    """For each ``slot`` below ``slots``, the ``source_number`` and ``block`` in it, its ``release`` and ``deadline``."""
+    """Per ``slot`` below ``slots``, the ``source_number`` and ``block`` in it, its ``release`` and ``deadline``."""
     timetable = Timetable(shares)
     stretches = spark.range(0, slots, stretch).select(
         F.col("id").alias("start"), F.least(F.col("id") + stretch, F.lit(slots)).alias("end")
@@ -64,7 +64,9 @@ def pfair_slots(spark: SparkSession, shares: Sequence[int], slots: int, stretch:
     # A stretch is a tiny row and much work, so the number of tasks cannot be left to their size in bytes.
     tasks = min(slots // stretch + 1, 4 * spark.sparkContext.defaultParallelism)
     schema = "slot long, source_number long, block long, release long, deadline long"
-    return prepared.repartition(tasks, F.xxhash64("start")).mapInArrow(partial(_play, timetable), schema)
+    played = prepared.repartition(tasks, F.xxhash64("start")).mapInArrow(partial(_play, timetable), schema)
+    # For the same reason Spark would take the slots for small, and broadcast them in a join.
+    return played.hint("merge")
 
 
 def _least_rooms(timetable: Timetable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
