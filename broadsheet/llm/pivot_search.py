@@ -73,7 +73,7 @@ def build_index(
     spreads = entries.groupBy("pivot").agg(F.count("*"), F.min("distance"), F.max("distance"), F.max(norm))
     for pivot, *spread in spreads.collect():
         measures[pivot] = spread
-    cell_vectors = max(cell_components // dimensions, 1)
+    cell_vectors = max(cell_components // points.shape[1], 1)
     cells = np.ceil(measures[:, 0] / cell_vectors).astype(np.int64)
     return PivotIndex(entries, _Pivots(points, cells, *measures[:, 1:].T), scale, cell_vectors)
 
