@@ -128,8 +128,11 @@ def test_query_digests_the_spans_and_leaves_clean_documents_alone(spark, data_di
         spans = known_shapes(doc["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in RULES]
-        assert list(found[doc["doc_id"]])[1:6] == [*counts, hashlib.sha256(listed.encode()).hexdigest(), listed]
-    assert any(row.spans for row in found.values())
+        row = found[doc["doc_id"]]
+        assert list(row)[1:5] == [*counts, hashlib.sha256(listed.encode()).hexdigest()]
+        # The only random strings in the sample are its hexadecimal tokens.
+        assert re.sub(r"(hex(:\d+:\d+)),random\2", r"\1", row.spans) == listed
+    assert sum(row.n_random for row in found.values()) > 0.9 * sum(row.n_hex for row in found.values())
 
 
 def test_empty_table(spark):
