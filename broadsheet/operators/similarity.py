@@ -93,9 +93,8 @@ class SimilarSets:
         if self._crowds is not None:
             layered._crowds = per_span(self._crowds).withColumn("signature", F.xxhash64("signature", "at"))
         links = union_all([links.where("at_a = at_b"), layered._verified(layered._crowd_neighbours(2))])
-        return layered._clusters(links).selectExpr(
-            f"id div {len(spans)} AS id", f"id % {len(spans)} AS span", "cluster"
-        )
+        clusters = layered._clusters(links)
+        return clusters.selectExpr(f"id div {len(spans)} AS id", f"id % {len(spans)} AS span", "cluster")
 
     def nearest(self, k: int) -> DataFrame:
         """Each ``id`` with its ``k`` most similar ``other`` sets, their ``similarity`` and ``rank``.
@@ -130,10 +129,8 @@ class SimilarSets:
         tried, step = 0, k + 1
         while True:
             links = materialize_as_table(links.distinct())
-            lowest = top_k(
-                self._crowds, ["signature", "size", "spare"], ["id"], step, "place"
-            ).where(f"place > {tried}")
-            offers = lowest.select("signature", F.struct("id", "size", "spare").alias("y"))
+            lowest = top_k(self._crowds, ["signature", "size", "spare"], ["id"], step, "place")
+            offers = lowest.where(f"place > {tried}").select("signature", F.struct("id", "size", "spare").alias("y"))
             placed = self._crowds.join(_last_places(links, k), "id")
             seekers = placed.select("signature", F.struct("id", "size", "spare", "similarity", "other").alias("x"))
             could_win = (F.col("y.id") < F.col("x.other")) & (_possible_similarity() >= F.col("x.similarity"))

@@ -69,9 +69,12 @@ def flag_volume(articles: DataFrame, history_days: int = 14, threshold: float =
     hour = F.col("hour")
     busy = dated(articles).groupBy("channel", hour_number("fetched_ts").alias("busy_hour")).count()
     following = F.lead("busy_hour").over(Window.partitionBy("channel").orderBy("busy_hour"))
+    # A gap is filled in stretches, so that one stray date in a far century makes no huge array.
+    stretch = 10_000
     hours = (
         busy.withColumn("until", F.coalesce(following - 1, "busy_hour"))
-        .withColumn("hour", F.explode(F.sequence("busy_hour", "until")))
+        .withColumn("hour", F.explode(F.sequence("busy_hour", "until", F.lit(stretch))))
+        .withColumn("hour", F.explode(F.sequence(hour, F.least("until", hour + stretch - 1))))
         .withColumn("article_count", F.when(hour == F.col("busy_hour"), F.col("count")).otherwise(0))
     )
     same_hour = Window.partitionBy("channel", F.pmod(hour, F.lit(24))).orderBy(hour).rowsBetween(-history_days, -1)
