@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import whole_text
+from broadsheet.llm.frames import stored, whole_text
 from broadsheet.llm.words import code_points, in_chunks, split_words, stretches, sums_between
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.skew import lookup_join
@@ -111,13 +111,17 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 1000, max_chars
     teach nothing, and copies count once.
     """
     texts = labelled.select("lang", whole_text().alias("text")).where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    texts = texts.withColumn("draw", F.xxhash64("text"))
-    share = max_chars / max(labelled.select(F.count_distinct("lang")).first()[0], 1)
-    sizes = texts.groupBy("lang", "draw").agg(F.max(F.length("text")).alias("chars"))
+    texts = texts.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    # The scan lets about twice as many pass as are wanted, so no language comes to one task whole.
+    cut = F.greatest(F.min("draw"), 2 * texts_per_language / F.approx_count_distinct("draw"))
+    cuts = stored(texts.groupBy("lang").agg(cut.alias("cut"), F.count("*").alias("rows")))
+    drawn = stored(lookup_join(texts, cuts, ["lang"], size="rows").where("draw <= cut").distinct())
+
+    sizes = drawn.select("lang", "draw", F.length("text").alias("chars"))
+    sizes = top_k(sizes, ["lang"], ["draw"], texts_per_language, "place")
     chars_before = F.sum("chars").over(Window.partitionBy("lang").orderBy("draw")) - F.col("chars")
-    drawn = top_k(sizes, ["lang"], ["draw"], texts_per_language, "place").withColumn("before", chars_before)
-    chosen = drawn.where(F.col("before") < share).select("lang", "draw")
-    sample = lookup_join(texts, chosen, ["lang", "draw"], "left_semi").select("lang", "text").distinct()
+    chosen = sizes.withColumn("before", chars_before).where(F.col("before") < max_chars / max(cuts.count(), 1))
+    sample = drawn.join(chosen, ["lang", "draw"], "left_semi").select("lang", "text")
 
     counted = sample.mapInArrow(_count_features, "lang string, kind int, feature bigint, count bigint")
     counts = counted.groupBy("lang", "kind", "feature").agg(F.sum("count").alias("count")).toArrow()
