@@ -13,25 +13,34 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import document_key, let, stored
-from broadsheet.operators.rows import with_computed
-from broadsheet.operators.skew import heavy_key_test, lookup_join
-from broadsheet.session import shuffle_partitions
+from broadsheet.functions.binding import let
+from broadsheet.functions.numbers import ceil_div, floor_div
+from broadsheet.llm.frames import document_key, stored
+from broadsheet.operators.rows import union_all, with_computed
+from broadsheet.operators.skew import broadcast_if_small, lookup_join, spread_join
+from broadsheet.session import session_settings, shuffle_partitions
 
 THRESHOLD = 0.8
 
 # Words are counted by hash in this many counters. A shared counter can cost work but never a match, as the
 # filters are exact under any order that all lines agree on.
-_COUNTERS = 2**20
-_COUNTERS_PER_PAGE = 2**10
+_COUNTERS = 2**18
 
 # A word's count is kept in one byte, as a level that rises by this much with each doubling.
 _LEVELS_PER_DOUBLING = 3
 _TOP_LEVEL = 127
 
-# Lines are paired on words counted over 2 ** this times only in joins that split heavy keys.
+# Lines are paired on words that over 2 ** this of them have only in joins that split heavy keys.
 _HOT_DOUBLINGS = 19
 
+# Spark compiles plain expressions but interprets lambdas, so what is done to each word is spelled out for the
+# first words of a line.
+_SPELLED_OUT = 64
+
+# More suspects than the first number on one token are a crowd, which is lined up in queues of about the second.
+_CROWD, _QUEUE = 8, 256
+
+_SUBQUERIES_IN_LAMBDAS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 _BITMAPS = ("bitmap_0", "bitmap_1")
 _OUTLINE = ("size", *_BITMAPS)
 
@@ -67,9 +76,8 @@ def _has_words(line: Column) -> Column:
 
 def _pieces(line: Column) -> Column:
     """The words of a line, repeats and empty strings included. Splitting at one character needs no regex."""
-    for blank in "\t\r":
-        line = F.replace(line, F.lit(blank), F.lit(" "))
-    return F.split(F.lower(line), " ")
+    spaced = F.when(line.contains("\t") | line.contains("\r"), F.regexp_replace(line, "[\t\r]", " ")).otherwise(line)
+    return F.split(F.lower(spaced), " ")
 
 
 def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
@@ -78,11 +86,16 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("the threshold must be above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(document_key().alias("key"), "text")
-    signatures = _signatures(texts, similarity)
-    originals = lookup_join(signatures.select("id", "place"), _echoes(texts, signatures, similarity), ["id"], "left_anti")
-    kept = originals.groupBy("place.key").agg(F.collect_list("place.number").alias("kept"))
-
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row")).join(kept, "key", "left")
+    # The table of counters reaches a lambda as an uncorrelated subquery, which Spark accepts only when asked to.
+    with session_settings(docs.sparkSession, {_SUBQUERIES_IN_LAMBDAS: "true"}):
+        signatures = _signatures(texts, similarity)
+    echoes = _echoes(texts, signatures, similarity)
+    originals = lookup_join(signatures.select("id", "place"), echoes, ["id"], "left_anti")
+    # Sorting by a number first is much cheaper than sorting by a struct alone.
+    kept = originals.groupBy("place.key.text_hash", "place.key").agg(F.collect_list("place.number").alias("kept"))
+
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    rows = rows.select("key.text_hash", "*").join(kept, ["text_hash", "key"], "left")
     rows = with_computed(rows, "lines", F.coalesce(_lines("row.text"), F.array()))
     with_words = F.array_compact(F.transform("lines", lambda line, number: F.when(_has_words(line), number)))
     rows = with_computed(rows, "removed_lines", F.array_except(with_words, F.coalesce("kept", F.array())))
@@ -91,61 +104,60 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     return rows.withColumns({"text": F.when(F.col("row.text").isNotNull(), text), "n_lines": F.size("lines")})
 
 
-def _counter(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(_COUNTERS - 1).cast("int")
+def _frequency_levels(lines: DataFrame) -> Column:
+    """An array that holds, in the top byte of each counter's element, how many lines have its words."""
+    uses = lines.select(F.explode("hashes").alias("hash")).groupBy(F.col("hash").bitwiseAND(_COUNTERS - 1)).count()
+    every_counter = lines.sparkSession.range(_COUNTERS).withColumn("count", F.lit(1))
+    counts = every_counter.union(uses).groupBy("id").agg(F.sum("count").alias("count"))
+    level = F.least(F.log2("count") * _LEVELS_PER_DOUBLING, F.lit(_TOP_LEVEL)).cast("long")
+    entries = F.sort_array(F.collect_list(F.shiftleft("id", 8) + level))
+    return counts.select(F.transform(entries, lambda entry: F.shiftleft(entry, 56))).scalar()
 
 
-def _frequency_levels(lines: DataFrame) -> Column:
-    """A literal of one byte per counter that tells how often the corpus uses the counter's words."""
-    counts = lines.select(F.explode(_pieces(F.col("line"))).alias("word")).groupBy(_counter(F.xxhash64("word"))).count()
-    level = F.least(F.log2("count") * _LEVELS_PER_DOUBLING, F.lit(_TOP_LEVEL)).cast("int")
-    pages = (
-        counts.toDF("counter", "count")
-        .groupBy(F.floor(F.col("counter") / _COUNTERS_PER_PAGE))
-        .agg(F.collect_list(F.col("counter") * 256 + level).alias("entries"))
-    )
-    levels = bytearray(_COUNTERS)
-    for page in pages.collect():
-        for entry in page.entries:
-            levels[entry // 256] = entry % 256
-    return F.lit(bytes(levels))
+def _each(items: str, expression: str) -> Column:
+    """SQL's ``transform``, with ``{0}`` for an element."""
+    head = ", ".join(expression.format(f"get({items}, {place})") for place in range(_SPELLED_OUT))
+    rest = f"transform(slice({items}, {_SPELLED_OUT + 1}, size({items})), item -> {expression.format('item')})"
+    return F.expr(f"concat(slice(array({head}), 1, size({items})), {rest})")
+
+
+def _xor_of_each(items: str, expression: str) -> Column:
+    """The exclusive or of a 64-bit expression over an array, with ``{0}`` for an element."""
+    terms = [f"nvl({expression.format(f'get({items}, {place})')}, 0L)" for place in range(_SPELLED_OUT)]
+    head = " ^ ".join(f"({' ^ '.join(terms[start::8])})" for start in range(8))
+    rest = f"slice({items}, {_SPELLED_OUT + 1}, size({items}))"
+    return F.expr(f"{head} ^ aggregate({rest}, 0L, (bits, item) -> bits ^ {expression.format('item')})")
+
+
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Per distinct line, its first ``place`` and the distinct 56-bit ``hashes`` of its words."""
+    lines = texts.select("key", F.posexplode(_lines("text")).alias("number", "line")).where(_has_words(F.col("line")))
+    split = lines.withColumns({"digest": F.unhex(F.sha1("line")), "words": _pieces(F.col("line"))})
+    hashed = "shiftrightunsigned(xxhash64({0}), 8)"
+    hashes = F.array_remove(F.array_distinct(_each("words", hashed)), F.expr(hashed.format("''")))
+    placed = F.struct(F.struct("key", "number").alias("place"), hashes.alias("hashes"))
+    return split.withColumn("line", placed).groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
 
 
 def _signatures(texts: DataFrame, similarity: Fraction) -> DataFrame:
     """Per distinct line, an ``id``, its first ``place``, its outline and the ``prefix`` of its rarest tokens.
 
     A token is a word's hash with the word's frequency level in the top byte, so that tokens sort by rarity.
+    Counting and signing read the same shuffle of hashed lines.
     """
-    lines = texts.select("key", F.posexplode(_lines("text")).alias("number", "line")).where(_has_words(F.col("line")))
+    lines = _distinct_lines(texts)
     levels = _frequency_levels(lines)
-
-    def token(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(levels, _counter(word_hash) + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    def bitmap(half: int) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            in_half = F.shiftright(word, 6).bitwiseAND(1).bitwiseXOR(half)
-            return bits.bitwiseXOR(F.call_function("shiftleft", in_half, word.bitwiseAND(63).cast("int")))
-
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
-
-    hashes = F.array_remove(F.transform(_pieces(F.col("line")), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-    tokenized = lines.select(
-        F.unhex(F.md5("line")).alias("digest"),
-        F.struct("key", "number").alias("place"),
-        F.sort_array(F.transform(F.array_distinct(hashes), token)).alias("tokens"),
-    )
-    size = F.size("tokens")
-    spare = F.floor(size.cast("long") * (1 - similarity).numerator / (1 - similarity).denominator).cast("int")
-    signature = F.struct(
-        "place",
-        size.alias("size"),
-        *(bitmap(half).alias(name) for half, name in enumerate(_BITMAPS)),
-        F.slice("tokens", 1, spare + 1).alias("prefix"),
+    # Spark sorts an array much faster once it knows that there is no null in it.
+    tokens = F.transform("hashes", lambda it: F.coalesce(levels[it.bitwiseAND(_COUNTERS - 1)].bitwiseOR(it), F.lit(0)))
+    size = F.size("hashes")
+    spare = floor_div(size.cast("long") * (1 - similarity).numerator, (1 - similarity).denominator).cast("int")
+    prefix = F.slice(F.sort_array(tokens), 1, spare + 1).alias("prefix")
+    bitmaps = (
+        _xor_of_each("hashes", f"shiftleft(shiftright({{0}}, 55) ^ {half}, int({{0}} & 63))").alias(name)
+        for half, name in enumerate(_BITMAPS)
     )
-    firsts = tokenized.select("digest", signature.alias("line")).groupBy("digest").agg(F.min("line").alias("line"))
-    return stored(firsts.select(F.monotonically_increasing_id().alias("id"), "line.*"))
+    signed = lines.select("place", size.alias("size"), *bitmaps, prefix)
+    return stored(signed.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _is_enough(overlap: Column, size: Column, other_size: Column, similarity: Fraction) -> Column:
@@ -164,60 +176,84 @@ def _may_match(one: str, other: str, similarity: Fraction) -> Column:
     remaining = F.least(size - F.col(f"{one}.position"), other_size - F.col(f"{other}.position"))
     differing = sum(F.bit_count(F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}"))) for name in _BITMAPS)
     by_bitmap = F.shiftright(size + other_size - differing, 1)
-    return _is_enough(remaining, size, other_size, similarity) & _is_enough(by_bitmap, size, other_size, similarity)
+    # The first test follows from the second, but it is cheaper and nearly always fails.
+    is_near = differing <= size * float((1 - similarity) / similarity) + 0.5
+    return is_near & _is_enough(F.least(remaining, by_bitmap), size, other_size, similarity)
+
+
+def _is_early(size: Column, position: Column, similarity: Fraction) -> Column:
+    """Whether a token can be the first in common with a line at least as long. In any match it is so for one line.
+
+    So lines of a template, which differ in their rarest words and then agree, never meet each other.
+    """
+    return _is_enough(size - position, size, size, similarity)
 
 
 def _live_postings(signatures: DataFrame, similarity: Fraction) -> DataFrame:
-    """The prefix tokens on which a line may match some other line, with the line's ``id``, ``place`` and outline.
+    """Each prefix ``token`` on which a line may match another, with its ``position`` and the line's id and outline.
 
-    A semi-join stops at the first possible partner, so a crowd of near copies costs no pairs.
+    One semi-join finds the longer lines of such pairs, and a second their partners. A semi-join stops at the
+    first possible partner, so a crowd of near copies costs no pairs.
     """
     postings = signatures.select("id", *_OUTLINE, F.posexplode("prefix").alias("position", "token"))
     is_hot = F.shiftright("token", 56) > _HOT_DOUBLINGS * _LEVELS_PER_DOUBLING
-    ordinary = postings.where(~is_hot)
-    partners = _may_match("a", "b", similarity) & (F.col("a.token") == F.col("b.token")) & (F.col("a.id") != F.col("b.id"))
-    live = ordinary.alias("a").join(ordinary.alias("b"), partners, "left_semi").union(postings.where(is_hot))
-    return stored(lookup_join(signatures.select("id", "place"), stored(live), ["id"]))
+    is_early = _is_early(F.col("size"), F.col("position"), similarity)
+    is_longer = F.struct("long.size", "long.id") > F.struct("short.size", "short.id")
+    meets = (F.col("long.token") == F.col("short.token")) & _may_match("long", "short", similarity) & is_longer
 
+    # Early postings are picked out after the shuffle, so that both sides of the join share it.
+    dealt = with_computed(postings.where(~is_hot).repartition("token"), "is_early", is_early)
+    longer = dealt.alias("long").join(dealt.where("is_early").alias("short").hint("merge"), meets, "left_semi")
+    longer = stored(longer.drop("is_early"))
+    early = postings.where(~is_hot & is_early).alias("short")
+    shorter = early.join(broadcast_if_small(longer).alias("long"), meets, "left_semi")
+    return stored(union_all([longer, shorter, postings.where(is_hot)]).distinct())
 
-def _words_of(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``id`` and the set of ``words`` of each line that has postings."""
-    wanted = postings.groupBy("place.key").agg(F.collect_set(F.struct("id", "place.number")).alias("wanted"))
 
-    def with_words(lines: Column) -> Column:
-        def entry(line: Column) -> Column:
-            words = F.array_remove(F.array_distinct(_pieces(lines[line["number"]])), "")
-            return F.struct(line["id"].alias("id"), words.alias("words"))
+def _suspects(texts: DataFrame, signatures: DataFrame, live: DataFrame) -> DataFrame:
+    """The ``id``, ``place`` and text, as ``line``, of each line that has live postings."""
+    wanted = lookup_join(signatures, live.select("id").distinct(), ["id"], "left_semi")
 
-        return F.transform("wanted", entry)
+    def picked(lines: Column) -> Column:
+        return F.transform("wanted", lambda it: it.withField("line", lines[it["place"]["number"]]))
 
-    found = lookup_join(texts, wanted, ["key"]).dropDuplicates(["key"])
-    return stored(found.select(F.inline(let(_lines("text"), with_words))))
+    per_document = wanted.groupBy("place.key").agg(F.collect_list(F.struct("id", "place")).alias("wanted"))
+    found = lookup_join(texts, per_document, ["key"]).select(F.inline(let(_lines("text"), picked)))
+    return stored(found.dropDuplicates(["id"]))
 
 
 def _echoes(texts: DataFrame, signatures: DataFrame, similarity: Fraction) -> DataFrame:
     """The ``id`` of each distinct line that is similar to an earlier one.
 
-    One match settles a line. Each line first tries the first and the previous line on each of its tokens, which
-    settles crowds of near copies; only the lines left over meet all earlier lines on their tokens.
+    One match settles a line. In a crowd, each line first tries the first and the previous line of its queue,
+    which settles near copies; only the lines left over meet all earlier lines on their tokens.
     """
-    postings = _live_postings(signatures, similarity)
-    words = _words_of(texts, postings)
-    lines = postings.select("token", F.struct("id", "place", "position", *_OUTLINE).alias("later"))
+    live = _live_postings(signatures, similarity)
+    suspects = _suspects(texts, signatures, live)
+    posting = F.struct("id", "place", "position", *_OUTLINE)
+    postings = live.join(suspects.select("id", "place"), "id").select("token", posting.alias("later"))
 
     def verified(meetings: DataFrame) -> DataFrame:
+        def is_similar(sets: Column) -> Column:
+            overlap = F.size(F.array_intersect(sets[0], sets[1]))
+            return let(overlap, lambda shared: _is_enough(shared, F.size(sets[0]), F.size(sets[1]), similarity))
+
         possible = _may_match("later", "earlier", similarity) & (F.col("earlier.place") < F.col("later.place"))
         pairs = meetings.where(possible).select("later.id", F.col("earlier.id").alias("other")).distinct()
-        pairs = pairs.join(words, "id").join(words.toDF("other", "other_words"), "other")
-        overlap = F.size(F.array_intersect("words", "other_words"))
-        matches = pairs.where(let(overlap, lambda n: _is_enough(n, F.size("words"), F.size("other_words"), similarity)))
-        return matches.select("id").distinct()
-
-    is_heavy = heavy_key_test(postings, ["token"])
-    salts = F.lit(1) if is_heavy is None else F.when(is_heavy, shuffle_partitions(texts.sparkSession)).otherwise(1)
-    queue = Window.partitionBy("token", F.pmod(F.hash("later.place", "token"), salts)).orderBy("later.place")
-    neighbours = lines.withColumn("earlier", F.array(F.first("later").over(queue), F.lag("later").over(queue)))
+        lines = suspects.select("id", "line")
+        pairs = pairs.join(lines.toDF("other", "other_line"), "other").join(lines, "id")
+        sets = F.array(*(F.array_remove(F.array_distinct(_pieces(F.col(name))), "") for name in ("line", "other_line")))
+        return pairs.where(let(sets, is_similar)).select("id").distinct()
+
+    crowds = postings.groupBy("token").count().where(F.col("count") > _CROWD)
+    queues = F.least(ceil_div(F.col("count"), _QUEUE), F.lit(shuffle_partitions(texts.sparkSession)))
+    queue = Window.partitionBy("token", F.pmod(F.hash("later.place", "token"), queues)).orderBy("later.place")
+    ahead = F.array(F.first("later").over(queue), F.lag("later").over(queue))
+    neighbours = lookup_join(postings, crowds, ["token"], size="count").withColumn("earlier", ahead)
     settled = stored(verified(neighbours.withColumn("earlier", F.explode("earlier"))))
 
-    left_over = lines.join(settled, F.col("later.id") == F.col("id"), "left_anti")
-    return settled.union(verified(lookup_join(lines.toDF("token", "earlier"), left_over, ["token"])))
+    is_early = _is_early(F.col("later.size"), F.col("later.position"), similarity)
+    offered = postings.withColumn("is_early", is_early).withColumnRenamed("later", "earlier")
+    left_over = postings.join(settled, F.col("later.id") == F.col("id"), "left_anti")
+    seeking = left_over.withColumn("is_early", F.explode(F.array_distinct(F.array(F.lit(True), ~is_early))))
+    return settled.union(verified(spread_join(offered, seeking, ["token", "is_early"])))
