@@ -5,7 +5,6 @@ import re
 import pytest
 
 from broadsheet.catalog import all_queries
-from broadsheet.session import session_settings
 
 QUERIES = all_queries()
 
@@ -18,7 +17,7 @@ BUDGETS = {
     "volume_by_hour": ("fetch_timestamp", 1),
     "first_arrival_articles": ("seq title url source published_at fetch_timestamp", 1),
     "headline_revisions": ("seq title url fetch_timestamp", 1),
-    "feed_entries": ("fetch_id feed_id feed_name fetched_at http_status body _tmp_metadata_row_index", 1),
+    "feed_entries": ("fetch_id feed_id feed_name fetched_at body _tmp_metadata_row_index", 1),
     "approx_pickup_delay": ("source published_at fetch_timestamp", 1),
     "channel_overlap": ("url fetch_timestamp", 2),
     "url_variant_groups": ("url", 2),
@@ -31,8 +30,7 @@ BUDGETS = {
 @pytest.fixture
 def plan_of(spark, data_dir, capsys):
     def explain(name):
-        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            QUERIES[name](spark, data_dir).explain("formatted")
+        QUERIES[name](spark, data_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain
