@@ -103,15 +103,17 @@ def fit_masked_model(
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Per row of ``docs``, its ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
+    """Per row of ``docs``, its ``doc_id``, ``n_tokens``, ``n_words``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     The likelihood is the sum of the natural logarithms of all tokens' conditional probabilities, and the
-    perplexity is ``exp(-log_likelihood / n_tokens)``, so lower means more typical. A token that the model has
-    never seen counts as seen once. A text that is null or has no token has likelihood 0 and null perplexity.
-    Repeated rows each get their row.
+    perplexity is ``exp(-log_likelihood / n_words)``, so lower means more typical. Only runs of letters count as
+    words, or a text would gain from every predictable sign strewn over it.
+
+    A token that the model has never seen counts as seen once. A text that is null or has no token has
+    likelihood 0, and one without words has null perplexity. Repeated rows each get their row.
     """
     score = partial(_score, model.coding, model.weights, model.class_sizes)
-    schema = "doc_id bigint, n_tokens bigint, known_part double, rare array<string>"
+    schema = "doc_id bigint, n_tokens bigint, n_words bigint, known_part double, rare array<string>"
     scored = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(score, schema)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
     # No rare token is a heavy key: it is used less often than each of the many common ones.
@@ -121,8 +123,9 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.join(rare_parts, "row", "left").select(
         "doc_id",
         "n_tokens",
+        "n_words",
         likelihood.alias("log_likelihood"),
-        F.exp(F.try_divide(-likelihood, "n_tokens")).alias("pseudo_perplexity"),
+        F.exp(F.try_divide(-likelihood, "n_words")).alias("pseudo_perplexity"),
     )
 
 
@@ -183,12 +186,14 @@ def _score(
         for start in range(0, len(target), _BATCH_TOKENS):
             part = slice(start, start + _BATCH_TOKENS)
             terms[part] += network.log_probabilities(context[part], target[part])
+        is_word = pc.match_substring_regex(words.vocabulary, r"^\pL").to_numpy(zero_copy_only=False)
         rare = np.flatnonzero((ranks < 0)[words.index])
         rare_tokens = words.vocabulary.take(words.index[rare]).cast("string")
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": np.diff(words.bounds),
+                "n_words": sums_between(is_word[words.index], words.bounds).astype(np.int64),
                 "known_part": sums_between(terms, words.bounds),
                 "rare": pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), rare_tokens),
             }

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from statistics import median
 
 import numpy as np
 import pyarrow as pa
@@ -72,11 +73,14 @@ def test_scores_are_sums_over_all_tokens_with_counts_of_the_whole_corpus(spark,
         return (WindowNetwork(SMALL, model.weights).log_probabilities(context, target) + np.log(in_class)).sum()
 
     rows = [*corpus[595:], (2000, "one neverseen three")]
-    expected = sorted((key or -1, len(tokens(text)), likelihood(text) if tokens(text) else 0) for key, text in rows)
+    expected = sorted(
+        (key or -1, len(tokens(text)), sum(map(str.isalpha, tokens(text))), likelihood(text) if tokens(text) else 0)
+        for key, text in rows
+    )
     found = score_documents(documents(spark, rows), model).collect()
-    assert sorted((row[0] or -1, *row[1:3]) for row in found) == [pytest.approx(row, rel=1e-4) for row in expected]
+    assert sorted((row[0] or -1, *row[1:4]) for row in found) == [pytest.approx(row, rel=1e-4) for row in expected]
     for row in found:
-        wanted = pytest.approx(math.exp(-row.log_likelihood / row.n_tokens)) if row.n_tokens else None
+        wanted = pytest.approx(math.exp(-row.log_likelihood / row.n_words)) if row.n_words else None
         assert row.pseudo_perplexity == wanted
 
 
@@ -90,11 +94,14 @@ def test_context_on_both_sides_is_learned_and_the_token_itself_is_hidden(spark,
     assert [(context[place] == context[5 + place]).all() for place in range(5)] == [False, False, True, False, False]
 
 
-def test_query_scores_whole_documents(spark, tiny_dir):
-    found = {row.doc_id: row for row in pseudo_likelihood_scores(spark, tiny_dir).collect()}
-    sizes = {doc["doc_id"]: len(tokens(doc["text"])) for doc in table_rows(tiny_dir, "documents")}
+def test_query_scores_whole_documents_and_junk_worst(spark, data_dir):
+    found = {row.doc_id: row for row in pseudo_likelihood_scores(spark, data_dir).collect()}
+    sizes = {doc["doc_id"]: len(tokens(doc["text"])) for doc in table_rows(data_dir, "documents")}
     assert {key: row.n_tokens for key, row in found.items()} == sizes
     assert all(row.log_likelihood < 0 for row in found.values())
+    labels = table_rows(data_dir, "labels")
+    junk, good = ([found[row["doc_id"]].pseudo_perplexity for row in labels if row["quality"] == q] for q in (0, 1))
+    assert median(junk) > 1.5 * median(good)
 
 
 def test_empty_table(spark):
