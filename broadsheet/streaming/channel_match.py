@@ -89,4 +89,4 @@ class ChannelMatch(FirstDeliveryJob):
 
 def stream_channel_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both topics and pair the messages that carry the same URL within an hour."""
-    return ChannelMatch.replay(spark, data_dir)
+    return ChannelMatch.replay(spark, data_dir, max_disorder=timedelta(0))
