@@ -21,11 +21,14 @@ from broadsheet.llm.packing import pack_pieces
 from broadsheet.llm.queries import read_corpus_table
 from broadsheet.llm.simhash import drop_near_duplicates
 from broadsheet.llm.tokenizing import token_pieces
+from broadsheet.llm.words import CHUNK_BYTES
 from broadsheet.session import build_session
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those whose text is not clearly in one of them."""
+    # Whole texts cross to Python from here on. Small batches keep its workers lean and change no result.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", CHUNK_BYTES)
     return keep_identified(docs, fit_languages(docs))
 
 
