@@ -2,8 +2,8 @@
 
     spark-submit corpus_pipeline.py DATA OUT
 
-Every stage takes null values, repeated rows, an empty table and extra columns; what becomes of them is said
-with its operator in ``broadsheet.llm``. All stages but the last return the columns that they were given.
+Every stage reads whole texts of any length and turns an empty table into an empty one. All stages but the last
+return the columns that they were given, extra ones included.
 """
 
 from __future__ import annotations
@@ -26,29 +26,45 @@ from broadsheet.session import build_session
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those whose text is not clearly in one of them."""
+    """Learn the languages from the labelled documents, and drop those whose text is not clearly in one of them.
+
+    Texts that are null or have no letter go, and so does everything if no row has a ``lang``. Repeated rows stay.
+    """
     # Whole texts cross to Python from here on. Small batches keep its workers lean and change no result.
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", CHUNK_BYTES)
     return keep_identified(docs, fit_languages(docs))
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that resemble an earlier line, and documents of which no word is left; recount ``n_chars``."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Remove lines that resemble an earlier line, and documents of which no word is left; recount ``n_chars``.
+
+    Null and blank texts stay as they are. Repeated rows count as one document and are all kept or all dropped.
+    """
+    cleaned = drop_repeated_lines(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null and blank texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at their target weights, leaving out what a dominant source has beyond its share."""
+    """Interleave the sources at their target weights, leaving out what a dominant source has beyond its share.
+
+    Null is a source like any other, ties go to the first source by name, and repeated rows share one place.
+    """
     return mixed_documents(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return each piece of a document with its ids, their checksum and its place in a sequence."""
+    """Tokenize, and return each piece of a document with its ids, their checksum and its place in a sequence.
+
+    A null or empty text is one piece with just the closing id. Repeated rows are each packed.
+    """
     return pack_pieces(token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
