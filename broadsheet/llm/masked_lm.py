@@ -83,7 +83,7 @@ def fit_masked_model(
     texts = docs.select(whole_text().alias("text"))
     counted = texts.mapInArrow(_count_tokens, "token string, ending int, count bigint")
     vocabulary = stored(counted.groupBy("token", "ending").agg(F.sum("count").alias("count")))
-    top = vocabulary.orderBy(F.desc("count"), "token").limit(max(common_tokens, layout.inputs)).toArrow()
+    top = _commonest(vocabulary, max(common_tokens, layout.inputs))
     coding = _Coding(layout, top["token"].combine_chunks().cast(pa.large_string()), top["count"].to_numpy())
 
     class_sizes = np.ones(layout.classes)
@@ -129,6 +129,14 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     )
 
 
+def _commonest(vocabulary: DataFrame, wanted: int) -> pa.Table:
+    """The commonest tokens. A histogram first tells how common those are, so that tasks send few others."""
+    level = F.floor(8 * F.log2("count"))
+    histogram = dict(sorted(vocabulary.groupBy(level).count().collect(), reverse=True))
+    enough = next((least for least, tokens in zip(histogram, accumulate(histogram.values())) if tokens >= wanted), 0)
+    return vocabulary.where(level >= enough).orderBy(F.desc("count"), "token").limit(wanted).toArrow()
+
+
 def _endings(vocabulary: pa.Array) -> np.ndarray:
     """A hash of each token's last two bytes."""
     data, offsets = utf8_bytes(vocabulary)
