@@ -25,7 +25,7 @@ RULES = [
 
 def known_shapes(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in RULES
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -53,7 +53,7 @@ def test_known_shapes_are_located_in_code_points(spark):
     found = find_secrets(documents(spark, rows)).collect()
     shaped = [(row.doc_id, [span[:3] for span in row.spans if span.kind != "random"]) for row in found]
     assert unordered(shaped) == unordered((key, known_shapes(text)) for key, text in rows)
-    assert dict(shaped)[0][:2] == [("assign", 13, 37), ("hex", 13, 37)]
+    assert dict(shaped)[0][:2] == [("assign", 4, 37), ("hex", 13, 37)]
     assert not any(row.spans for row in found if row.doc_id not in range(len(texts)))
 
 
@@ -135,5 +135,13 @@ def test_query_digests_the_spans_and_leaves_clean_documents_alone(spark, data_di
     assert sum(row.n_random for row in found.values()) > 0.9 * sum(row.n_hex for row in found.values())
 
 
+def test_assignment_spans_its_whole_match_and_only_its_value_must_be_long(spark, tmp_path):
+    rows = [(1, "é password = '12345' secret: 123456 token=AKIA" + "Z" * 16)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:21:35,assign:36:62,access:42:62"
+    found = secret_spans(spark, str(tmp_path)).first()
+    assert found[:6] == (1, 2, 1, 0, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_empty_table(spark):
     assert find_secrets(documents(spark, [])).select(F.explode("spans")).isEmpty()
