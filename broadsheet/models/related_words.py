@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.aggregates import list_by
 from broadsheet.functions.text import TREND_WORDS, WordRule, fold_case
-from broadsheet.operators.components import both_ways, ordered_pairs
+from broadsheet.operators.components import ordered_pairs
+from broadsheet.operators.cooccurrence import partner_counts
 from broadsheet.operators.neighbours import nearest_by_cosine
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import with_computed
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.skew import fits_broadcast, lookup_join
 from broadsheet.sources.articles import read_articles, teaser
-from broadsheet.storage.scratch import materialize, scratch_folder
+from broadsheet.storage.scratch import materialize, materialize_as_table, scratch_folder
 from broadsheet.storage.versioned import VersionedTable
 
 _SLOTS = 1024
@@ -39,35 +40,50 @@ def learn_profiles(articles: DataFrame, reach: int = 4, min_count: int = 10, rul
     is added, with a pseudo-random sign, to one of a fixed number of slots (Weinberger et al., 2009).
     """
     texts = articles.select(F.explode(F.array("title", teaser())).alias("text")).select(fold_case("text").alias("text"))
-    sequences = materialize(with_computed(texts.distinct(), "words", rule.words("text")).drop("text"))
-    placed = sequences.select("words", F.posexplode("words").alias("pos", "a"))
-    vocabulary = materialize(placed.groupBy("a").count().where(F.col("count") >= min_count))
+    sequences = materialize_as_table(with_computed(texts.distinct(), "words", rule.words("text")).drop("text"))
+    word_total = sequences.agg(F.sum(F.size("words"))).first()[0] or 0
+    placed = sequences.select("words", F.posexplode("words").alias("pos", "word"))
+    frequent = placed.groupBy("word").agg(F.count("*").alias("word_count")).where(F.col("word_count") >= min_count)
+    # Numbered commonest first, so that of two equally related words the commoner is suggested.
+    vocabulary = materialize(
+        frequent.orderBy(F.desc("word_count"), "word").withColumn("node", F.monotonically_increasing_id())
+    )
 
-    neighbours = placed.select("a", F.explode(F.slice("words", F.col("pos") + 2, reach)).alias("b"))
-    pairs = ordered_pairs(neighbours).groupBy("a", "b").agg(F.count("*").alias("together"))
-    for side in ("a", "b"):
-        pairs = lookup_join(pairs, vocabulary.toDF(side, f"count_{side}"), [side], size=f"count_{side}")
-    by_chance = 2.0 * reach * F.col("count_a") * F.col("count_b") / sequences.agg(F.sum(F.size("words"))).scalar()
+    neighbours = placed.select("word", F.explode(F.slice("words", F.col("pos") + 2, reach))).toDF("a", "b")
+    pairs = partner_counts(_numbered_pairs(neighbours, vocabulary), reach * word_total)
+    pairs = lookup_join(pairs, vocabulary, ["node"], size="word_count")
+    pairs = lookup_join(pairs, vocabulary.toDF("context", "context_count", "other"), ["other"], size="context_count")
+    by_chance = 2.0 * reach * F.col("word_count") * F.col("context_count") / word_total
     together = F.col("together")
-    scored = pairs.where(together > by_chance).withColumn("weight", together * F.log(together / by_chance))
+    contexts = pairs.where(together > by_chance).withColumn("weight", together * F.log(together / by_chance))
 
-    contexts = both_ways(materialize(scored)).withColumnRenamed("node", "word")
-    sign = 1 - 2 * F.pmod(F.hash("other"), 2)
+    sign = 1 - 2 * F.pmod(F.hash("context"), 2)
     profiles = (
-        contexts.groupBy("word", F.pmod(F.xxhash64("other"), _SLOTS).cast("int").alias("slot"))
+        contexts.groupBy("node", F.pmod(F.xxhash64("context"), _SLOTS).cast("int").alias("slot"))
         .agg(F.sum(sign * F.sqrt("weight")).cast("float").alias("weight"))
-        .groupBy("word")
+        .groupBy("node")
         .agg(list_by("slot").alias("slots"), list_by("weight", "slot").alias("weights"))
     )
-    own_count = F.when(F.col("word") < F.col("other"), F.col("count_a")).otherwise(F.col("count_b"))
-    typical = top_k(contexts, ["word"], [F.desc("weight"), "other"], _SHOWN_CONTEXTS, "rank").groupBy("word")
-    described = profiles.join(
-        typical.agg(F.max(own_count).alias("word_count"), list_by("other", "rank").alias("contexts")), "word"
-    )
-    # Numbered commonest first, so that of two equally related words the commoner is suggested.
-    return materialize(described).orderBy(F.desc("word_count"), "word").withColumn(
-        "id", F.monotonically_increasing_id()
+    typical = (
+        top_k(contexts, ["node"], [F.desc("weight"), "context"], _SHOWN_CONTEXTS, "rank")
+        .groupBy("node", "word", "word_count")
+        .agg(list_by("context", "rank").alias("contexts"))
     )
+    described = profiles.join(typical, "node")
+    return described.select("word", "slots", "weights", "word_count", "contexts", F.col("node").alias("id"))
+
+
+def _numbered_pairs(neighbours: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The pairs of different words ``a``, ``b`` of the vocabulary as numbers, each seen ``together`` times."""
+    if fits_broadcast(vocabulary):
+        pairs = neighbours.where(F.col("a") != F.col("b")).withColumn("together", F.lit(1))
+    else:
+        # The joins will shuffle their rows, so each pair goes into them once.
+        pairs = ordered_pairs(neighbours).groupBy("a", "b").agg(F.count("*").alias("together"))
+    for side in ("a", "b"):
+        known = lookup_join(pairs, vocabulary.withColumnRenamed("word", side), [side], size="word_count")
+        pairs = known.withColumn(side, F.col("node")).select("a", "b", "together")
+    return pairs
 
 
 def relate_words(profiles: DataFrame, k: int = 5, min_similarity: float = 0.25) -> DataFrame:

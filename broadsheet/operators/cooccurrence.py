@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ _TILE_ITEMS = 128
 _BLOCK_OWNERS = 1_000
 _SHARD_ENTRIES = 400_000
 _SLAB_FEATURES = 2_048
+_CHUNK_PAIRS = 2_000_000
 
 
 def frequent_pairs(sets: DataFrame, keys: Sequence[str], min_count: int) -> DataFrame:
@@ -68,6 +70,45 @@ def item_pairs(sets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return firsts.select(*keys, "item_a", F.explode(partners).alias("item_b"))
 
 
+def partner_counts(pairs: DataFrame, expected_pairs: int) -> DataFrame:
+    """Each ``node`` with each ``other`` that it is paired with in either order, and their total count ``together``.
+
+    ``pairs`` has whole numbers ``a`` and ``b``, which differ, and ``together``. A task adds up a bounded chunk at a
+    time and shuffles one list per node, not one row per pair. The result is partitioned by ``node``, into as
+    many parts as ``expected_pairs`` call for, so grouping it by node needs no further shuffle.
+    """
+    chunk_pairs = _CHUNK_PAIRS
+
+    # Nested, so that they reach the executors by value and those need not import this package.
+    def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = keys.argsort()
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+    def listed(chunk: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
+        names, size = ends.dictionary, np.int64(len(ends.dictionary))
+        a, b = ends.indices.to_numpy().reshape(2, -1)
+        keys, counts = added_up(np.minimum(a, b) * size + np.maximum(a, b), chunk["together"].to_numpy())
+        keys, counts = added_up(np.concatenate([keys, keys % size * size + keys // size]), np.tile(counts, 2))
+        offsets = np.searchsorted(keys, np.arange(size + 1) * size).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in (names.take(keys % size), pa.array(counts))]
+        return pa.record_batch([names, *lists], ["node", "other", "together"])
+
+    def list_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            yield listed(pa.Table.from_batches([first, *islice(batches, chunk_pairs // max(first.num_rows, 1))]))
+
+    return (
+        pairs.select(*(F.col(name).cast("long") for name in ("a", "b", "together")))
+        .mapInArrow(list_in_chunks, "node bigint, other array<bigint>, together array<bigint>")
+        .repartition(max(shuffle_partitions(pairs.sparkSession), expected_pairs // chunk_pairs), "node")
+        .select("node", F.inline(F.arrays_zip("other", "together")))
+        .groupBy("node", "other")
+        .agg(F.sum("together").alias("together"))
+    )
+
+
 def profile_products(entries: DataFrame) -> DataFrame:
     """For owners ``owner_a < owner_b`` with a common feature: their ``shared`` features and ``dot`` product.
 

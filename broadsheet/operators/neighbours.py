@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators.ranking import top_k
 from broadsheet.session import shuffle_partitions
+from broadsheet.storage.scratch import materialize
 
 BLOCK_VECTORS = 8192
+_BLOCK_WEIGHTS = 2_000_000
 _SLAB_VECTORS = 512
 
 
@@ -22,18 +25,19 @@ def nearest_by_cosine(
 ) -> DataFrame:
     """Each ``id`` with its ``k`` most similar ``other`` vectors, their ``similarity`` to nine decimals and ``rank``.
 
-    A vector has ``weights`` in distinct ``slots`` below ``dimensions``, and ``vectors`` are read three times.
+    A vector has ``weights`` in distinct ``slots`` below ``dimensions``, and ``vectors`` are read twice.
     Ties go to the lowest ``other``. Every block meets every block, but hands on only ``k`` rows per vector.
+    Blocks are stored once and read by each task that needs them, so disk use grows only as the vectors do.
     """
 
     # Nested, so that they reach the executors by value and those need not import this package.
-    def unit_rows(block: pa.Table) -> np.ndarray:
+    def unit_rows(block: pa.RecordBatch) -> np.ndarray:
         matrix = np.zeros((block.num_rows, dimensions))
         rows = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["slots"]).to_numpy())
         matrix[rows, pc.list_flatten(block["slots"]).to_numpy()] = pc.list_flatten(block["weights"]).to_numpy()
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-300)
 
-    def best_of_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
+    def best_of_block(asking: pa.RecordBatch, offered: pa.RecordBatch) -> pa.RecordBatch:
         offered = offered.sort_by("id")
         own, others = unit_rows(asking), unit_rows(offered).T
         places = np.zeros((len(own), min(k, offered.num_rows)), np.int64)
@@ -48,16 +52,20 @@ def nearest_by_cosine(
                 cosines[best] = -np.inf
         rows, ranks = np.nonzero(scores >= min_similarity)
         found = [asking["id"].take(rows), offered["id"].take(places[rows, ranks]), scores[rows, ranks]]
-        return pa.table(found, ["id", "other", "similarity"])
+        return pa.record_batch(found, ["id", "other", "similarity"])
 
-    partitions = shuffle_partitions(vectors.sparkSession)
-    blocks = max(vectors.count() // block_vectors + 1, math.isqrt(2 * partitions))
-    own_block, every_block = F.pmod(F.hash("id"), blocks), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    def best_of_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for meeting in zip(batch["asking"], batch["offered"]):
+                yield best_of_block(*(pa.RecordBatch.from_struct_array(block.values) for block in meeting))
 
-    def dealt(row: Column, column: Column) -> GroupedData:
-        placed = vectors.select("id", "slots", "weights", row.alias("row"), column.alias("column"))
-        return placed.repartition(partitions, "row", "column").groupBy("row", "column")
+    count, weights = vectors.agg(F.count("*"), F.sum(F.size("slots"))).first()
+    needed = max(count // block_vectors, (weights or 0) // _BLOCK_WEIGHTS) + 1
+    blocks = max(needed, math.isqrt(2 * shuffle_partitions(vectors.sparkSession)))
+    dealt = vectors.select("id", "slots", "weights", F.pmod(F.hash("id"), blocks).cast("int").alias("block"))
+    packed = dealt.repartitionById(blocks, "block").groupBy("block")
+    stored = materialize(packed.agg(F.collect_list(F.struct("id", "slots", "weights"))).drop("block"))
 
-    meetings = dealt(own_block, every_block).cogroup(dealt(every_block, own_block))
-    found = meetings.applyInArrow(best_of_block, "id bigint, other bigint, similarity double")
+    meetings = stored.toDF("asking").crossJoin(stored.toDF("offered").hint("shuffle_replicate_nl"))
+    found = meetings.mapInArrow(best_of_meetings, "id bigint, other bigint, similarity double")
     return top_k(found, ["id"], [F.desc("similarity"), "other"], k, "rank")

@@ -4,6 +4,10 @@ Items are ordered rarest first. Two sets that are similar enough share their fir
 within short prefixes of that order (Xiao et al., 2008; Wang, Li and Feng, 2012), so each small
 combination of prefix items is a *signature*, and only sets with a common signature are compared.
 
+A set has many signatures, but they start with few items, its *anchors*. It is shuffled once per anchor, and its
+signatures are formed and compared where it arrives, so only similar pairs are handed on. Where sets are too long
+to copy or an anchor is too common for one task, the signatures are shuffled instead, without the items.
+
 A signature that many sets have is a *crowd*. If its members have little else in common, it is split by their
 next-rarest items. Otherwise, as with a million near copies of one headline, they are first compared with a few
 neighbours each, which is linear. What that leaves open, and only that, is compared afterwards in tiles of
@@ -19,12 +23,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.functions.aggregates import list_by
 from broadsheet.functions.numbers import ceil_div, round_down
 from broadsheet.operators.components import both_ways, connected_components, extend_components, ordered_pairs
 from broadsheet.operators.ranking import top_k
-from broadsheet.operators.rows import empty_frame, union_all
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.rows import empty_frame, union_all, with_computed
+from broadsheet.operators.skew import broadcast_if_small, heavy_key_test, lookup_join
 from broadsheet.session import shuffle_partitions
 from broadsheet.storage.scratch import materialize_as_table
 
@@ -34,6 +37,8 @@ _SIZE_LIMITS = (16, 128)
 _MIN_OVERLAP = 3
 _TILE_MEMBERS = 256
 _SHARD_MEMBERS = 100_000
+# A task sorts signatures that carry about this many items in all, which fits its memory.
+_TASK_ITEMS = 4_000_000
 
 
 def _width(size: Column) -> Column:
@@ -57,7 +62,13 @@ class SimilarSets:
         timed = sets.withColumn("at", F.lit(0)) if max_gap is None else sets
         self._sets = materialize_as_table(_rarest_first(timed))
 
-        members, settled = self._shared(self._signatures()), []
+        anchored = self._anchored()
+        is_heavy = heavy_key_test(anchored, ["anchor"])
+        travels = (F.col("width") > 1) & (F.lit(True) if is_heavy is None else ~is_heavy)
+        self._links, crowds = self._meet_at_anchors(anchored.where(travels))
+        members, settled = union_all([crowds, self._shared(self._signatures(anchored.where(~travels)))]), []
+        unsettled = broadcast_if_small(members.select("id").distinct())
+        self._sets = materialize_as_table(self._sets.join(unsettled, "id", "left_semi"))
         while not (crowds := members.where(F.col("members") > crowd_size)).isEmpty():
             whole, finer = self._split(crowds)
             settled += [members.where(F.col("members") <= crowd_size), whole]
@@ -69,7 +80,7 @@ class SimilarSets:
 
     def clusters(self) -> DataFrame:
         """The ``cluster`` of each ``id`` that is similar to another; chains of similar sets are one cluster."""
-        return self._clusters(self._verified(self._small_pairs().union(self._crowd_neighbours(2))))
+        return self._clusters(self._first_links(2))
 
     def clusters_per_span(self, spans: Sequence[Column]) -> DataFrame:
         """``clusters`` within overlapping spans of time, as ``id``, ``span`` (its place in ``spans``) and ``cluster``.
@@ -84,7 +95,7 @@ class SimilarSets:
             columns = {"id": F.col("id") * len(spans) + F.col("span"), "at": F.col("number")}
             return copies.withColumns(columns).drop("span", "number")
 
-        links = self._verified(self._small_pairs(), ["at_a", "at_b"])
+        links = self._links.unionByName(self._verified(self._small_pairs(), ["at_a", "at_b"]))
         for side in ("a", "b"):
             links = per_span(links.withColumnsRenamed({side: "id", f"at_{side}": "at"}))
             links = links.withColumnsRenamed({"id": side, "at": f"at_{side}"})
@@ -101,14 +112,23 @@ class SimilarSets:
 
         Ties go to the lowest ``other``.
         """
-        links = self._verified(self._small_pairs().union(self._crowd_neighbours(k)))
+        links = self._first_links(k)
         if self._crowds is not None:
             links = materialize_as_table(links)
-            standing = _last_places(links, k).select("id", "similarity")
+            # The further steps read their links many times, and need only those of the members of crowds.
+            ends = both_ways(links).join(self._crowds.select(F.col("id").alias("node")), "node", "left_semi")
+            crowded = ends.select(F.least("node", "other"), F.greatest("node", "other"), "similarity")
+            crowded = materialize_as_table(crowded.toDF(*links.columns).distinct())
+            standing = _last_places(crowded, k).select("id", "similarity")
             to_beat = F.least(*(F.coalesce(side, F.lit(0.0)) for side in ("x.standing", "y.standing")))
             closer = self._verified(self._open_pairs(standing, _possible_similarity() > to_beat))
-            links = self._with_lowest_ties(links.union(closer), k)
-        return _best(links, k).select("id", "other", "similarity", "rank")
+            links = links.union(self._with_lowest_ties(crowded.union(closer), k))
+        return _best(links.distinct(), k).select("id", "other", "similarity", "rank")
+
+    def _first_links(self, reach: int) -> DataFrame:
+        """The similar pairs outside crowds and among ``_crowd_neighbours``. A pair may come twice."""
+        verified = self._verified(self._small_pairs().union(self._crowd_neighbours(reach)))
+        return self._links.select(*verified.columns).union(verified)
 
     def _clusters(self, links: DataFrame) -> DataFrame:
         components = connected_components(links)
@@ -139,6 +159,47 @@ class SimilarSets:
                 return links
             links, tried, step = links.union(self._verified(pairs)), step, 8 * step
 
+    def _meet_at_anchors(self, anchored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The similar pairs outside crowds, as ``_verified`` with their times, and the ``_shared`` rows of crowds.
+
+        All sets of a signature have the same anchor, so nothing is shuffled after the first step. A pair counts
+        only under the signature of its first common items.
+        """
+        choices = F.col("size") - self._least_overlap() - F.col("last") + 1.0
+        signatures = F.when(F.col("width") == 2, choices).otherwise(choices * (choices + 1) / 2)
+        carried = anchored.agg(F.sum(signatures * F.col("size"))).first()[0] or 0
+        partitions = max(shuffle_partitions(anchored.sparkSession), int(carried / _TASK_ITEMS))
+        signed = self._signatures(anchored.repartition(partitions, "anchor"), "anchor", "items")
+
+        group = Window.partitionBy("signature", "anchor")
+        is_crowd = F.col("members") > self._crowd_size
+        own = F.struct("size", "id", "spare", "at", "items")
+        paired = (
+            signed.withColumns({"members": F.count("*").over(group), "useful": F.max("indexed").over(group)})
+            .where((F.col("members") > 1) & F.col("useful"))
+            .withColumn("x", F.collect_list(F.when(F.col("indexed") & ~is_crowd, own)).over(group))
+            .withColumn("x", F.explode_outer("x"))
+            .withColumn("y", own)
+        )
+        sizes, overlap = F.col("x.size") + F.col("y.size"), F.size("common")
+        in_order = F.struct("x.size", "x.id") < F.struct("y.size", "y.id")
+        in_time = F.abs(F.col("x.at") - F.col("y.at")) <= (self._max_gap or 0)
+        possible = paired.where(is_crowd | (in_order & in_time & self._is_enough(_possible_overlap(), sizes)))
+        compared = with_computed(possible, "common", F.array_intersect("x.items", "y.items"))
+        is_first = F.get("common", F.col("width") - 1) == F.get("items", "last")
+
+        ends = [F.struct(f"{side}.id", f"{side}.at") for side in ("x", "y")]
+        link = F.struct(
+            F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), (overlap / (sizes - overlap)).alias("similarity")
+        )
+        member = F.struct(*signed.drop("anchor", "items").columns, "members")
+        found = compared.where(is_crowd | (is_first & self._is_enough(overlap, sizes))).select(
+            "anchor", F.when(~is_crowd, link).alias("link"), F.when(is_crowd, member).alias("member")
+        )
+        found = materialize_as_table(found.distinct().drop("anchor"))
+        links, crowds = (found.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("link", "member"))
+        return links.selectExpr("a.id AS a", "b.id AS b", "similarity", "a.at AS at_a", "b.at AS at_b"), crowds
+
     def _shared(self, signed: DataFrame) -> DataFrame:
         """The rows of the signatures that can bring a pair together, with each one's number of ``members``."""
         groups = signed.groupBy("signature").agg(F.count("*").alias("members"), F.max("indexed").alias("useful"))
@@ -186,21 +247,28 @@ class SimilarSets:
         reach = {"spare": spare, "indexed": spare >= ceil_div(F.col("size") * 2 * part, part + whole)}
         return signed.select("signature", "id", "size", "at", "width", "last", *keep).withColumns(reach)
 
-    def _signatures(self) -> DataFrame:
-        """One row per set and signature of ``width`` items, of which the last is at the place ``last``."""
-        size, width, least_overlap = F.col("size"), F.col("width"), self._least_overlap()
+    def _anchored(self) -> DataFrame:
+        """One row per set, ``width`` of its signatures and ``anchor``, their first item, at the place ``last``."""
+        size, least_overlap = F.col("size"), self._least_overlap()
         slack = size - least_overlap
 
         rows = self._sets.withColumn("size", F.size("items")).where(F.col("unshared") <= slack)
         rows = rows.withColumn("width", F.explode(F.sequence(_width(size), _width(least_overlap))))
-        rows = rows.withColumns({"last": F.col("unshared") - 1, "signature": width.cast("long")})
+        rows = rows.withColumn("last", F.explode(F.sequence("unshared", slack)))
+        return rows.withColumn("anchor", F.get("items", "last"))
+
+    def _signatures(self, anchored: DataFrame, *keep: str) -> DataFrame:
+        """One row per set and signature of ``width`` items, of which the last is at the place ``last``."""
+        width, slack = F.col("width"), F.col("size") - self._least_overlap()
+
+        rows = anchored.withColumn("signature", F.xxhash64("width", "anchor"))
         # Items are chosen left to right, passing over no more than `slack` of them in all.
-        for taken in range(_MIN_OVERLAP):
+        for taken in range(1, _MIN_OVERLAP):
             choices = F.when(width > taken, F.sequence(F.col("last") + 1, slack + taken)).otherwise(F.array("last"))
             rows = rows.withColumn("last", F.explode(choices))
             rows = rows.withColumn("signature", F.xxhash64("signature", F.get("items", "last")))
 
-        rows = self._with_reach(rows)
+        rows = self._with_reach(rows, *keep)
         return rows if self._max_gap is None else self._per_period(rows)
 
     def _per_period(self, rows: DataFrame) -> DataFrame:
@@ -295,8 +363,9 @@ def _last_places(links: DataFrame, k: int) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """The sets with their items in order of rarity. The first ``unshared`` are in no other set."""
+    """The sets with their items as numbers, in order of rarity. The first ``unshared`` are in no other set."""
     members = sets.select("id", "at", F.explode("items").alias("item"))
-    counted = lookup_join(members, members.groupBy("item").count(), ["item"], size="count")
-    unshared = F.count_if(F.col("count") == 1).cast("int")
-    return counted.groupBy("id", "at").agg(list_by("item", "count").alias("items"), unshared.alias("unshared"))
+    codes = members.groupBy("item").count().orderBy("count", "item").withColumn("code", F.monotonically_increasing_id())
+    counted = lookup_join(members, codes, ["item"], size="count")
+    unshared = F.count_if(F.col("count") == 1).cast("int").alias("unshared")
+    return counted.groupBy("id", "at").agg(F.sort_array(F.collect_list("code")).alias("items"), unshared)

@@ -73,14 +73,18 @@ def cluster_stories(
 
 
 def rank_stories(articles: DataFrame, stories: DataFrame, k: int = 10) -> DataFrame:
-    """Each UTC day's ``k`` stories with the most outlets, then the most URLs, and their busiest hour."""
-    sightings = (
-        with_outlet(dated(articles))
-        .groupBy(fold_case("title").alias("headline"), "day", hour_of_day("fetched_ts").alias("hour"), "outlet", "url")
+    """Each UTC day's ``k`` stories with the most outlets, then the most URLs, and their busiest hour.
+
+    Both frames are read more than once: URLs and hours are counted only for stories whose outlets can earn a place.
+    """
+    seen = with_outlet(dated(articles)).withColumn("headline", fold_case("title"))
+    contenders = _contenders(seen, stories.select("headline", "story_headline"), k)
+    sightings = seen.select("headline", "day", "fetched_ts", "outlet", "url")
+    covered = materialize(
+        lookup_join(sightings, contenders, ["headline"])
+        .groupBy("day", "story_headline", hour_of_day("fetched_ts").alias("hour"), "outlet", "url")
         .count()
     )
-    in_stories = lookup_join(sightings, stories.select("headline", "story_headline"), ["headline"])
-    covered = materialize(in_stories.drop("headline"))
     story = ["day", "story_headline"]
     reach = (
         covered.groupBy(*story, "outlet")
@@ -100,6 +104,15 @@ def rank_stories(articles: DataFrame, stories: DataFrame, k: int = 10) -> DataFr
     )
 
 
+def _contenders(seen: DataFrame, stories: DataFrame, k: int) -> DataFrame:
+    """The rows of the ``stories`` that, on some day, fewer than ``k`` others beat in outlets."""
+    carried = lookup_join(seen.select("headline", "day", "outlet").distinct(), stories, ["headline"])
+    reach = materialize(carried.groupBy("day", "story_headline").agg(F.count_distinct("outlet").alias("outlets")))
+    cuts = top_k(reach, ["day"], [F.desc("outlets")], k, "place").groupBy("day").agg(F.min("outlets").alias("cut"))
+    wide = lookup_join(reach, cuts, ["day"]).where(F.col("outlets") >= F.col("cut"))
+    return lookup_join(stories, wide.select("story_headline").distinct(), ["story_headline"])
+
+
 def related_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer up to five related headlines for each headline, as other coverage of the same story."""
     return relate_headlines(read_articles(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.text import TREND_WORDS, WordRule, fold_case
 from broadsheet.operators.components import connected_components
+from broadsheet.operators.rows import union_all
 from broadsheet.operators.similarity import SimilarSets
 from broadsheet.operators.skew import lookup_join
 from broadsheet.plans.stories import STORY_SIMILARITY, comparable
@@ -30,18 +31,25 @@ def thread_stories(
     predecessor, ``merge`` with several, ``split`` if the only one goes on in several stories, and else
     ``continuation``. A story ``fades`` if it has no successor, which is unknown (null) on the last day.
     """
+    day = F.col("day")
     stories = materialize(_daily_stories(articles, min_similarity, rule))
     linked = materialize(_with_neighbours(stories))
 
     continued = linked.where((F.col("predecessors") > 0) & (F.col("successors") > 0))
     chains = connected_components(continued.select(F.col("back").alias("a"), F.col("ahead").alias("b")))
     anchored = linked.withColumn("node", F.when(F.col("predecessors") > 0, F.col("back")).otherwise(F.col("ahead")))
-    chained = lookup_join(anchored, chains, ["node"], "left")
+    is_alone = (F.col("predecessors") == 0) & (F.col("successors") == 0)
+    chained = lookup_join(anchored.where(~is_alone), chains, ["node"], "left")
     threaded = materialize(chained.withColumn("thread", F.coalesce("component", "node")))
     threads = threaded.groupBy("thread").agg(
         F.min("opening")["headline"].alias("thread_headline"),
         F.min("day").alias("thread_first_day"),
         F.max("day").alias("thread_last_day"),
+        F.count("*").alias("stories"),
+    )
+    # Most stories last one day. Each is a thread of its own, and needs no shuffle to be named.
+    alone = linked.where(is_alone).withColumns(
+        {"thread_headline": F.col("opening.headline"), "thread_first_day": day, "thread_last_day": day}
     )
 
     origin = (
@@ -50,8 +58,8 @@ def thread_stories(
         .when(F.col("branches") > 1, "split")
         .otherwise("continuation")
     )
-    fades = F.when(F.col("day") < stories.agg(F.max("day")).scalar(), F.col("successors") == 0)
-    return lookup_join(threaded, threads, ["thread"]).select(
+    fades = F.when(day < stories.agg(F.max("day")).scalar(), F.col("successors") == 0)
+    return union_all([alone, lookup_join(threaded, threads, ["thread"], size="stories")]).select(
         "day",
         F.col("opening.headline").alias("story_headline"),
         "headline_count",

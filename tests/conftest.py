@@ -132,3 +132,10 @@ def without_coalescing(spark):
     """Keep small shuffles in all their partitions, so that a test can see how rows are spread."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Shuffle both sides of every join, as happens once the lookups are large."""
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

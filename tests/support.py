@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -112,3 +113,18 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 def column(rows, name):
     """The sorted values of one column."""
     return sorted(row[name] for row in rows_of(rows.select(name)))
+
+
+def with_shuffled_bytes(spark, query):
+    """The rows of ``query()``, and the size of the shuffle files that the local session wrote for them."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, size = files(), 0
+    rows = rows_of(query())
+    for path in files() - earlier:
+        with suppress(FileNotFoundError):
+            size += path.stat().st_size
+    return rows, size

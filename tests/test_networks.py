@@ -1,5 +1,6 @@
 """Scores, neighbours, communities and threads, against direct solutions and planted structure."""
 
+import random
 from collections import Counter
 from fractions import Fraction
 from itertools import permutations
@@ -11,7 +12,7 @@ from broadsheet.plans.syndication import outlet_influence
 from broadsheet.plans.threads import thread_stories
 from broadsheet.plans.word_network import find_communities, keyword_centrality
 from tests import plain_python
-from tests.support import archive_of, article, assert_same_rows, at, rows_of, sql_rows
+from tests.support import archive_of, article, assert_same_rows, at, rows_of, sql_rows, with_shuffled_bytes
 
 
 @pytest.fixture(params=["tiny_dir", "awkward_dir"])
@@ -89,3 +90,16 @@ def test_thread_starts_splits_merges_and_fades(spark, tmp_path, either_scale):
     spans = {(row.thread_headline, row.thread_first_day.day, row.thread_last_day.day) for row in stories}
     assert spans == {(whole, 2, 5), (aside, 2, 2), (aside, 4, 4)}
     assert [(row.headline_count, row.article_count) for row in (stories[0], stories[-1])] == [(2, 2), (1, 2)]
+
+
+def test_stories_of_one_day_are_not_shuffled_to_name_their_threads(spark, tmp_path, without_broadcasts):
+    chance = random.Random(0)
+    # Made up for the test: unrelated headlines that end in noise, which is no word and cannot be compressed.
+    titles = [f"satu{key} duaa{key} tiga{key} lima{key} #{chance.randbytes(1000).hex()}" for key in range(300)]
+    running = "gempa guncang kota pesisir"
+    rows = [*map(article, titles), *(article(running, at(days=day)) for day in range(3))]
+    found, shuffled = with_shuffled_bytes(spark, lambda: thread_stories(archive_of(spark, tmp_path, rows)))
+
+    spans = Counter((row["thread_headline"], row["thread_first_day"].day, row["thread_last_day"].day) for row in found)
+    assert spans == {(title, 2, 2): 1 for title in titles} | {(running, 2, 4): 3}
+    assert shuffled < 6 * sum(map(len, titles))

@@ -18,7 +18,7 @@ from broadsheet.operators.pagerank import pagerank
 from broadsheet.operators.similarity import SimilarSets
 from broadsheet.operators.skew import lookup_join
 from tests import plain_python
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, with_shuffled_bytes
 
 
 def test_running_folds_match_a_loop(spark, either_scale):
@@ -189,6 +189,16 @@ def test_work_in_a_crowd_of_dissimilar_sets_grows_in_proportion(spark, monkeypat
     assert compared == {100: 50, 200: 100}
 
 
+def test_sets_are_compared_without_shuffling_each_signature(spark):
+    """Twins of 16 items, each with 165 signatures of eight bytes."""
+    chance = random.Random(8)
+    bases = [chance.sample(range(2000), 17) for _ in range(1000)]
+    sets = sets_frame(spark, {key: (bases[key // 2][key % 2 :][:16], 0) for key in range(2000)})
+    found, shuffled = with_shuffled_bytes(spark, lambda: SimilarSets(sets, Fraction(1, 2)).nearest(5))
+    assert_same_rows(found, [{"id": key, "other": key ^ 1, "similarity": 15 / 17, "rank": 1} for key in range(2000)])
+    assert shuffled < 2000 * 165 * 8
+
+
 def test_clusters_of_overlapping_spans_are_exact(spark, word_sets):
     pairs = plain_python.similar_pairs({key: items for key, (items, _) in word_sets.items()}, Fraction(3, 5))
     day = {key: time % 3 for key, (_, time) in word_sets.items()}
