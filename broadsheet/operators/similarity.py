@@ -11,7 +11,7 @@ to copy or an anchor is too common for one task, the signatures are shuffled ins
 A signature that many sets have is a *crowd*. If its members have little else in common, it is split by their
 next-rarest items. Otherwise, as with a million near copies of one headline, they are first compared with a few
 neighbours each, which is linear. What that leaves open, and only that, is compared afterwards in tiles of
-bounded size. No candidate is ever dropped, and no result depends on what counts as a crowd.
+bounded size, which hand on only the pairs that can change the result. No result depends on what counts as a crowd.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ from broadsheet.storage.scratch import materialize_as_table
 _SIZE_LIMITS = (16, 128)
 _MIN_OVERLAP = 3
 _TILE_MEMBERS = 256
+# Sets of up to this many items take them into their tiles. Longer ones are in too many crowds for that.
+_TILE_SET_ITEMS = 32
 _SHARD_MEMBERS = 100_000
 # A task sorts signatures that carry about this many items in all, which fits its memory.
 _TASK_ITEMS = 4_000_000
@@ -112,18 +114,17 @@ class SimilarSets:
 
         Ties go to the lowest ``other``.
         """
-        links = self._first_links(k)
-        if self._crowds is not None:
-            links = materialize_as_table(links)
-            # The further steps read their links many times, and need only those of the members of crowds.
-            ends = both_ways(links).join(self._crowds.select(F.col("id").alias("node")), "node", "left_semi")
-            crowded = ends.select(F.least("node", "other"), F.greatest("node", "other"), "similarity")
-            crowded = materialize_as_table(crowded.toDF(*links.columns).distinct())
-            standing = _last_places(crowded, k).select("id", "similarity")
-            to_beat = F.least(*(F.coalesce(side, F.lit(0.0)) for side in ("x.standing", "y.standing")))
-            closer = self._verified(self._open_pairs(standing, _possible_similarity() > to_beat))
-            links = links.union(self._with_lowest_ties(crowded.union(closer), k))
-        return _best(links.distinct(), k).select("id", "other", "similarity", "rank")
+        lists = _best(_offers(self._first_links(k)), k)
+        if self._crowds is None:
+            return lists
+        # The further steps concern only the members of crowds, and of their links only the best so far.
+        members = self._crowds.select("id").distinct().withColumn("crowded", F.lit(True))
+        lists = materialize_as_table(lists.join(members, "id", "left"))
+        crowded, settled = (lists.where(test).drop("crowded") for test in ("crowded", "crowded IS NULL"))
+        standing = crowded.where(F.col("rank") == k).select("id", "similarity")
+        to_beat = F.least(*(F.coalesce(side, F.lit(0.0)) for side in ("x.standing", "y.standing")))
+        closer = self._verified(_contenders(self._open_pairs(standing, _possible_similarity() > to_beat), k))
+        return settled.union(self._with_lowest_ties(_best(union_all([crowded, _offers(closer)]), k), k))
 
     def _first_links(self, reach: int) -> DataFrame:
         """The similar pairs outside crowds and among ``_crowd_neighbours``. A pair may come twice."""
@@ -140,24 +141,25 @@ class SimilarSets:
             components = extend_components(components, self._verified(self._open_pairs(standing, is_open)))
         return components.toDF("id", "cluster")
 
-    def _with_lowest_ties(self, links: DataFrame, k: int) -> DataFrame:
-        """Add to ``links``, which lack nothing closer than a set's last place, the ties with a lower id than that.
+    def _with_lowest_ties(self, lists: DataFrame, k: int) -> DataFrame:
+        """Complete ``_best`` lists that lack nothing closer than their last place with the ties of a lower id.
 
         Each kind of member of a crowd is tried in order of ids, in growing steps, by the sets whose last place
-        could still fall to it. Among near copies the first step settles all.
+        could still fall to it. Among near copies the first step settles all. Kinds that could do better than
+        tie were compared in tiles already.
         """
         tried, step = 0, k + 1
         while True:
-            links = materialize_as_table(links.distinct())
+            lists = materialize_as_table(lists)
             lowest = top_k(self._crowds, ["signature", "size", "spare"], ["id"], step, "place")
             offers = lowest.where(f"place > {tried}").select("signature", F.struct("id", "size", "spare").alias("y"))
-            placed = self._crowds.join(_last_places(links, k), "id")
+            placed = self._crowds.join(lists.where(F.col("rank") == k), "id")
             seekers = placed.select("signature", F.struct("id", "size", "spare", "similarity", "other").alias("x"))
-            could_win = (F.col("y.id") < F.col("x.other")) & (_possible_similarity() >= F.col("x.similarity"))
+            could_win = (F.col("y.id") < F.col("x.other")) & (_possible_similarity() == F.col("x.similarity"))
             pairs = lookup_join(seekers, offers, ["signature"]).where(could_win).selectExpr("x.id AS a", "y.id AS b")
             if pairs.isEmpty():
-                return links
-            links, tried, step = links.union(self._verified(pairs)), step, 8 * step
+                return lists
+            lists, tried, step = _best(union_all([lists, _offers(self._verified(pairs))]), k), step, 8 * step
 
     def _meet_at_anchors(self, anchored: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The similar pairs outside crowds, as ``_verified`` with their times, and the ``_shared`` rows of crowds.
@@ -287,11 +289,13 @@ class SimilarSets:
 
     def _meeting(self, rows: DataFrame) -> DataFrame:
         """Rows ``x`` and ``y`` of one signature, the smaller set first, that can still be similar enough."""
+        return rows.where("indexed").alias("x").join(rows.alias("y"), "signature").where(self._may_be_similar())
+
+    def _may_be_similar(self) -> Column:
         x_size, y_size = F.col("x.size"), F.col("y.size")
-        joined = rows.where("indexed").alias("x").join(rows.alias("y"), "signature")
         gap = F.greatest(F.col("x.at") - F.col("y.until"), F.col("y.at") - F.col("x.until"))
         in_reach = (x_size <= y_size) & (gap <= (self._max_gap or 0))
-        return joined.where(in_reach & self._is_enough(_possible_overlap(), x_size + y_size))
+        return in_reach & self._is_enough(_possible_overlap(), x_size + y_size)
 
     def _small_pairs(self) -> DataFrame:
         """The pairs ``a``, ``b`` that may be similar in all groups that are no crowd."""
@@ -308,42 +312,64 @@ class SimilarSets:
         return lined_up.select("id", F.explode("ahead")).toDF("a", "b")
 
     def _open_pairs(self, standing: DataFrame, is_open: Column) -> DataFrame:
-        """The pairs within crowds that the sets' ``standing`` so far leaves open.
+        """The pairs within crowds that the sets' ``standing`` so far leaves open, ``_compared`` where they meet.
 
         Members that are alike in all that ``is_open`` looks at form a cohort. Cohorts are judged first,
-        and only those that must meet are expanded, tile by tile.
+        and only those that must meet are expanded, tile by tile. A pair may come once for each of its crowds.
         """
         traits = ["signature", "size", "spare", "indexed", "standing"]
-        members = self._crowds.join(standing.toDF("id", "standing"), "id", "left")
-        members = materialize_as_table(members.withColumn("cohort", F.xxhash64(*traits)))
+        short = self._sets.where(F.size("items") <= _TILE_SET_ITEMS).select("id", "items")
+        members = self._crowds.join(standing.toDF("id", "standing"), "id", "left").join(short, "id", "left")
+        members = materialize_as_table(members.select(*traits, "id", "at", "items"))
+        members = members.withColumn("cohort", F.xxhash64(*traits))
         cohorts = members.groupBy("cohort", *traits).agg(
-            ceil_div(F.count("*"), _TILE_MEMBERS).alias("tiles"), F.min("at").alias("at"), F.max("at").alias("until")
+            F.count("*").alias("count"), F.min("at").alias("at"), F.max("at").alias("until")
         )
-        meetings = self._meeting(cohorts).where(is_open).select("x.cohort", "y.cohort", "x.tiles", "y.tiles")
-        meetings = materialize_as_table(meetings.toDF("cohort_a", "cohort_b", "tiles_a", "tiles_b"))
-        tile = ["cohort_a", "cohort_b", "tile_a", "tile_b"]
+        routed = lookup_join(members, self._routes(cohorts, is_open), ["cohort"], size="count")
+        tile = ["pool_x", "pool_y", "tile_x", "tile_y"]
 
         def side(own: str, other: str) -> DataFrame:
-            named = members.select(F.col("id").alias(own), F.col("cohort").alias(f"cohort_{own}"))
             return (
-                lookup_join(named, meetings, [f"cohort_{own}"])
-                .withColumn(f"tile_{own}", F.pmod(F.xxhash64(own), F.col(f"tiles_{own}")))
+                routed.where(F.col("side") == own)
+                .withColumn(f"tile_{own}", F.pmod(F.xxhash64("id"), F.col(f"tiles_{own}")))
                 .withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)))
                 .repartition(shuffle_partitions(members.sparkSession), *tile)
+                .withColumn("until", F.col("at"))
+                .alias(own)
             )
 
-        return side("a", "b").join(side("b", "a"), tile).select("a", "b")
+        in_order = (F.col("x.size") < F.col("y.size")) | (F.col("x.id") < F.col("y.id"))
+        met = side("x", "y").join(side("y", "x"), tile).where(in_order & self._may_be_similar() & is_open)
+        pairs = met.select(*(f"{own}.{name}" for name in ("id", "at", "items", "standing") for own in ("x", "y")))
+        return self._compared(pairs.toDF("a", "b", "at_a", "at_b", "items_a", "items_b", "standing_a", "standing_b"))
+
+    def _routes(self, cohorts: DataFrame, is_open: Column) -> DataFrame:
+        """For each ``cohort`` the pairs of pools that it is needed in, on which ``side``, and their numbers of tiles.
+
+        A cohort that fills a tile is a pool of its own. The smaller ones of a crowd share one, so that a member
+        travels once for all of them.
+        """
+        pool = F.when(F.col("count") >= _TILE_MEMBERS, F.col("cohort")).otherwise(F.col("signature"))
+        tiles = ceil_div(F.sum("count").over(Window.partitionBy("signature", "pool")), _TILE_MEMBERS)
+        pooled = cohorts.repartition("signature").withColumn("pool", pool).withColumn("tiles", tiles)
+        sides = F.array(*(F.struct(F.lit(own).alias("side"), f"{own}.cohort", f"{own}.count") for own in ("x", "y")))
+        pools = (F.col(f"{own}.{name}").alias(f"{name}_{own}") for name in ("pool", "tiles") for own in ("x", "y"))
+        return self._meeting(pooled).where(is_open).select(F.inline(sides), *pools).distinct()
 
     def _verified(self, candidates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The distinct candidate pairs ``a < b`` that are similar, with their exact ``similarity``."""
         pairs = ordered_pairs(candidates).distinct()
         for side in ("a", "b"):
             pairs = pairs.join(self._sets.drop("unshared").toDF(side, f"at_{side}", f"items_{side}"), side)
-        overlap = F.size(F.array_intersect("items_a", "items_b"))
-        sizes = F.size("items_a") + F.size("items_b")
-        in_time = F.abs(F.col("at_a") - F.col("at_b")) <= (self._max_gap or 0)
-        similar = pairs.where(in_time & self._is_enough(overlap, sizes))
-        return similar.select("a", "b", (overlap / (sizes - overlap)).alias("similarity"), *keep)
+        return self._compared(pairs).select("a", "b", "similarity", *keep)
+
+    def _compared(self, pairs: DataFrame) -> DataFrame:
+        """The similar ``pairs`` with their ``similarity``. Those in time that lack their items stay, with null."""
+        in_time = pairs.where(F.abs(F.col("at_a") - F.col("at_b")) <= (self._max_gap or 0))
+        counted = with_computed(in_time, "overlap", F.array_size(F.array_intersect("items_a", "items_b")))
+        overlap, sizes = F.col("overlap"), F.array_size("items_a") + F.array_size("items_b")
+        kept = counted.where(overlap.isNull() | self._is_enough(overlap, sizes))
+        return kept.withColumn("similarity", overlap / (sizes - overlap))
 
 
 def _possible_overlap() -> Column:
@@ -354,12 +380,23 @@ def _possible_similarity() -> Column:
     return _possible_overlap() / (F.col("x.size") + F.col("y.size") - _possible_overlap())
 
 
-def _best(links: DataFrame, k: int) -> DataFrame:
-    return top_k(both_ways(links), ["node"], [F.desc("similarity"), "other"], k, "rank").withColumnRenamed("node", "id")
+def _offers(links: DataFrame) -> DataFrame:
+    return both_ways(links).withColumnRenamed("node", "id")
+
+
+def _best(offers: DataFrame, k: int, *apart: Column) -> DataFrame:
+    """Per ``id`` and value of ``apart``, its ``k`` most similar ``other`` sets, each once with its ``rank``."""
+    # Repeats of an offer share a dense rank, so each task can cut its lists before anything is shuffled.
+    rank = F.dense_rank().over(Window.partitionBy("id", *apart).orderBy(F.desc("similarity"), "other"))
+    return offers.select("id", "other", "similarity", rank.alias("rank")).where(F.col("rank") <= k).distinct()
 
 
-def _last_places(links: DataFrame, k: int) -> DataFrame:
-    return _best(links, k).where(F.col("rank") == k)
+def _contenders(pairs: DataFrame, k: int) -> DataFrame:
+    """Of ``_open_pairs``, the ``k`` best of each set that reach its standing, and all without a similarity yet."""
+    ends = (F.expr(f"struct({own} AS id, {other} AS other, standing_{own} AS standing)") for own, other in ("ab", "ba"))
+    offers = pairs.select("similarity", F.inline(F.array(*ends)))
+    offers = offers.where(F.coalesce(F.col("similarity") >= F.col("standing"), F.lit(True)))
+    return _best(offers, k, F.when(F.col("similarity").isNull(), F.col("other"))).select("id", "other").toDF("a", "b")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:

@@ -162,6 +162,19 @@ def test_nearest_sets_are_exact_in_crowds(spark, word_sets, either_scale):
     assert_same_rows(found, nearest_by_brute_force({key: items for key, (items, _) in word_sets.items()}, 3))
 
 
+@pytest.fixture
+def tiny_tiles(monkeypatch):
+    """Cut crowds into many tiles, in which sets that bring their items meet sets that are too long for that."""
+    monkeypatch.setattr("broadsheet.operators.similarity._TILE_MEMBERS", 3)
+    monkeypatch.setattr("broadsheet.operators.similarity._TILE_SET_ITEMS", 6)
+
+
+def test_nearest_sets_are_exact_over_many_tiles(spark, word_sets, tiny_tiles):
+    short = {key: row for key, row in word_sets.items() if len(row[0]) < 10}
+    found = SimilarSets(sets_frame(spark, short), Fraction(1, 2), crowd_size=4).nearest(1)
+    assert_same_rows(found, nearest_by_brute_force({key: items for key, (items, _) in short.items()}, 1))
+
+
 def test_ties_fall_alike_just_below_and_above_the_size_of_a_crowd(spark):
     sets = {
         key: {-size, -2 * size, -3 * size, -4 * size, key} for size in (64, 65) for key in range(100 * size, 101 * size)
