@@ -138,7 +138,7 @@ class SimilarSets:
             large = components.groupBy("component").count().where(F.col("count") > self._crowd_size)
             standing = lookup_join(components, large, ["component"], size="count").select("node", "component")
             is_open = ~F.coalesce(F.col("x.standing") == F.col("y.standing"), F.lit(False))
-            components = extend_components(components, self._verified(self._open_pairs(standing, is_open)))
+            components = extend_components(components, self._verified(_bridges(self._open_pairs(standing, is_open))))
         return components.toDF("id", "cluster")
 
     def _with_lowest_ties(self, lists: DataFrame, k: int) -> DataFrame:
@@ -399,6 +399,14 @@ def _contenders(pairs: DataFrame, k: int) -> DataFrame:
     return _best(offers, k, F.when(F.col("similarity").isNull(), F.col("other"))).select("id", "other").toDF("a", "b")
 
 
+def _bridges(pairs: DataFrame) -> DataFrame:
+    """Of ``_open_pairs``, one between any two components or loose sets, and all without a similarity yet."""
+    is_similar = F.col("similarity").isNotNull()
+    ends = {f"end_{side}": F.coalesce(F.when(is_similar, F.col(f"standing_{side}")), side) for side in ("a", "b")}
+    bridges = pairs.withColumns(ends).select("a", "b", *ends, is_similar.alias("is_similar"))
+    return bridges.dropDuplicates([*ends, "is_similar"])
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their items as numbers, in order of rarity. The first ``unshared`` are in no other set."""
     members = sets.select("id", "at", F.explode("items").alias("item"))

@@ -6,11 +6,13 @@ from math import comb
 
 import pytest
 
-from broadsheet.plans.stories import relate_headlines
+from broadsheet.plans.stories import STORY_SIMILARITY, relate_headlines
+from broadsheet.plans.threads import thread_stories
 from tests import plain_python
 from tests.support import archive_of, article, assert_same_rows, with_shuffled_bytes
 
 REPORTS = 800
+PAIRS = comb(REPORTS, 2)
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -25,6 +27,12 @@ def big_event(spark, folder, own_words=6, everyday_words=60, size=REPORTS):
     return archive_of(spark, folder, rows), {title: set(title.split()) for title in reports}
 
 
+def story_sizes(reports):
+    """The size of each story of several headlines, by its name."""
+    stories = plain_python.components(list(plain_python.similar_pairs(reports, STORY_SIMILARITY)))
+    return {min(story): len(story) for story in stories}
+
+
 @pytest.mark.parametrize("words", [(6, 60), (3, 30)], ids=["few links", "many links"])
 def test_related_headlines_do_not_shuffle_every_pair(spark, tmp_path, words):
     articles, reports = big_event(spark, tmp_path, *words, size=3000)
@@ -38,3 +46,13 @@ def test_related_headlines_do_not_shuffle_every_pair(spark, tmp_path, words):
     ]
     assert_same_rows(found, expected)
     assert shuffled < 12 * comb(3000, 2)
+
+
+def test_threads_do_not_shuffle_every_pair(spark, tmp_path):
+    articles, reports = big_event(spark, tmp_path)
+    found, shuffled = with_shuffled_bytes(spark, lambda: thread_stories(articles))
+
+    sizes = {row["story_headline"]: row["headline_count"] for row in found}
+    assert {name: size for name, size in sizes.items() if size > 1} == story_sizes(reports)
+    assert sum(sizes.values()) == len(reports) + REPORTS
+    assert shuffled < 12 * PAIRS
