@@ -6,7 +6,7 @@ from math import comb
 
 import pytest
 
-from broadsheet.plans.stories import STORY_SIMILARITY, relate_headlines
+from broadsheet.plans.stories import STORY_SIMILARITY, cluster_stories, rank_stories, relate_headlines
 from broadsheet.plans.threads import thread_stories
 from tests import plain_python
 from tests.support import archive_of, article, assert_same_rows, with_shuffled_bytes
@@ -56,3 +56,13 @@ def test_threads_do_not_shuffle_every_pair(spark, tmp_path):
     assert {name: size for name, size in sizes.items() if size > 1} == story_sizes(reports)
     assert sum(sizes.values()) == len(reports) + REPORTS
     assert shuffled < 12 * PAIRS
+
+
+def test_top_stories_do_not_shuffle_every_pair(spark, tmp_path):
+    articles, reports = big_event(spark, tmp_path)
+    found, shuffled = with_shuffled_bytes(spark, lambda: rank_stories(articles, cluster_stories(articles)))
+
+    widest = sorted(story_sizes(reports).items(), key=lambda story: (-story[1], story[0]))[:10]
+    ranked = {row["story_rank"]: (row["story_headline"], row["outlet_count"]) for row in found}
+    assert ranked == dict(enumerate(widest, 1))
+    assert shuffled < 12 * PAIRS
