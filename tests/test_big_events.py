@@ -66,3 +66,12 @@ def test_top_stories_do_not_shuffle_every_pair(spark, tmp_path):
     ranked = {row["story_rank"]: (row["story_headline"], row["outlet_count"]) for row in found}
     assert ranked == dict(enumerate(widest, 1))
     assert shuffled < 12 * PAIRS
+
+
+def test_stories_do_not_shuffle_every_pair(spark, tmp_path):
+    articles, reports = big_event(spark, tmp_path)
+    found, shuffled = with_shuffled_bytes(spark, lambda: cluster_stories(articles))
+
+    assert {row["story_headline"]: row["story_size"] for row in found if row["story_size"] > 1} == story_sizes(reports)
+    assert len(found) == len(reports) + REPORTS
+    assert shuffled < 12 * PAIRS
