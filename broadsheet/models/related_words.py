@@ -88,7 +88,8 @@ def _numbered_pairs(neighbours: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def relate_words(profiles: DataFrame, k: int = 5, min_similarity: float = 0.25) -> DataFrame:
     """Each word's ``k`` most related words by cosine ``similarity``, and the typical ``shared_contexts`` of both."""
-    nearest = nearest_by_cosine(profiles, _SLOTS, k, min_similarity)
+    # Stored, because a join too large to broadcast reads its rows twice and would compare all words again.
+    nearest = materialize(nearest_by_cosine(profiles, _SLOTS, k, min_similarity))
     related = profiles.select("id", "word", "contexts").toDF("other", "related_word", "related_contexts")
     return lookup_join(nearest.join(profiles, "id"), related, ["other"]).select(
         "word",

@@ -19,6 +19,7 @@ _BLOCK_OWNERS = 1_000
 _SHARD_ENTRIES = 400_000
 _SLAB_FEATURES = 2_048
 _CHUNK_PAIRS = 2_000_000
+_RUN_FIELDS = "together: bigint, high: bigint, lows: array<smallint>"
 
 
 def frequent_pairs(sets: DataFrame, keys: Sequence[str], min_count: int) -> DataFrame:
@@ -74,8 +75,9 @@ def partner_counts(pairs: DataFrame, expected_pairs: int) -> DataFrame:
     """Each ``node`` with each ``other`` that it is paired with in either order, and their total count ``together``.
 
     ``pairs`` has whole numbers ``a`` and ``b``, which differ, and ``together``. A task adds up a bounded chunk at a
-    time and shuffles one list per node, not one row per pair. The result is partitioned by ``node``, into as
-    many parts as ``expected_pairs`` call for, so grouping it by node needs no further shuffle.
+    time and shuffles one row per node, not one per pair. In it, partners with the same count and the same high
+    bits form a run, in which each takes two bytes. The result is partitioned by ``node``, into as many parts as
+    ``expected_pairs`` call for, so grouping it by node needs no further shuffle.
     """
     chunk_pairs = _CHUNK_PAIRS
 
@@ -85,15 +87,28 @@ def partner_counts(pairs: DataFrame, expected_pairs: int) -> DataFrame:
         starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
         return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
+    def run_offsets(*columns: np.ndarray) -> np.ndarray:
+        changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+        return np.flatnonzero(np.concatenate([[True], changes, [True]])).astype(np.int32)
+
     def listed(chunk: pa.Table) -> pa.RecordBatch:
         ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
-        names, size = ends.dictionary, np.int64(len(ends.dictionary))
-        a, b = ends.indices.to_numpy().reshape(2, -1)
+        names, places = np.unique(ends.dictionary.to_numpy(), return_inverse=True)
+        size = np.int64(len(names))
+        a, b = places.astype(np.int32)[ends.indices.to_numpy()].reshape(2, -1)
         keys, counts = added_up(np.minimum(a, b) * size + np.maximum(a, b), chunk["together"].to_numpy())
         keys, counts = added_up(np.concatenate([keys, keys % size * size + keys // size]), np.tile(counts, 2))
-        offsets = np.searchsorted(keys, np.arange(size + 1) * size).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in (names.take(keys % size), pa.array(counts))]
-        return pa.record_batch([names, *lists], ["node", "other", "together"])
+        nodes = keys // size
+        order = np.lexsort([counts, nodes])
+        others, counts = names[keys[order] % size], counts[order]
+
+        offsets = run_offsets(nodes, counts, others >> 16)
+        firsts, lows = offsets[:-1], pa.ListArray.from_arrays(offsets, others.astype(np.int16))
+        runs = pa.StructArray.from_arrays([counts[firsts], others[firsts] >> 16, lows], ["together", "high", "lows"])
+        offsets = run_offsets(nodes[firsts])
+        return pa.record_batch(
+            {"node": names[nodes[firsts[offsets[:-1]]]], "runs": pa.ListArray.from_arrays(offsets, runs)}
+        )
 
     def list_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
@@ -101,9 +116,11 @@ def partner_counts(pairs: DataFrame, expected_pairs: int) -> DataFrame:
 
     return (
         pairs.select(*(F.col(name).cast("long") for name in ("a", "b", "together")))
-        .mapInArrow(list_in_chunks, "node bigint, other array<bigint>, together array<bigint>")
+        .mapInArrow(list_in_chunks, f"node bigint, runs array<struct<{_RUN_FIELDS}>>")
         .repartition(max(shuffle_partitions(pairs.sparkSession), expected_pairs // chunk_pairs), "node")
-        .select("node", F.inline(F.arrays_zip("other", "together")))
+        .select("node", F.inline("runs"))
+        .withColumn("low", F.explode("lows"))
+        .withColumn("other", F.shiftleft("high", 16) + F.col("low").cast("long").bitwiseAND(0xFFFF))
         .groupBy("node", "other")
         .agg(F.sum("together").alias("together"))
     )

@@ -62,7 +62,8 @@ def nearest_by_cosine(
     count, weights = vectors.agg(F.count("*"), F.sum(F.size("slots"))).first()
     needed = max(count // block_vectors, (weights or 0) // _BLOCK_WEIGHTS) + 1
     blocks = max(needed, math.isqrt(2 * shuffle_partitions(vectors.sparkSession)))
-    dealt = vectors.select("id", "slots", "weights", F.pmod(F.hash("id"), blocks).cast("int").alias("block"))
+    slots = F.col("slots").cast("array<smallint>" if dimensions <= 2**15 else "array<int>")
+    dealt = vectors.select("id", slots, "weights", F.pmod(F.hash("id"), blocks).cast("int").alias("block"))
     packed = dealt.repartitionById(blocks, "block").groupBy("block")
     stored = materialize(packed.agg(F.collect_list(F.struct("id", "slots", "weights"))).drop("block"))
 

@@ -2,8 +2,9 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
-from broadsheet.models.related_words import learn_profiles
+from broadsheet.models.related_words import learn_profiles, relate_words
 from broadsheet.operators import cooccurrence
 from broadsheet.operators.neighbours import nearest_by_cosine
 from tests.support import archive_of, article, assert_same_rows, frame, rows_of, with_shuffled_bytes
@@ -38,3 +39,31 @@ def test_profiles_are_the_same_when_the_vocabulary_cannot_be_broadcast(spark, tm
     assert expected and expected == sorted(expected, key=lambda row: (-row["word_count"], row["word"]))
     request.getfixturevalue("as_if_huge")
     assert rows_of(learn_profiles(articles).orderBy("id").drop("id")) == expected
+
+
+def test_a_partner_is_shuffled_in_under_three_bytes(spark):
+    chance = random.Random(3)
+    nodes = chance.sample(range(-(2**16), 2**16), 400)
+    pairs = [(a, b, chance.randint(1, 3)) for a, b in combinations(nodes, 2) if chance.random() < 0.7]
+    table = frame(spark, "a long, b long, together int", pairs).coalesce(1)
+    found, shuffled = with_shuffled_bytes(spark, lambda: cooccurrence.partner_counts(table, len(pairs)))
+    assert sorted(tuple(row.values()) for row in found) == sorted(pairs + [(b, a, count) for a, b, count in pairs])
+    assert shuffled < 3 * len(found)
+
+
+def test_words_are_compared_once_when_the_vocabulary_cannot_be_broadcast(spark, monkeypatch, without_broadcasts):
+    handed_on = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            handed_on.add(batch.num_rows)
+            yield batch
+
+    def watched(*arguments):
+        nearest = nearest_by_cosine(*arguments)
+        return nearest.mapInArrow(counted, nearest.schema)
+
+    monkeypatch.setattr("broadsheet.models.related_words.nearest_by_cosine", watched)
+    schema = "id long, word string, word_count long, contexts array<string>, slots array<int>, weights array<float>"
+    profiles = frame(spark, schema, [(key, f"kata{key}", 10, ["sama"], [0], [1.0]) for key in range(2)])
+    assert len(relate_words(profiles).collect()) == handed_on.value == 2
