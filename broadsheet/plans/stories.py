@@ -14,7 +14,7 @@ from broadsheet.functions.times import hour_of_day, micros
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import with_computed
 from broadsheet.operators.similarity import SimilarSets
-from broadsheet.operators.skew import lookup_join
+from broadsheet.operators.skew import fits_broadcast, lookup_join, spread_join
 from broadsheet.sources.articles import dated, read_articles, with_outlet
 from broadsheet.storage.scratch import materialize
 
@@ -78,12 +78,51 @@ def rank_stories(articles: DataFrame, stories: DataFrame, k: int = 10) -> DataFr
     Both frames are read more than once: URLs and hours are counted only for stories whose outlets can earn a place.
     """
     seen = with_outlet(dated(articles)).withColumn("headline", fold_case("title"))
-    contenders = _contenders(seen, stories.select("headline", "story_headline"), k)
-    sightings = seen.select("headline", "day", "fetched_ts", "outlet", "url")
+    seen = seen.select("headline", "day", "fetched_ts", "outlet", "url", _digest("headline").alias("wording"))
+    stories = stories.select("headline", "story_headline", _digest("story_headline").alias("story"))
+    bounds = _outlet_bounds(seen, stories)
+
+    def ranked_above(cuts: DataFrame) -> DataFrame:
+        wide = lookup_join(bounds, cuts, ["day"], "left").where(F.col("outlet_count") >= F.coalesce("cut", F.lit(0)))
+        contenders = lookup_join(stories, wide.select("story").distinct(), ["story"]).drop("story")
+        return materialize(_ranked(_sightings(seen, materialize(contenders)), k))
+
+    expected = materialize(_cuts(bounds, k))
+    ranking = ranked_above(expected)
+    # Only colliding digests can have set a cut too high. One that exact counts have reached is safe.
+    reached = _cuts(ranking, k)
+    return ranking if expected.exceptAll(reached).isEmpty() else ranked_above(reached)
+
+
+def _digest(text: str) -> Column:
+    return F.xxhash64(text)
+
+
+def _outlet_bounds(seen: DataFrame, stories: DataFrame) -> DataFrame:
+    """Per ``day`` and ``story``, the most that its ``outlet_count`` can be. Headlines travel only as digests."""
+    carried = materialize(seen.select("wording", "day", "outlet").distinct())
+    placed = spread_join(carried, stories.select(_digest("headline").alias("wording"), "story"), ["wording"])
+    return materialize(placed.groupBy("day", "story").agg(F.count_distinct("outlet").alias("outlet_count")))
+
+
+def _cuts(reach: DataFrame, k: int) -> DataFrame:
+    """Per ``day`` with at least ``k`` stories, the ``cut``: the outlets of the story in the last place."""
+    widest = top_k(reach.select("day", "outlet_count"), ["day"], [F.desc("outlet_count")], k, "place")
+    return widest.where(F.col("place") == k).select("day", F.col("outlet_count").alias("cut"))
+
+
+def _sightings(seen: DataFrame, stories: DataFrame) -> DataFrame:
+    """The articles of the ``stories``. Where their digests can be broadcast, no other article is shuffled."""
+    wordings = stories.select(_digest("headline").alias("wording"))
+    if fits_broadcast(wordings):
+        seen = seen.join(F.broadcast(wordings), "wording", "left_semi")
+    return lookup_join(seen, stories, ["headline"])
+
+
+def _ranked(sightings: DataFrame, k: int) -> DataFrame:
+    """``rank_stories`` for articles that have their ``story_headline``."""
     covered = materialize(
-        lookup_join(sightings, contenders, ["headline"])
-        .groupBy("day", "story_headline", hour_of_day("fetched_ts").alias("hour"), "outlet", "url")
-        .count()
+        sightings.groupBy("day", "story_headline", hour_of_day("fetched_ts").alias("hour"), "outlet", "url").count()
     )
     story = ["day", "story_headline"]
     reach = (
@@ -104,15 +143,6 @@ def rank_stories(articles: DataFrame, stories: DataFrame, k: int = 10) -> DataFr
     )
 
 
-def _contenders(seen: DataFrame, stories: DataFrame, k: int) -> DataFrame:
-    """The rows of the ``stories`` that, on some day, fewer than ``k`` others beat in outlets."""
-    carried = lookup_join(seen.select("headline", "day", "outlet").distinct(), stories, ["headline"])
-    reach = materialize(carried.groupBy("day", "story_headline").agg(F.count_distinct("outlet").alias("outlets")))
-    cuts = top_k(reach, ["day"], [F.desc("outlets")], k, "place").groupBy("day").agg(F.min("outlets").alias("cut"))
-    wide = lookup_join(reach, cuts, ["day"]).where(F.col("outlets") >= F.col("cut"))
-    return lookup_join(stories, wide.select("story_headline").distinct(), ["story_headline"])
-
-
 def related_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer up to five related headlines for each headline, as other coverage of the same story."""
     return relate_headlines(read_articles(spark, data_dir))

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from broadsheet.plans.stories import rank_stories
 from tests.support import archive_of, article, at, frame, with_shuffled_bytes
@@ -28,3 +29,26 @@ def test_urls_are_counted_only_for_stories_that_can_earn_a_place(spark, tmp_path
         (at(days=1).date(), 1, "minor 0", 1, 1, 0),
     ]
     assert shuffled < (joins_shuffle + 0.25) * sum(map(len, urls))
+
+
+def test_headlines_are_shuffled_only_for_stories_that_can_earn_a_place(spark, tmp_path):
+    chance = random.Random(1)
+    minor = [chance.randbytes(1000).hex() for _ in range(300)]
+    rows = [*map(article, minor), *(article("lead", at(hours=7), f"https://{outlet}.example/") for outlet in "ab")]
+    stories = frame(spark, "headline string, story_headline string", {(row["title"],) * 2 for row in rows})
+    found, shuffled = with_shuffled_bytes(spark, lambda: rank_stories(archive_of(spark, tmp_path, rows), stories, k=1))
+
+    assert [tuple(row.values()) for row in found] == [(at().date(), 1, "lead", 2, 2, 7)]
+    assert shuffled < 0.25 * sum(map(len, minor))
+
+
+@pytest.mark.parametrize("k", [1, 2, 3])
+def test_colliding_digests_do_not_change_the_ranking(spark, tmp_path, monkeypatch, k):
+    """With the length as digest, narrow stories and a headline in no story pass for stories wider than the lead."""
+    monkeypatch.setattr("broadsheet.plans.stories._digest", F.length)
+    coverage = {"lead": "abc", "second": "ab", "x": "de", "y": "f", "z": "g", "orphan": "hijklm"}
+    rows = [article(title, url=f"https://{outlet}.example/") for title in coverage for outlet in coverage[title]]
+    stories = frame(spark, "headline string, story_headline string", [(title, title) for title in list(coverage)[:-1]])
+    found = rank_stories(archive_of(spark, tmp_path, rows), stories, k).drop("day", "peak_hour").collect()
+
+    assert sorted(map(tuple, found)) == [(1, "lead", 3, 3), (2, "second", 2, 2), (3, "x", 2, 2)][:k]
