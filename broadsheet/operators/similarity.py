@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from copy import copy
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import empty_frame, union_all, with_computed
 from broadsheet.operators.skew import broadcast_if_small, heavy_key_test, lookup_join
 from broadsheet.session import shuffle_partitions
-from broadsheet.storage.scratch import materialize_as_table
+from broadsheet.storage.scratch import materialize, materialize_as_table
 
 # A signature has three items if the smaller set has at most 16, two up to 128 and one beyond, which keeps
 # signatures selective for short sets and few for long ones.
@@ -171,7 +172,10 @@ class SimilarSets:
         signatures = F.when(F.col("width") == 2, choices).otherwise(choices * (choices + 1) / 2)
         carried = anchored.agg(F.sum(signatures * F.col("size"))).first()[0] or 0
         partitions = max(shuffle_partitions(anchored.sparkSession), int(carried / _TASK_ITEMS))
-        signed = self._signatures(anchored.repartition(partitions, "anchor"), "anchor", "items")
+        # What follows from the items is worked out again on arrival.
+        derived = {"anchor": F.get("items", "last"), "size": F.size("items")}
+        arrived = anchored.drop(*derived).repartition(partitions, derived["anchor"]).withColumns(derived)
+        signed = self._signatures(arrived, "anchor", "items")
 
         group = Window.partitionBy("signature", "anchor")
         is_crowd = F.col("members") > self._crowd_size
@@ -407,10 +411,20 @@ def _bridges(pairs: DataFrame) -> DataFrame:
     return bridges.dropDuplicates([*ends, "is_similar"])
 
 
+def _coded(counts: DataFrame) -> DataFrame:
+    """Number each ``item`` in order of its ``count``. There are no gaps, so that a ``code`` fits few bytes."""
+    placed = materialize(counts.orderBy("count", "item").withColumn("place", F.monotonically_increasing_id()))
+    # A place is the number of a partition and, in the low 33 bits, that of a row within it.
+    part = F.shiftright("place", 33)
+    sizes = dict(placed.groupBy(part).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    code = F.get(F.lit(starts), part.cast("int")) + F.col("place") % 2**33
+    return placed.select("item", "count", code.cast("int" if starts[-1] <= 2**31 else "long").alias("code"))
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their items as numbers, in order of rarity. The first ``unshared`` are in no other set."""
     members = sets.select("id", "at", F.explode("items").alias("item"))
-    codes = members.groupBy("item").count().orderBy("count", "item").withColumn("code", F.monotonically_increasing_id())
-    counted = lookup_join(members, codes, ["item"], size="count")
+    counted = lookup_join(members, _coded(members.groupBy("item").count()), ["item"], size="count")
     unshared = F.count_if(F.col("count") == 1).cast("int").alias("unshared")
     return counted.groupBy("id", "at").agg(F.sort_array(F.collect_list("code")).alias("items"), unshared)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.aggregates import busiest_hour, first_by
@@ -14,9 +14,9 @@ from broadsheet.functions.times import hour_of_day, micros
 from broadsheet.operators.ranking import top_k
 from broadsheet.operators.rows import with_computed
 from broadsheet.operators.similarity import SimilarSets
-from broadsheet.operators.skew import fits_broadcast, lookup_join, spread_join
+from broadsheet.operators.skew import fits_broadcast, heavy_key_test, lookup_join, split_join, spread_join
 from broadsheet.sources.articles import dated, read_articles, with_outlet
-from broadsheet.storage.scratch import materialize
+from broadsheet.storage.scratch import materialize, materialize_as_table
 
 MIN_HEADLINE_WORDS = 4
 STORY_SIMILARITY = Fraction(3, 5)
@@ -59,17 +59,28 @@ def cluster_stories(
     """
     firsts = dated(articles).groupBy(fold_case("title").alias("headline")).agg(F.min("fetched_ts").alias("first_seen"))
     headlines = comparable(firsts.withColumn("at", F.unix_micros("first_seen")), rule)
-    clusters = SimilarSets(headlines, min_similarity, micros(max_gap)).clusters()
-    members = materialize(headlines.join(clusters, "id", "left").select("headline", "first_seen", "cluster"))
-
-    linked = members.where(F.col("cluster").isNotNull())
-    stories = linked.groupBy("cluster").agg(
+    clusters = materialize_as_table(SimilarSets(headlines, min_similarity, micros(max_gap)).clusters())
+    linked, alone = split_join(headlines.select("id", "headline", "first_seen"), clusters, "id")
+    named = _with_story_names(linked.drop("id"), heavy_key_test(clusters, ["cluster"]))
+    alone = alone.drop("id").withColumns({"story_headline": F.col("headline"), "story_size": F.lit(1).cast("long")})
+    return alone.unionByName(materialize(named.drop("cluster")))
+
+
+def _with_story_names(linked: DataFrame, is_heavy: Column | None) -> DataFrame:
+    """Add the ``story_headline`` and ``story_size`` of each row's ``cluster``. Heavy ones do not meet in one task."""
+    if is_heavy is None:
+        story = Window.partitionBy("cluster").orderBy("first_seen", "headline")
+        story = story.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return linked.withColumns(
+            {"story_headline": F.first("headline").over(story), "story_size": F.count("*").over(story)}
+        )
+    linked = materialize(linked)
+    heavy = linked.where(is_heavy)
+    names = heavy.groupBy("cluster").agg(
         first_by("headline", "first_seen").alias("story_headline"), F.count("*").alias("story_size")
     )
-    alone = members.where(F.col("cluster").isNull()).withColumns(
-        {"story_headline": F.col("headline"), "story_size": F.lit(1).cast("long")}
-    )
-    return alone.unionByName(lookup_join(linked, stories, ["cluster"], size="story_size")).drop("cluster")
+    ordinary = _with_story_names(linked.where(~is_heavy), None)
+    return ordinary.unionByName(lookup_join(heavy, names, ["cluster"], size="story_size"))
 
 
 def rank_stories(articles: DataFrame, stories: DataFrame, k: int = 10) -> DataFrame:

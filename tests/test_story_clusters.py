@@ -1,9 +1,12 @@
 """Grouping headlines into stories. All headlines are made up."""
 
 import random
+from collections import Counter
 
+from broadsheet.operators.skew import split_join
 from broadsheet.plans.stories import cluster_stories
-from tests.support import archive_of, article, at, with_shuffled_bytes
+from broadsheet.session import session_settings
+from tests.support import archive_of, article, at, frame, with_shuffled_bytes
 
 
 def test_stories_need_little_shuffle_when_nothing_can_be_broadcast(spark, tmp_path, without_broadcasts):
@@ -18,3 +21,37 @@ def test_stories_need_little_shuffle_when_nothing_can_be_broadcast(spark, tmp_pa
 
     assert sorted((row["headline"], row["story_headline"]) for row in found) == sorted(expected.items())
     assert shuffled < 2000 * len(rows)
+
+
+def test_headlines_that_stand_alone_are_not_shuffled_to_be_named(spark, tmp_path):
+    """The articles are in one partition, so finding the distinct headlines takes no shuffle either."""
+    chance = random.Random(1)
+    lone = [f"satu{key} duaa{key} tiga{key} empat{key} #{chance.randbytes(1000).hex()}" for key in range(300)]
+    first, reworded = "gempa guncang kota pesisir", "gempa guncang kota pesisir selatan"
+    articles = archive_of(spark, tmp_path, map(article, [*lone, first, reworded])).coalesce(1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found, shuffled = with_shuffled_bytes(spark, lambda: cluster_stories(articles))
+
+    expected = [(first, first, 2), (reworded, first, 2), *((title, title, 1) for title in lone)]
+    assert sorted((row["headline"], row["story_headline"], row["story_size"]) for row in found) == sorted(expected)
+    assert shuffled < 0.5 * sum(map(len, lone))
+
+
+def test_heavy_and_ordinary_stories_are_named_alike(spark, tmp_path, as_if_huge, without_coalescing):
+    events = {"gempa guncang kota pesisir": 6, "harga beras naik lagi": 3}
+    reports = [(event, key) for event, size in events.items() for key in range(size)]
+    rows = [article(f"{event} kata{key}", at(hours=int(key == 0))) for event, key in reports]
+    found = cluster_stories(archive_of(spark, tmp_path, rows)).drop("first_seen").collect()
+
+    expected = [(f"{event} kata{key}", f"{event} kata1", events[event]) for event, key in reports]
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_split_join_tells_matches_from_the_rest(spark, either_scale):
+    keys = [*range(-70, 140), 2**33, 2**33 + 1, 63, None]
+    matches = [(key, -key) for key in keys if key is not None and key % 3 == 0]
+    rows = frame(spark, "id long", [(key,) for key in keys])
+    matched, rest = split_join(rows, frame(spark, "id long, value long", {*matches, (999, 0), (None, 0)}), "id")
+
+    assert sorted(map(tuple, matched.collect())) == sorted(matches)
+    assert Counter(map(tuple, rest.collect())) == Counter((key,) for key in keys if key is None or key % 3)
